@@ -1,0 +1,57 @@
+"""A result table kept as immutable numbered versions ``<root>/v=<n>``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from parity import workdir
+
+
+class StopRequested(RuntimeError):
+    """Raised inside a micro-batch to simulate a failure after its output was written."""
+
+
+class VersionedTable:
+    """Numbered, immutable versions of a keyed table; the newest complete one is current."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def versions(self) -> list[int]:
+        found = [int(v.split("=", 1)[1]) for v in workdir.list_subfolders(self.spark, self.root) if v.startswith("v=")]
+        return sorted(v for v in found if workdir.is_complete_output(self.spark, self.path(v)))
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(version))
+
+    def current(self) -> DataFrame:
+        versions = self.versions()
+        if not versions:
+            raise RuntimeError(f"no complete version under {self.root}")
+        return self.read(versions[-1])
+
+    def initialise(self, initial: DataFrame) -> None:
+        """Write version 0 unless it already exists (a restarted job keeps its history)."""
+        if 0 not in self.versions():
+            initial.write.mode("overwrite").parquet(self.path(0))
+
+    def upsert(self, batch_id: int, updates: DataFrame) -> None:
+        """Version ``batch_id + 1``: version ``batch_id`` with the updated keys replaced.
+
+        ``updates`` holds the full new row of every changed key, plus a
+        boolean ``_keep``; keys whose new row is not kept are removed.
+        """
+        base_version = max(v for v in self.versions() if v <= batch_id)
+        base = self.read(base_version)
+        cols = base.columns
+        changed = updates.select(F.struct(*self.keys).alias("_k")).distinct()
+        unchanged = base.withColumn("_k", F.struct(*self.keys)).join(changed, "_k", "left_anti").select(*cols)
+        new_rows = updates.where(F.col("_keep")).select(*cols)
+        unchanged.unionByName(new_rows).write.mode("overwrite").parquet(self.path(batch_id + 1))
