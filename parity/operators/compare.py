@@ -43,8 +43,13 @@ def value_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in set(keys)]
 
 
+def _same_type(a: T.DataType, b: T.DataType) -> bool:
+    """Equal types, ignoring nullability of nested fields and values."""
+    return a.simpleString() == b.simpleString()
+
+
 def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
-    if a == b:
+    if _same_type(a, b):
         return a
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(a, integral) and isinstance(b, integral):
@@ -71,8 +76,8 @@ def align_types(src: DataFrame, dst: DataFrame, columns: Sequence[str]) -> tuple
     src_cols, dst_cols = [], []
     for c in columns:
         common = _common_type(s_types[c], d_types[c])
-        src_cols.append(F.col(c) if s_types[c] == common else F.col(c).cast(common).alias(c))
-        dst_cols.append(F.col(c) if d_types[c] == common else F.col(c).cast(common).alias(c))
+        src_cols.append(F.col(c) if _same_type(s_types[c], common) else F.col(c).cast(common).alias(c))
+        dst_cols.append(F.col(c) if _same_type(d_types[c], common) else F.col(c).cast(common).alias(c))
     return src.select(*src_cols), dst.select(*dst_cols)
 
 
