@@ -66,6 +66,7 @@ def schema_failure_record(target: VerifyTarget, run_id: int, mode: int, start_ti
 
 
 def _gate(target: VerifyTarget, run_id: int, mode: int, start_time: dt.datetime) -> DataFrame | None:
+    target.audit.check_new_run(run_id)
     ok, comment = gate(target.catalog, target.table.instance, target.table.schema, target.table.table)
     if ok:
         return None

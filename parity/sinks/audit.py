@@ -27,6 +27,11 @@ class AuditLog:
     def _run_path(self, run_id: int) -> str:
         return f"{self.root}/run_id={int(run_id)}"
 
+    def check_new_run(self, run_id: int) -> None:
+        """Refuse a run id that the existing history already holds (a rerun of our own is fine)."""
+        if self.history is not None and self.history.where(F.col("id") == F.lit(int(run_id))).limit(1).count():
+            raise ValueError(f"run id {run_id} is already recorded in the audit history")
+
     def append(self, record: DataFrame, run_id: int) -> None:
         """Store the record of ``run_id``, replacing an earlier attempt of the same run."""
         rows = record.select(*AUDIT_COLUMNS)
