@@ -187,11 +187,19 @@ def dest_only_rows(src: DataFrame, dst: DataFrame, keys: Sequence[str]) -> DataF
     return rows_without_partner(dst, src, keys)
 
 
-def with_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row with its key text (key values in column order, TAB-joined, NULL as '')."""
-    from parity.functions.keys import key_text
+def with_key(df: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """Each row with its key text (key values in column order, TAB-joined, NULL as '').
 
+    ``keys`` is a list of key column names or a ``0``/``1`` key mask over the
+    columns (for example ``"1100"``).
+    """
+    from parity.functions.keys import key_text, keys_from_mask
+
+    if isinstance(keys, str):
+        keys = keys_from_mask(df.columns, keys)
     ordered = [c for c in df.columns if c in set(keys)]
+    if not ordered:
+        raise ValueError("with_key needs at least one key column")
     return df.select(key_text([F.col(k) for k in ordered]).alias("key_text"), *df.columns)
 
 

@@ -75,15 +75,21 @@ def filter_by_key_lists(df: DataFrame, sample_keys: DataFrame) -> DataFrame:
     return out
 
 
-def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int, seed: int = 42) -> DataFrame:
-    """A repeatable exact-size sample of ``n`` distinct non-NULL keys of both sides.
+def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | None = None, seed: int = 42,
+                fraction: float | None = None) -> DataFrame:
+    """A repeatable exact-size sample of distinct non-NULL keys of both sides.
 
     Candidates are ordered by the hex MD5 of ``"<seed>:<key text>"``, then by
-    key, and the first ``n`` kept; a larger ``n`` yields a superset.  The
-    limit plans as a bounded top-n per task before one final merge.
+    key, and the first ``n`` kept; a larger ``n`` yields a superset.  With
+    ``fraction`` instead of ``n``, ``n`` is ``floor(candidates * fraction)``.
+    The limit plans as a bounded top-n per task before one final merge.
     """
     keys = list(keys)
     cand = (src.select(*keys).unionByName(dst.select(*keys)).dropna(how="any").distinct())
+    if n is None:
+        if fraction is None:
+            raise ValueError("give the sample size n or a fraction")
+        n = int(cand.count() * fraction)
     order = F.md5(F.concat(F.lit(f"{seed}:"), key_text([F.col(k) for k in keys])))
     return cand.orderBy(order, *keys).limit(n)
 
@@ -135,20 +141,24 @@ def apply_sample_results(register: DataFrame, verdicts: DataFrame, instance: str
 
     A row matches a verdict when its key text, stripped of surrounding
     spaces, equals the verdict's key text.  Repeated registrations of a key
-    all take the verdict; every other row keeps its values.
+    all take the verdict; every other row keeps its values.  Rows of other
+    tables bypass the join entirely, so a register dominated by one other
+    table does not pile up in one join partition.
     """
     keys = [c for c in verdicts.columns if c not in ("check_result", "check_result_comment", "check_time")]
     v = verdicts.select(key_text([F.col(k) for k in keys]).alias("_kt"),
                         F.col("check_result").alias("_r"), F.col("check_result_comment").alias("_c"),
                         F.col("check_time").alias("_t"))
-    probe = register.withColumn("_kt", F.when(is_table(instance, schema, table), F.trim("table_key_value")))
-    joined = probe.join(v, "_kt", "left")
+    mine = F.coalesce(is_table(instance, schema, table), F.lit(False))
+    others = register.where(~mine).select(*REGISTER_COLUMNS)
+    joined = register.where(mine).withColumn("_kt", F.trim("table_key_value")).join(v, "_kt", "left")
     hit = F.col("_r").isNotNull()
-    return joined.select(
+    updated = joined.select(
         *REGISTER_COLUMNS[:6],
         F.when(hit, F.col("_r")).otherwise(F.col("check_result")).alias("check_result"),
         F.when(hit, F.col("_c")).otherwise(F.col("check_result_comment")).alias("check_result_comment"),
         F.when(hit, F.col("_t")).otherwise(F.col("check_time")).alias("check_time"))
+    return updated.unionByName(others)
 
 
 def pending_rows(drawn: DataFrame, instance: str, schema: str, table: str, now: dt.datetime) -> DataFrame:
