@@ -122,16 +122,19 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
             if open_ranges is not None:
                 parent = F.floor(F.col("_b") / F.lit(fanout)).cast("bigint")
                 cur = cur.withColumn("_p", parent).join(open_ranges, "_p", "left_semi")
-            result = workdir.cut_lineage(fp_compare(cur, ["_b"]).select("_b", "_differs", "_rows"))
+            is_leaf = (F.col("_rows") <= leaf_rows) | F.lit(width == 1)
+            result = workdir.cut_lineage(fp_compare(cur, ["_b"]).select("_b", "_differs", is_leaf.alias("_leaf")))
+            counts = result.agg(F.count(F.lit(1)).alias("ranges"),
+                                F.count_if(F.col("_differs") & F.col("_leaf")).alias("leaves"),
+                                F.count_if(F.col("_differs") & ~F.col("_leaf")).alias("open")).first()
             stats["rounds"] += 1
-            stats["ranges_compared"] += result.count()
-            bad = result.where("_differs")
-            leaf = bad.where((F.col("_rows") <= leaf_rows) | F.lit(width == 1))
-            stats["leaf_ranges"] += leaf.count()
-            leaf_keys.append(cur.join(leaf.select("_b"), "_b", "left_semi").select("_k"))
-            open_ranges = bad.where(~((F.col("_rows") <= leaf_rows) | F.lit(width == 1))) \
-                .select(F.col("_b").alias("_p"))
-            if open_ranges.limit(1).count() == 0:
+            stats["ranges_compared"] += counts["ranges"]
+            stats["leaf_ranges"] += counts["leaves"]
+            if counts["leaves"]:
+                leaf = result.where(F.col("_differs") & F.col("_leaf")).select("_b")
+                leaf_keys.append(cur.join(leaf, "_b", "left_semi").select("_k"))
+            open_ranges = result.where(F.col("_differs") & ~F.col("_leaf")).select(F.col("_b").alias("_p"))
+            if counts["open"] == 0:
                 break
 
     log.info("bisect: %s", stats)

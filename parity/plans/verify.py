@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from parity import workdir
@@ -95,18 +95,23 @@ def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_
     _stop(stop_after, "gate")
 
     state = f"{target.state_path(run_id)}/compared"
-    if not workdir.is_complete_output(target.spark, state):
-        compared = cmp.compare(target.src, target.dst, target.keys)
-        compared.write.mode("overwrite").parquet(state)
-    compared = target.spark.read.parquet(state)
-    _stop(stop_after, "compare")
-
-    s = compared.agg(
+    counters = [
         F.coalesce(F.sum("src_n"), F.lit(0)).cast("bigint").alias("source"),
         F.coalesce(F.sum("dst_n"), F.lit(0)).cast("bigint").alias("dest"),
         F.count_if(F.col("status") == cmp.MATCH).alias("match"),
         F.count_if(F.col("status") != cmp.MATCH).alias("diff"),
-        F.count_if(F.col("src_n") != F.col("dst_n")).alias("uneven")).first()
+        F.count_if(F.col("src_n") != F.col("dst_n")).alias("uneven")]
+    s = None
+    if not workdir.is_complete_output(target.spark, state):
+        # The counters ride along with the write: one pass over the comparison.
+        observation = Observation("verify_full")
+        compared = cmp.compare(target.src, target.dst, target.keys).observe(observation, *counters)
+        compared.write.mode("overwrite").parquet(state)
+        s = observation.get
+    compared = target.spark.read.parquet(state)
+    if not s:
+        s = compared.agg(*counters).first().asDict()
+    _stop(stop_after, "compare")
     source, dest, match, diff, uneven = s["source"], s["dest"], s["match"], s["diff"], s["uneven"]
 
     report = None
