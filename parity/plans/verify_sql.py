@@ -5,7 +5,8 @@ fixed run times are 2027-01-01 00:00:00 to 00:05:00.
 """
 
 from parity.plans.catalog_sql import COMPARE_SCHEMAS_SQL
-from parity.plans.sampling_sql import APPLY_SAMPLE_RESULTS_SQL
+from parity.plans.keyed_sql import _PAIRS, _V
+from parity.plans.sampling_sql import APPLY_SAMPLE_RESULTS_SQL, DRAW_SAMPLE_SQL, _esc, _row
 
 _GATE = f"""(SELECT g.schema_ok, g.comment FROM ({COMPARE_SCHEMAS_SQL}) g
   WHERE g.instance_name = '198.51.100.23' AND g.schema_name = 'core' AND g.table_name = 'acct_replica')"""
@@ -41,3 +42,37 @@ SELECT CAST({_NEXT_ID} AS BIGINT), '198.51.100.23', 'core', 'acct_replica', CAST
 FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM replica_src) s, (SELECT CAST(count(*) AS BIGINT) AS n FROM replica_dst) d
 WHERE {_GATE_OK}
 """
+
+WRITE_DIFF_REPORT_SQL = _PAIRS + f"""
+SELECT 0 AS section, '0;id;' || {" || chr(1) || ".join("'" + c + "'" for c in ["id"] + _V)} AS line
+UNION ALL
+SELECT 1, CASE status
+    WHEN 'changed' THEN '0;' || {_esc("CAST(key_id AS VARCHAR)")} || ';' || {_row('s_')} || ';' || {_row('d_')}
+    WHEN 'source_only' THEN '1;' || {_esc("CAST(key_id AS VARCHAR)")} || ';' || {_row('s_')}
+    ELSE '2;' || {_esc("CAST(key_id AS VARCHAR)")} || ';' || {_row('d_')} END
+FROM pairs WHERE status <> 'match'
+"""
+
+_APPLY_TO_REGISTERED = APPLY_SAMPLE_RESULTS_SQL.replace("sample_check", "registered").strip()
+SAMPLE_VERIFY_CYCLE_SQL = f"""
+WITH registered AS (
+  SELECT * FROM sample_check
+  UNION ALL
+  SELECT '198.51.100.23', 'core', 'acct_replica', CAST(id AS VARCHAR), 'id', TIMESTAMP '2027-01-01 00:00:00',
+         NULL, NULL, NULL
+  FROM ({DRAW_SAMPLE_SQL})
+), {_APPLY_TO_REGISTERED[len("WITH"):]}
+"""
+SAMPLE_VERIFY_CYCLE_SQL = f"""
+WITH cycle AS ({SAMPLE_VERIFY_CYCLE_SQL}),
+registered AS (
+  SELECT * FROM sample_check
+  UNION ALL
+  SELECT '198.51.100.23', 'core', 'acct_replica', CAST(id AS VARCHAR), 'id', TIMESTAMP '2027-01-01 00:00:00',
+         NULL, NULL, NULL
+  FROM ({DRAW_SAMPLE_SQL})
+)
+SELECT * FROM cycle WHERE {_GATE_OK}
+UNION ALL
+SELECT * FROM registered WHERE NOT {_GATE_OK}
+"""
