@@ -136,3 +136,18 @@ def stale_tables(catalog: DataFrame, audit: DataFrame, as_of: dt.datetime, max_a
     cutoff = ntz(as_of) - F.make_dt_interval(F.lit(max_age_days))
     joined = tables.join(last_ok, TABLE_COLUMNS, "left")
     return joined.where(F.col("last_ok_start").isNull() | (F.col("last_ok_start") < cutoff))
+
+
+def runs_by_month(audit: DataFrame) -> DataFrame:
+    """Recorded runs per calendar month of their start, by mode and outcome."""
+    t, r = F.col("compare_type"), F.col("compare_result")
+    month = F.trunc(F.to_date("compare_start_time"), "month")
+    return audit.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(t == FULL).alias("full_runs"),
+        F.count_if(t == SAMPLE).alias("sample_runs"),
+        F.count_if(t == COUNT).alias("count_runs"),
+        F.count_if(r == EQUAL).alias("equal_runs"),
+        F.count_if(r == DIFFERENT).alias("different_runs"),
+        F.count_if(r == SCHEMA_MISMATCH).alias("schema_failures"),
+        F.count_distinct(*TABLE_COLUMNS).alias("tables"))

@@ -43,3 +43,44 @@ def count_compare_by_value(src: DataFrame, dst: DataFrame, column: str, name: st
     counts = sides.groupBy(name).agg(F.count_if(F.col("_side") == 1).alias("src_rows"),
                                      F.count_if(F.col("_side") == 2).alias("dst_rows"))
     return counts.withColumn("count_equal", F.col("src_rows") == F.col("dst_rows"))
+
+
+def mismatch_by_key_range(compared: DataFrame, key: str, width: int) -> DataFrame:
+    """Statuses per contiguous key range of ``width`` keys, to see where differences cluster.
+
+    Ranges are ``[range_start, range_start + width)``; the NULL key forms a
+    group with NULL bounds.
+    """
+    start = (F.floor(F.col(key) / F.lit(width)) * F.lit(width)).cast("bigint")
+    out = status_counts(compared, start, "range_start")
+    return out.select("range_start", (F.col("range_start") + F.lit(width - 1)).alias("range_end"),
+                      "keys", "match", "changed", "source_only", "dest_only")
+
+
+# Texts that copies commonly use in place of a real NULL.
+NULL_MARKERS = ("\\N", "null", "NULL")
+
+
+def null_profile(src: DataFrame, dst: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column and side: real NULLs, empty strings and NULL-marker texts.
+
+    NULL encoding is the most common copy defect (NULL written as '' or as
+    a marker text); this shows which columns and which side carry it.  One
+    scan per side, all columns in the same aggregation.
+    """
+    def side(df: DataFrame, n: int) -> DataFrame:
+        aggs = []
+        for c in columns:
+            text = F.col(c).cast("string")
+            aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__n"),
+                     F.count_if(text == "").alias(f"{c}__e"),
+                     F.count_if(text.isin(*NULL_MARKERS)).alias(f"{c}__m")]
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
+                                  F.col(f"{c}__n").alias("nulls"), F.col(f"{c}__e").alias("empty_strings"),
+                                  F.col(f"{c}__m").alias("null_markers")) for i, c in enumerate(columns)])
+        return counts.select(F.lit(n).alias("side"), "_rows", F.inline(rows))
+
+    out = side(src, 1).unionByName(side(dst, 2))
+    return out.select("column_name", F.col("position").cast("int"), F.col("side").cast("int"),
+                      F.col("_rows").alias("rows"), "nulls", "empty_strings", "null_markers")

@@ -90,3 +90,24 @@ def approx_line_diff(src: DataFrame, dst: DataFrame) -> DataFrame:
         F.count_if(F.col("src_n") != F.col("dst_n")).alias("est_diff_lines"),
         F.count_if(F.col("src_n") > 0).alias("est_distinct_src"),
         F.count_if(F.col("dst_n") > 0).alias("est_distinct_dst"))
+
+
+def unmatched_lines_by_file(src: DataFrame, dst: DataFrame) -> DataFrame:
+    """Per side and file: lines, and lines whose text the other side lacks entirely.
+
+    Lines are first counted per (side, file, text), so a text repeated
+    millions of times (an empty line, a header) becomes one row per file
+    before it meets the per-text presence flags in the join.
+    """
+    def files(df: DataFrame, side: int) -> DataFrame:
+        return df.select(F.lit(side).alias("side"), "file_name", "line")
+
+    per_file = (files(src, 1).unionByName(files(dst, 2))
+                .groupBy("side", "file_name", "line").agg(F.count(F.lit(1)).alias("copies")))
+    presence = per_file.groupBy("line").agg(F.max(F.when(F.col("side") == 1, True)).alias("in_src"),
+                                            F.max(F.when(F.col("side") == 2, True)).alias("in_dst"))
+    joined = per_file.join(presence, "line")
+    lacking = F.when(F.col("side") == 1, F.col("in_dst").isNull()).otherwise(F.col("in_src").isNull())
+    return joined.groupBy("side", "file_name").agg(
+        F.sum("copies").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(lacking, F.col("copies"))), F.lit(0)).cast("bigint").alias("unmatched_lines"))

@@ -72,3 +72,8 @@ def stale_verifications(spark: SparkSession, folder: str, as_of: dt.datetime = w
                         max_age_days: int = DEFAULT_MAX_AGE_DAYS) -> DataFrame:
     """Catalogued tables without a recent successful verification."""
     return audit.stale_tables(ws.catalog(spark, folder), ws.audit_history(spark, folder), as_of, max_age_days)
+
+
+def audit_runs_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded verification runs per month, by mode and outcome."""
+    return audit.runs_by_month(ws.audit_history(spark, folder))

@@ -148,3 +148,15 @@ SELECT t.instance_name, t.schema_name, t.table_name, ok.last_ok_start
 FROM t LEFT JOIN ok USING (instance_name, schema_name, table_name)
 WHERE ok.last_ok_start IS NULL OR ok.last_ok_start < TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 180 DAY
 """
+
+AUDIT_RUNS_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', compare_start_time) AS DATE) AS month, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE compare_type = 1) AS BIGINT) AS full_runs,
+       CAST(count(*) FILTER (WHERE compare_type = 2) AS BIGINT) AS sample_runs,
+       CAST(count(*) FILTER (WHERE compare_type = 3) AS BIGINT) AS count_runs,
+       CAST(count(*) FILTER (WHERE compare_result = 0) AS BIGINT) AS equal_runs,
+       CAST(count(*) FILTER (WHERE compare_result = 1) AS BIGINT) AS different_runs,
+       CAST(count(*) FILTER (WHERE compare_result = 2) AS BIGINT) AS schema_failures,
+       CAST(count(DISTINCT (instance_name, schema_name, table_name)) AS BIGINT) AS tables
+FROM verify_data GROUP BY 1
+"""

@@ -149,3 +149,17 @@ def verify_time_window(spark: SparkSession, folder: str,
 
     src, dst = _pair(spark, folder)
     return run(src, dst, ws.KEYS, "datetime", t_from, t_to)
+
+
+DEFAULT_RANGE_WIDTH = 1000
+
+
+def mismatch_by_key_range(spark: SparkSession, folder: str, width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
+    """Statuses per range of ``width`` ids, to see where copy defects cluster."""
+    return breakdown.mismatch_by_key_range(_compared(spark, folder), "id", width)
+
+
+def null_encoding_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column and side: NULLs, empty strings and NULL-marker texts."""
+    src, dst = _pair(spark, folder)
+    return breakdown.null_profile(src, dst, ws.COLUMNS)

@@ -213,3 +213,18 @@ FROM pairs
 WHERE (s_datetime >= TIMESTAMP '2026-01-01 00:00:00' AND s_datetime < TIMESTAMP '2026-02-01 00:00:00')
    OR (d_datetime >= TIMESTAMP '2026-01-01 00:00:00' AND d_datetime < TIMESTAMP '2026-02-01 00:00:00')
 """
+
+MISMATCH_BY_KEY_RANGE_SQL = _PAIRS + f"""
+SELECT range_start, range_start + 999 AS range_end, {_STATUS_COUNTS}
+FROM (SELECT *, CAST(floor(key_id / 1000) * 1000 AS BIGINT) AS range_start FROM pairs)
+GROUP BY range_start
+"""
+
+_PROFILE_COLS = ["id"] + _V
+NULL_ENCODING_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, {i + 1} AS position, {side} AS side, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE CAST({c} AS VARCHAR) = '') AS BIGINT) AS empty_strings,
+       CAST(count(*) FILTER (WHERE CAST({c} AS VARCHAR) IN ('\\N', 'null', 'NULL')) AS BIGINT) AS null_markers
+FROM {table}
+""" for side, table in ((1, "replica_src"), (2, "replica_dst")) for i, c in enumerate(_PROFILE_COLS))

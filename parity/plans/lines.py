@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from parity import workdir
 from parity.operators import lines as ops
 from parity.sinks import lines as sink
-from parity.sources.lines import lines_of, read_lines as read_text_lines
+from parity.sources.lines import lines_of, read_lines as read_text_lines, strip_trailing_cr
 from parity.plans import workspace as ws
 
 
@@ -89,3 +89,11 @@ def write_line_diff(spark: SparkSession, folder: str) -> DataFrame:
     src, dst = _sides(spark, folder)
     sink.write_line_diff(line_diff(src, dst), out)
     return read_text_lines(spark, out, line_sep="\n").select(F.col("line").alias("text_out"))
+
+
+def unmatched_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file, how many of its lines the other side lacks entirely."""
+    def stripped(df: DataFrame) -> DataFrame:
+        return df.select("file_name", strip_trailing_cr(F.col("line")).alias("line"))
+
+    return ops.unmatched_lines_by_file(stripped(ws.lines_source(spark, folder)), stripped(ws.lines_copy(spark, folder)))

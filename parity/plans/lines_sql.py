@@ -51,3 +51,15 @@ SELECT CAST(count(*) FILTER (WHERE src_n <> dst_n) AS BIGINT) AS est_diff_lines,
        CAST(count(*) FILTER (WHERE dst_n > 0) AS BIGINT) AS est_distinct_dst
 FROM counts
 """
+
+UNMATCHED_LINES_BY_FILE_SQL = """
+WITH l AS (
+  SELECT 1 AS side, file_name, regexp_replace(line, '\\r$', '') AS line FROM lines_src
+  UNION ALL SELECT 2 AS side, file_name, regexp_replace(line, '\\r$', '') AS line FROM lines_dst
+), presence AS (
+  SELECT line, bool_or(side = 1) AS in_src, bool_or(side = 2) AS in_dst FROM l GROUP BY line
+)
+SELECT side, file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE (side = 1 AND NOT in_dst) OR (side = 2 AND NOT in_src)) AS BIGINT) AS unmatched_lines
+FROM l JOIN presence USING (line) GROUP BY side, file_name
+"""

@@ -21,6 +21,7 @@ CASES = {
     "audit_inconsistencies": (catalog.audit_inconsistencies, catalog_sql.AUDIT_INCONSISTENCIES_SQL),
     "audit_corrected": (catalog.audit_corrected, catalog_sql.AUDIT_CORRECTED_SQL),
     "stale_verifications": (catalog.stale_verifications, catalog_sql.STALE_VERIFICATIONS_SQL),
+    "audit_runs_by_month": (catalog.audit_runs_by_month, catalog_sql.AUDIT_RUNS_BY_MONTH_SQL),
 }
 
 

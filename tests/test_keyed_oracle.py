@@ -29,6 +29,8 @@ CASES = {
     "key_quality_report": (keyed.key_quality_report, keyed_sql.KEY_QUALITY_REPORT_SQL),
     "text_mode_compare": (keyed.text_mode_compare, keyed_sql.TEXT_MODE_COMPARE_SQL),
     "verify_time_window": (keyed.verify_time_window, keyed_sql.VERIFY_TIME_WINDOW_SQL),
+    "mismatch_by_key_range": (keyed.mismatch_by_key_range, keyed_sql.MISMATCH_BY_KEY_RANGE_SQL),
+    "null_encoding_profile": (keyed.null_encoding_profile, keyed_sql.NULL_ENCODING_PROFILE_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]

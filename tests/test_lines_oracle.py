@@ -18,6 +18,7 @@ CASES = {
     "duplicate_lines_report": (lines.duplicate_lines_report, lines_sql.DUPLICATE_LINES_REPORT_SQL),
     "write_line_diff": (lines.write_line_diff, lines_sql.WRITE_LINE_DIFF_SQL),
     "approx_line_diff_count": (lines.approx_line_diff_count, lines_sql.APPROX_LINE_DIFF_COUNT_SQL),
+    "unmatched_lines_by_file": (lines.unmatched_lines_by_file, lines_sql.UNMATCHED_LINES_BY_FILE_SQL),
 }
 
 
