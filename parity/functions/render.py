@@ -66,7 +66,7 @@ def report_row_of_struct(struct_col: str, schema: T.StructType, fields: list[str
 
 
 def legacy_timestamp_text(col: Column) -> Column:
-    """Timestamp text as the original tool printed it.
+    """Timestamp text as legacy text-based verification printed it.
 
     ``yyyy-MM-dd HH:mm:ss`` then ``.`` and the fraction without trailing zeros,
     or ``.0`` for a whole second.
@@ -77,7 +77,7 @@ def legacy_timestamp_text(col: Column) -> Column:
 
 
 def legacy_value_text(col: Column, dtype: T.DataType) -> Column:
-    """A value as the original text comparison saw it; NULL becomes ''."""
+    """A value as a text-based comparison sees it; NULL becomes ''."""
     text = legacy_timestamp_text(col) if _is_timestamp(dtype) else value_text(col, dtype)
     return F.coalesce(text, F.lit(""))
 

@@ -3,8 +3,9 @@
 The history records one row per run: table identity, mode
 (``compare_type`` 1 full, 2 sample, 3 count), outcome (``compare_result``
 0 equal, 1 different, 2 schema mismatch), counts, fractions and times.
-Rows written by the original tool keep its defects; the reports below find
-and correct them.
+Rows written by legacy verification jobs carry known defects (equal result
+despite differences, a copy fraction divided by the source count, 32-bit
+count caps); the reports below find and correct them.
 """
 
 from __future__ import annotations

@@ -31,7 +31,7 @@ def diff_lines(counts: DataFrame, mode: str = MULTISET) -> DataFrame:
     """Lines reported by the diff, with ``side``, ``src_n`` and ``dst_n``.
 
     ``multiset`` reports a line whose copy counts differ, tagged with the side
-    holding more copies.  ``pair`` keeps the original tool's rule: report a
+    holding more copies.  ``pair`` keeps the legacy rule: report a
     line whose total count is not 2, tagged 2 when the copy has it, else 1.
     """
     src_n, dst_n = F.col("src_n"), F.col("dst_n")

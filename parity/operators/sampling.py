@@ -94,8 +94,12 @@ def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | No
     return cand.orderBy(order, *keys).limit(n)
 
 
+# Default side labels of stored verdict comments: the source database and the warehouse copy.
+SOURCE_LABEL, COPY_LABEL = "mysql", "hive"
+
+
 def verdict_comment(status: Column, src_text: Column, dst_text: Column,
-                    source_label: str = "mysql", copy_label: str = "hive") -> Column:
+                    source_label: str = SOURCE_LABEL, copy_label: str = COPY_LABEL) -> Column:
     """Readable verdict text; every line starts with a space."""
     return (F.when(status == MATCH, F.concat(F.lit(" matched\n record:"), src_text))
             .when(status == CHANGED, F.concat(F.lit(f" not matched\n {source_label}:"), src_text,
@@ -105,7 +109,7 @@ def verdict_comment(status: Column, src_text: Column, dst_text: Column,
 
 
 def check_sample(src: DataFrame, dst: DataFrame, sample_keys: DataFrame, now: dt.datetime,
-                 source_label: str = "mysql", copy_label: str = "hive") -> DataFrame:
+                 source_label: str = SOURCE_LABEL, copy_label: str = COPY_LABEL) -> DataFrame:
     """Verdict per sampled key found on at least one side (matches included).
 
     Columns: the keys, ``check_result`` (0 match, 1 changed, 2 source only,

@@ -45,7 +45,7 @@ def normalized_compare(src: DataFrame, dst: DataFrame, keys: Sequence[str]) -> D
 
 
 def text_mode_compare(src: DataFrame, dst: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Compare rows as the original tool did: as text, NULL and '' alike.
+    """Compare rows as legacy text-based verification did: as text, NULL and '' alike.
 
     Each row is rendered as one U+0001-joined line; per key text the greatest
     line of each side is kept.  Returns non-matching key texts only.

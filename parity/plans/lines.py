@@ -37,7 +37,7 @@ def line_counts_per_side(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_lines_pair(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines reported by the original pair rule (total count not two)."""
+    """Lines reported by the legacy pair rule (total count not two)."""
     return ops.diff_lines(_counts(spark, folder), ops.PAIR)
 
 
