@@ -75,6 +75,10 @@ def filter_by_key_lists(df: DataFrame, sample_keys: DataFrame) -> DataFrame:
     return out
 
 
+# Above this sample size the candidates are thinned before the ordered limit.
+LARGE_SAMPLE = 100_000
+
+
 def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | None = None, seed: int = 42,
                 fraction: float | None = None) -> DataFrame:
     """A repeatable exact-size sample of distinct non-NULL keys of both sides.
@@ -82,7 +86,11 @@ def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | No
     Candidates are ordered by the hex MD5 of ``"<seed>:<key text>"``, then by
     key, and the first ``n`` kept; a larger ``n`` yields a superset.  With
     ``fraction`` instead of ``n``, ``n`` is ``floor(candidates * fraction)``.
-    The limit plans as a bounded top-n per task before one final merge.
+    Small samples plan as a bounded top-n per task.  For large ones the
+    candidates are first cut to those whose digest starts below a hex
+    threshold chosen to keep about twice ``n``: hex digests order like their
+    leading digits, so the cut keeps a prefix of the ordering and the first
+    ``n`` are unchanged (the full set is used if the cut keeps too few).
     """
     keys = list(keys)
     cand = (src.select(*keys).unionByName(dst.select(*keys)).dropna(how="any").distinct())
@@ -90,8 +98,16 @@ def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | No
         if fraction is None:
             raise ValueError("give the sample size n or a fraction")
         n = int(cand.count() * fraction)
-    order = F.md5(F.concat(F.lit(f"{seed}:"), key_text([F.col(k) for k in keys])))
-    return cand.orderBy(order, *keys).limit(n)
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key_text([F.col(k) for k in keys])))
+    if n > LARGE_SAMPLE:
+        est = cand.agg(F.approx_count_distinct(F.struct(*keys), 0.02).alias("n")).first()["n"] or 0
+        if est > 2 * n:
+            threshold = int(16 ** 8 * 2 * n / est)
+            lead = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+            thinned = cand.where(lead < F.lit(threshold))
+            if thinned.count() >= n:
+                cand = thinned
+    return cand.orderBy(digest, *keys).limit(n)
 
 
 # Default side labels of stored verdict comments: the source database and the warehouse copy.

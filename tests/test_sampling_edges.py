@@ -67,3 +67,12 @@ def test_estimated_match_rate_uses_all_keys_when_few(spark):
     src, dst = sides(spark)
     row = smp.estimated_match_rate(src, dst, ["k1", "k2"], sample_keys=100).first()
     assert row.sampled_keys == 4 and row.est_match_share == 0.75 and row.est_changed_share == 0.25
+
+
+def test_large_sample_cut_keeps_the_same_keys(spark, monkeypatch):
+    src = spark.range(0, 3000).withColumnRenamed("id", "k")
+    dst = spark.range(2000, 5000).withColumnRenamed("id", "k")
+    plain = [r.k for r in smp.draw_sample(src, dst, ["k"], 400).collect()]
+    monkeypatch.setattr(smp, "LARGE_SAMPLE", 10)
+    cut = [r.k for r in smp.draw_sample(src, dst, ["k"], 400).collect()]
+    assert cut == plain
