@@ -70,9 +70,10 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
                        leaf_rows: int = 4096) -> tuple[DataFrame, dict]:
     """Non-matching keys (``key``, ``status``) found by refining disagreeing key ranges.
 
-    Round 0 fingerprints the whole integral key span (and the NULL key as
-    a range of its own); each later round splits every disagreeing range
-    into ``fanout`` children and fingerprints those.  A disagreeing range
+    The first round fingerprints the key span cut into ranges expected to
+    hold about ``fanout * leaf_rows`` rows (the NULL key is a range of its
+    own); each later round splits every disagreeing range into ``fanout``
+    children and fingerprints those.  A disagreeing range
     with at most ``leaf_rows`` rows on each side (or a single key) is
     compared row by row.  Each round shuffles only one fingerprint per
     range per task: the rows are reduced once to (key, two hashes) and
@@ -88,7 +89,7 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
         return hashed(df.select(*cols), cols).select(F.lit(n).alias("_side"), F.col(key).alias("_k"), "_h1", "_h2")
 
     rows = workdir.cut_lineage(narrow(src, 1).unionByName(narrow(dst, 2)))
-    bounds = rows.agg(F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
+    bounds = rows.agg(F.min("_k").alias("lo"), F.max("_k").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     stats = {"rounds": 0, "ranges_compared": 0, "leaf_ranges": 0}
 
     def fp_compare(grouped: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -113,9 +114,16 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
         top = 0
         while fanout ** top < span:
             top += 1
-        # Level r splits the span into buckets of width fanout**(top - r).
+        # Level r splits the span into buckets of width fanout**(top - r).  The
+        # first round uses the coarsest level whose buckets are expected to
+        # hold at most fanout * leaf_rows rows, so the number of rounds stays
+        # small at any scale while agreeing ranges are still skipped early.
+        per_key = max(bounds["n"], 1) / span
+        first = 0
+        while first < top and fanout ** (top - first) * per_key > fanout * leaf_rows:
+            first += 1
         open_ranges = None
-        for level in range(0, top + 1):
+        for level in range(first, top + 1):
             width = fanout ** (top - level)
             bucket = F.floor((F.col("_k") - F.lit(lo)) / F.lit(width)).cast("bigint")
             cur = rows.where(F.col("_k").isNotNull()).withColumn("_b", bucket)
