@@ -48,6 +48,21 @@ def catalog_from_schema(spark: SparkSession, df_schema: T.StructType, instance:
               "column_name string, column_key string, data_type string")
 
 
+def catalog_from_metastore(spark: SparkSession, table_name: str, instance: str, schema: str, table: str,
+                           side: int = 2) -> DataFrame:
+    """Catalog rows of a metastore table or view, its column comments as key markers.
+
+    Columns are listed by the session catalog in table order; a comment of
+    exactly ``primary key`` marks a key column of the copy.
+    """
+    cols = spark.catalog.listColumns(table_name)
+    rows = [(instance, schema, table, side, pos, c.name, c.description, c.dataType)
+            for pos, c in enumerate(cols, start=1)]
+    return spark.createDataFrame(
+        rows, "instance_name string, schema_name string, table_name string, side int, position int, "
+              "column_name string, column_key string, data_type string")
+
+
 def read_information_schema(spark: SparkSession, url: str, properties: dict[str, str],
                             instance: str) -> DataFrame:
     """Source-side catalog rows from a database's ``information_schema.columns``.

@@ -47,3 +47,18 @@ def test_no_copy_rows_fail_with_empty_copy_list(spark):
     rows = [("i", "s", "t", 1, 1, "id", "PRI", "bigint")]
     ok, comment = schema.gate(spark.createDataFrame(rows, COLS), "i", "s", "t")
     assert not ok and comment == "id\r\n"
+
+
+def test_catalogs_built_from_schemas_pass_the_gate(spark):
+    from pyspark.sql import types as T
+    from parity.sources import catalog as cat
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, name string")
+    src = cat.catalog_from_schema(spark, df.schema, "i", "s", "t", 1, ["id"])
+    df.createOrReplaceTempView("copy_of_t")
+    dst = cat.catalog_from_metastore(spark, "copy_of_t", "i", "s", "t")
+    assert not schema.gate(src.unionByName(dst), "i", "s", "t")[0]  # the view has no key comment
+    commented = T.StructType([T.StructField("id", T.LongType(), metadata={"comment": "primary key"}),
+                              T.StructField("name", T.StringType())])
+    dst2 = cat.catalog_from_schema(spark, commented, "i", "s", "t", 2, [])
+    assert schema.gate(src.unionByName(dst2), "i", "s", "t") == (True, None)
