@@ -54,3 +54,26 @@ def test_compare_keyed_paths(spark, scratch):
     assert sorted(r.reason for r in quarantine) == ["field_count", "field_count"]
     header = spark.read.text(f"{scratch}/out/columns").first().value
     assert header == "id\tname\tnote"
+
+
+def test_other_separator(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType())])
+    write_lines(f"{scratch}/pipe", "part-0", ["1|x", "2|", "3|a|b", "4|null"])
+    parsed = raw.read_delimited(spark, f"{scratch}/pipe", schema, sep="|")
+    got = {r.id: r.a for r in raw.valid_rows(parsed, schema).collect()}
+    assert got == {1: "x", 2: "", 4: None}
+
+
+def test_export_round_trips_text_tables(spark, scratch):
+    """Exports of multi-line, non-ASCII text and microsecond timestamps read back unchanged."""
+    from parity.sinks.delimited import export_delimited, read_export
+    from tests.conftest import scale_folder
+    from tests.oracle import assert_same_rows, rows_of
+
+    for table in ("documents", "events"):
+        df = spark.read.parquet(f"{scale_folder('sf0.01')}/{table}.parquet")
+        export_delimited(df, f"{scratch}/{table}")
+        back = read_export(spark, f"{scratch}/{table}", df.schema)
+        assert_same_rows(rows_of(back), rows_of(df), table)
+        quoted = raw.read_delimited(spark, f"{scratch}/{table}", df.schema, null_tokens=["\\N"], quoted=True)
+        assert quoted.count() == df.count()
