@@ -2,8 +2,9 @@
 
 Keyed jobs aggregate the arriving copy with Spark's checkpointed state
 store (update mode: each micro-batch emits only the keys it changed) and
-upsert those keys into a versioned result table with ``foreachBatch``.
-Version ``b + 1`` is always rebuilt from version ``b``, so replaying a
-micro-batch after a failure rewrites the same version: no row is lost or
+upsert those keys into a bucketed result table with ``foreachBatch``,
+rewriting only the buckets the batch touches.  A key's new row depends
+only on its state-store row and the static side, so replaying a
+micro-batch after a failure writes the same rows again: no row is lost or
 counted twice.
 """

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parity import workdir
 from parity.operators.compare import DEST_ONLY, MATCH, status_expr
 from parity.sources.lines import strip_trailing_cr
-from parity.streaming.versioned import StopRequested, VersionedTable
+from parity.streaming.versioned import BucketedTable, StopRequested
 
 
 def _run(stream_agg: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
@@ -36,7 +36,7 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[str], out_root: str,
                        checkpoint: str, stop_after_batch: int | None = None,
-                       available_now: bool = True) -> tuple[StreamingQuery, VersionedTable]:
+                       available_now: bool = True) -> tuple[StreamingQuery, BucketedTable]:
     """Keep ``(keys, status, src_n, dst_n)`` current while copy rows arrive.
 
     The source side is collapsed once (count and kept row per key) and
@@ -49,7 +49,7 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
     src_state = _materialise(
         src.groupBy(*keys).agg(F.count(F.lit(1)).alias("src_n"), F.max(F.struct(*cols)).alias("src_row")),
         f"{out_root}/source_state")
-    table = VersionedTable(spark, f"{out_root}/result", keys)
+    table = BucketedTable(spark, f"{out_root}/result", keys)
     table.initialise(src_state.select(*keys, F.lit("source_only").alias("status"), "src_n",
                                       F.lit(0).cast("bigint").alias("dst_n")))
     agg = copy_stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("dst_n"), F.max(F.struct(*cols)).alias("dst_row"))
@@ -59,19 +59,19 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
             src_state.withColumn("_k", F.struct(*keys)).drop(*keys), "_k", "left").drop("_k")
         joined = joined.withColumn("src_n", F.coalesce("src_n", F.lit(0)).cast("bigint"))
         updates = joined.select(*keys, status_expr().alias("status"), "src_n", "dst_n", F.lit(True).alias("_keep"))
-        table.upsert(batch_id, updates)
+        table.upsert(updates)
 
     return _run(agg, apply, checkpoint, stop_after_batch, available_now), table
 
 
 def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, name: str, out_root: str,
                           checkpoint: str, stop_after_batch: int | None = None,
-                          available_now: bool = True) -> tuple[StreamingQuery, VersionedTable]:
+                          available_now: bool = True) -> tuple[StreamingQuery, BucketedTable]:
     """Running copy row counts per value of ``column`` next to the source's counts."""
     spark = src.sparkSession
     src_counts = _materialise(src.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("src_rows")),
                               f"{out_root}/source_counts")
-    table = VersionedTable(spark, f"{out_root}/result", [name])
+    table = BucketedTable(spark, f"{out_root}/result", [name])
     table.initialise(src_counts.select(name, "src_rows", F.lit(0).cast("bigint").alias("dst_rows"),
                                        (F.col("src_rows") == 0).alias("count_equal")))
     agg = copy_stream.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("dst_rows"))
@@ -82,14 +82,14 @@ def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, n
         updates = joined.select(name, F.coalesce("src_rows", F.lit(0)).cast("bigint").alias("src_rows"),
                                 F.col("dst_rows").cast("bigint"), F.lit(True).alias("_keep"))
         updates = updates.withColumn("count_equal", F.col("src_rows") == F.col("dst_rows"))
-        table.upsert(batch_id, updates)
+        table.upsert(updates)
 
     return _run(agg, apply, checkpoint, stop_after_batch, available_now), table
 
 
 def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_root: str, checkpoint: str,
                      stop_after_batch: int | None = None,
-                     available_now: bool = True) -> tuple[StreamingQuery, VersionedTable]:
+                     available_now: bool = True) -> tuple[StreamingQuery, BucketedTable]:
     """Keep the multiset line diff current while the copy's lines arrive.
 
     The result holds only lines whose copy counts differ; a line whose
@@ -99,7 +99,7 @@ def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_roo
     src_counts = _materialise(
         src_lines.select(strip_trailing_cr(F.col("line")).alias("line")).groupBy("line")
         .agg(F.count(F.lit(1)).alias("src_n")), f"{out_root}/source_counts")
-    table = VersionedTable(spark, f"{out_root}/result", ["line"])
+    table = BucketedTable(spark, f"{out_root}/result", ["line"])
     table.initialise(src_counts.select("line", "src_n", F.lit(0).cast("bigint").alias("dst_n")))
     agg = (copy_lines_stream.select(strip_trailing_cr(F.col("line")).alias("line"))
            .groupBy("line").agg(F.count(F.lit(1)).alias("dst_n")))
@@ -108,7 +108,7 @@ def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_roo
         joined = batch.join(src_counts, "line", "left")
         updates = joined.select("line", F.coalesce("src_n", F.lit(0)).cast("bigint").alias("src_n"),
                                 F.col("dst_n").cast("bigint"))
-        table.upsert(batch_id, updates.withColumn("_keep", F.col("src_n") != F.col("dst_n")))
+        table.upsert(updates.withColumn("_keep", F.col("src_n") != F.col("dst_n")))
 
     return _run(agg, apply, checkpoint, stop_after_batch, available_now), table
 

@@ -1,57 +1,91 @@
-"""A result table kept as immutable numbered versions ``<root>/v=<n>``."""
+"""A keyed result table stored in hash buckets, updated bucket by bucket.
+
+The table is parquet partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
+An upsert rewrites only the buckets its keys fall into (dynamic partition
+overwrite), so a micro-batch costs in proportion to the keys it touches,
+not to the whole table.  Every rewritten bucket also gets one placeholder
+row, so a bucket whose last key disappears is still replaced.
+
+Upserts are idempotent: the new row of a key depends only on the update
+itself, so replaying a micro-batch after a failure rewrites its buckets to
+the same content even if some of them were already written.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from parity import workdir
 
+DEFAULT_BUCKETS = 32
+
 
 class StopRequested(RuntimeError):
     """Raised inside a micro-batch to simulate a failure after its output was written."""
 
 
-class VersionedTable:
-    """Numbered, immutable versions of a keyed table; the newest complete one is current."""
+class BucketedTable:
+    """Keyed rows under ``root``, partitioned into hash buckets of the key."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def versions(self) -> list[int]:
-        found = [int(v.split("=", 1)[1]) for v in workdir.list_subfolders(self.spark, self.root) if v.startswith("v=")]
-        return sorted(v for v in found if workdir.is_complete_output(self.spark, self.path(v)))
+    def _placeholders(self, buckets: DataFrame, columns: list[str], schema) -> DataFrame:
+        cols = [F.lit(None).cast(schema[c].dataType).alias(c) for c in columns]
+        return buckets.select(*cols, F.lit(False).alias("_live"), "_bucket")
 
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(version))
+    def _write(self, rows: DataFrame) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(self.root))
 
-    def current(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
-            raise RuntimeError(f"no complete version under {self.root}")
-        return self.read(versions[-1])
+    @property
+    def _ready_marker(self) -> str:
+        return f"{self.root}-ready"
 
     def initialise(self, initial: DataFrame) -> None:
-        """Write version 0 unless it already exists (a restarted job keeps its history)."""
-        if 0 not in self.versions():
-            initial.write.mode("overwrite").parquet(self.path(0))
+        """Write the starting rows unless the table was already initialised (a restart).
+
+        A separate marker records that initialisation finished; bucket
+        rewrites do not leave a marker at the table root, so the root alone
+        cannot tell a finished table from an interrupted first write.
+        """
+        if workdir.is_complete_output(self.spark, self._ready_marker):
+            return
+        cols = initial.columns
+        all_buckets = self.spark.range(self.buckets).select(F.col("id").cast("int").alias("_bucket"))
+        rows = initial.select(*cols, F.lit(True).alias("_live"), self.bucket().alias("_bucket"))
+        self._write(rows.unionByName(self._placeholders(all_buckets, cols, initial.schema)))
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(self._ready_marker)
+
+    def current(self) -> DataFrame:
+        """The live rows of the table."""
+        df = self.spark.read.parquet(self.root)
+        return df.where(F.col("_live")).drop("_live", "_bucket")
 
-    def upsert(self, batch_id: int, updates: DataFrame) -> None:
-        """Version ``batch_id + 1``: version ``batch_id`` with the updated keys replaced.
+    def upsert(self, updates: DataFrame) -> None:
+        """Replace the rows of the updated keys; keys whose update has ``_keep`` false are removed.
 
-        ``updates`` holds the full new row of every changed key, plus a
-        boolean ``_keep``; keys whose new row is not kept are removed.
+        Only the touched buckets are read and rewritten.  Their new content is
+        checkpointed first, because it is computed from the files that the
+        write replaces.
         """
-        base_version = max(v for v in self.versions() if v <= batch_id)
-        base = self.read(base_version)
-        cols = base.columns
+        updates = updates.withColumn("_bucket", self.bucket())
+        touched = [r["_bucket"] for r in updates.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        base = self.spark.read.parquet(self.root).where(F.col("_bucket").isin(touched) & F.col("_live"))
+        cols = [c for c in base.columns if c not in ("_live", "_bucket")]
         changed = updates.select(F.struct(*self.keys).alias("_k")).distinct()
-        unchanged = base.withColumn("_k", F.struct(*self.keys)).join(changed, "_k", "left_anti").select(*cols)
-        new_rows = updates.where(F.col("_keep")).select(*cols)
-        unchanged.unionByName(new_rows).write.mode("overwrite").parquet(self.path(batch_id + 1))
+        unchanged = base.withColumn("_k", F.struct(*self.keys)).join(changed, "_k", "left_anti").drop("_k")
+        fresh = updates.where(F.col("_keep")).select(*cols, F.lit(True).alias("_live"), "_bucket")
+        marks = self._placeholders(self.spark.createDataFrame([(b,) for b in touched], "_bucket int"), cols, base.schema)
+        new = workdir.cut_lineage(unchanged.select(*cols, "_live", "_bucket").unionByName(fresh).unionByName(marks))
+        self._write(new)

@@ -40,7 +40,6 @@ def test_verify_copy_restart_counts_each_row_once(spark, scratch):
                                         f"{scratch}/ckpt", stop_after_batch=stop_after_batch)
 
     table = _crash_then_restart(start)
-    assert len(table.versions()) >= 4
     assert_same_rows(rows_of(table.current()), rows_of(cmp.compare_rows(src, dst, ws.KEYS)), "verify restart")
 
 
