@@ -43,7 +43,8 @@ class BucketedTable:
         return buckets.select(*cols, F.lit(False).alias("_live"), "_bucket")
 
     def _write(self, rows: DataFrame) -> None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One writer task per bucket: one file per bucket instead of one per task and bucket.
+        (rows.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(self.root))
 
     @property
