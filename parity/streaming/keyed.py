@@ -14,9 +14,15 @@ from parity.streaming.versioned import BucketedTable, StopRequested
 
 
 def _run(stream_agg: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
-         stop_after_batch: int | None, available_now: bool) -> StreamingQuery:
+         stop_after_batch: int | None, available_now: bool, staging: str) -> StreamingQuery:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply(batch, batch_id)
+        # The batch is the output of the stateful aggregation.  Writing it
+        # once (per batch id, so a replay overwrites it) keeps the upsert's
+        # several actions from recomputing the aggregation and its state.
+        path = f"{staging}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        apply(batch.sparkSession.read.parquet(path), batch_id)
+        workdir.remove_own_folder(batch.sparkSession, path)
         if stop_after_batch is not None and batch_id >= stop_after_batch:
             raise StopRequested(f"stopped after micro-batch {batch_id}")
 
@@ -61,7 +67,7 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
         updates = joined.select(*keys, status_expr().alias("status"), "src_n", "dst_n", F.lit(True).alias("_keep"))
         table.upsert(updates)
 
-    return _run(agg, apply, checkpoint, stop_after_batch, available_now), table
+    return _run(agg, apply, checkpoint, stop_after_batch, available_now, f"{out_root}/staging"), table
 
 
 def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, name: str, out_root: str,
@@ -84,7 +90,7 @@ def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, n
         updates = updates.withColumn("count_equal", F.col("src_rows") == F.col("dst_rows"))
         table.upsert(updates)
 
-    return _run(agg, apply, checkpoint, stop_after_batch, available_now), table
+    return _run(agg, apply, checkpoint, stop_after_batch, available_now, f"{out_root}/staging"), table
 
 
 def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_root: str, checkpoint: str,
@@ -110,7 +116,7 @@ def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_roo
                                 F.col("dst_n").cast("bigint"))
         table.upsert(updates.withColumn("_keep", F.col("src_n") != F.col("dst_n")))
 
-    return _run(agg, apply, checkpoint, stop_after_batch, available_now), table
+    return _run(agg, apply, checkpoint, stop_after_batch, available_now, f"{out_root}/staging"), table
 
 
 def with_side(diff_counts: DataFrame) -> DataFrame:
