@@ -83,3 +83,12 @@ def gate(catalog: DataFrame, instance: str, schema: str, table: str):
     if row is None:
         return False, None
     return bool(row["schema_ok"]), row["comment"]
+
+
+def key_columns(catalog: DataFrame, instance: str, schema: str, table: str, side: int = 1) -> list[str]:
+    """Key column names of one table and side, in position order (one small row collected)."""
+    masks = key_mask_per_table(catalog.where(
+        (F.col("instance_name") == instance) & (F.col("schema_name") == schema)
+        & (F.col("table_name") == table) & (F.col("side") == side)))
+    row = masks.first()
+    return list(row["key_columns"]) if row else []

@@ -183,11 +183,23 @@ DEFAULT_START = dt.datetime(2027, 1, 1, 0, 0, 0)
 DEFAULT_END = dt.datetime(2027, 1, 1, 0, 5, 0)
 
 
-def workspace_target(spark: SparkSession, folder: str, work: str | None = None) -> VerifyTarget:
+def workspace_target(spark: SparkSession, folder: str, work: str | None = None,
+                     table: ws.TableId = ws.DEFAULT_TABLE) -> VerifyTarget:
+    """The workspace table pair, its catalog and audit history.
+
+    Key columns come from the source side's key markers in the catalog, in
+    column order; a table without any is rejected, because a keyed
+    comparison needs a key (compare such tables with the line diff).
+    """
+    from parity.operators.schema import key_columns
+
     work = work or workdir.new_run_folder(spark, "verify")
     audit = AuditLog(spark, f"{work}/audit", history=ws.audit_history(spark, folder))
-    return VerifyTarget(spark, ws.source(spark, folder), ws.copy(spark, folder), ws.catalog(spark, folder),
-                        ws.DEFAULT_TABLE, ws.KEYS, audit, work)
+    catalog = ws.catalog(spark, folder)
+    keys = key_columns(catalog, table.instance, table.schema, table.table, side=1)
+    if not keys:
+        raise ValueError(f"{table.label} has no key columns in the catalog; use the line diff instead")
+    return VerifyTarget(spark, ws.source(spark, folder), ws.copy(spark, folder), catalog, table, keys, audit, work)
 
 
 def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None,

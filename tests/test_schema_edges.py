@@ -62,3 +62,11 @@ def test_catalogs_built_from_schemas_pass_the_gate(spark):
                               T.StructField("name", T.StringType())])
     dst2 = cat.catalog_from_schema(spark, commented, "i", "s", "t", 2, [])
     assert schema.gate(src.unionByName(dst2), "i", "s", "t") == (True, None)
+
+
+def test_key_columns_follow_position_order(spark):
+    rows = [("i", "s", "t", 1, 2, "k2", "PRI", "int"), ("i", "s", "t", 1, 1, "k1", "PRI", "int"),
+            ("i", "s", "t", 1, 3, "v", "", "int"), ("i", "s", "u", 1, 1, "v", "", "int")]
+    df = spark.createDataFrame(rows, COLS)
+    assert schema.key_columns(df, "i", "s", "t") == ["k1", "k2"]
+    assert schema.key_columns(df, "i", "s", "u") == []
