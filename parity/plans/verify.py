@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from parity import workdir
-from parity.functions.time import ntz
 from parity.operators import compare as cmp, sampling as smp
 from parity.operators.audit import AUDIT_SCHEMA, COUNT, DIFFERENT, EQUAL, FULL, SAMPLE, SCHEMA_MISMATCH
 from parity.operators.schema import gate

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parity import workdir
-from parity.operators.compare import DEST_ONLY, MATCH, status_expr
+from parity.operators.compare import status_expr
 from parity.sources.lines import strip_trailing_cr
 from parity.streaming.versioned import BucketedTable, StopRequested
 
@@ -124,6 +124,3 @@ def with_side(diff_counts: DataFrame) -> DataFrame:
     side = F.when(F.col("src_n") > F.col("dst_n"), F.lit(1)).otherwise(F.lit(2)).cast("int")
     return diff_counts.select("line", side.alias("side"), "src_n", "dst_n")
 
-
-__all__ = ["verify_copy_stream", "count_by_value_stream", "line_diff_stream", "with_side",
-           "StopRequested", "MATCH", "DEST_ONLY"]
