@@ -77,3 +77,13 @@ def test_export_round_trips_text_tables(spark, scratch):
         assert_same_rows(rows_of(back), rows_of(df), table)
         quoted = raw.read_delimited(spark, f"{scratch}/{table}", df.schema, null_tokens=["\\N"], quoted=True)
         assert quoted.count() == df.count()
+
+
+def test_export_replaces_the_folder(spark, scratch):
+    from parity.sinks.delimited import export_delimited, read_export
+
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    second = spark.createDataFrame([(3, "c")], "id bigint, v string")
+    export_delimited(first, f"{scratch}/out")
+    export_delimited(second, f"{scratch}/out")
+    assert [tuple(r) for r in read_export(spark, f"{scratch}/out", second.schema).collect()] == [(3, "c")]
