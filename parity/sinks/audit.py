@@ -23,12 +23,15 @@ class AuditLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history
+        self._allocated: set[int] = set()
 
     def _run_path(self, run_id: int) -> str:
         return f"{self.root}/run_id={int(run_id)}"
 
     def check_new_run(self, run_id: int) -> None:
         """Refuse a run id that the existing history already holds (a rerun of our own is fine)."""
+        if int(run_id) in self._allocated:
+            return
         if self.history is not None and self.history.where(F.col("id") == F.lit(int(run_id))).limit(1).count():
             raise ValueError(f"run id {run_id} is already recorded in the audit history")
 
@@ -57,4 +60,6 @@ class AuditLog:
     def next_id(self) -> int:
         """One more than the largest recorded id (1 for an empty history)."""
         top = self.read().agg(F.max("id").alias("m")).first()["m"]
-        return int(top or 0) + 1
+        run_id = int(top or 0) + 1
+        self._allocated.add(run_id)
+        return run_id
