@@ -1,11 +1,15 @@
-"""Command line: run one verification over a workspace folder.
+"""Command line.
 
-    python -m parity verify <folder> --mode 1|2|3
+    python -m parity verify <folder> [--mode 1|2|3] [--instance I --schema S --table T]
     python -m parity report <folder> <job-name>
+    python -m parity compare-text <source path> <copy path> <output folder> [--mode multiset|pair]
+    python -m parity compare-keyed <source path> <copy path> <output folder> --columns c1,c2,... --keys c1
 
-``verify`` runs the full (1), sample (2) or count (3) verification of the
+``verify`` runs the full (1), sample (2) or count (3) verification of a
 workspace table and prints its audit record or updated register;
-``report`` runs any named workspace job and prints its rows.
+``report`` runs any named workspace job; ``compare-text`` diffs two text
+datasets line by line; ``compare-keyed`` diffs two raw U+0001-separated
+exports by key.  Output folders must not exist yet for ``compare-text``.
 """
 
 from __future__ import annotations
@@ -32,22 +36,51 @@ def _jobs():
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="parity")
     sub = parser.add_subparsers(dest="command", required=True)
-    v = sub.add_parser("verify", help="verify the workspace table")
+    v = sub.add_parser("verify", help="verify a workspace table")
     v.add_argument("folder")
     v.add_argument("--mode", type=int, choices=(1, 2, 3), default=1)
+    v.add_argument("--instance")
+    v.add_argument("--schema")
+    v.add_argument("--table")
     r = sub.add_parser("report", help="run a named workspace job")
     r.add_argument("folder")
     r.add_argument("job")
     r.add_argument("--rows", type=int, default=50)
+    t = sub.add_parser("compare-text", help="line diff of two text datasets")
+    t.add_argument("source")
+    t.add_argument("copy")
+    t.add_argument("out")
+    t.add_argument("--mode", choices=("multiset", "pair"), default="multiset")
+    k = sub.add_parser("compare-keyed", help="keyed diff of two raw delimited exports")
+    k.add_argument("source")
+    k.add_argument("copy")
+    k.add_argument("out")
+    k.add_argument("--columns", required=True)
+    k.add_argument("--keys", required=True)
     args = parser.parse_args(argv)
 
     spark = get_session("parity-cli")
     if args.command == "verify":
+        from parity.plans import workspace as ws
         from parity.plans.verify import verify_by_mode
 
-        verify_by_mode(spark, args.folder, args.mode).show(truncate=False)
-    else:
+        table = ws.DEFAULT_TABLE
+        if args.instance or args.schema or args.table:
+            table = ws.TableId(args.instance or table.instance, args.schema or table.schema, args.table or table.table)
+        verify_by_mode(spark, args.folder, args.mode, table=table).show(truncate=False)
+    elif args.command == "report":
         _jobs()[args.job](spark, args.folder).show(args.rows, truncate=False)
+    elif args.command == "compare-text":
+        from parity.plans.lines import compare_text_paths
+
+        diff = compare_text_paths(spark, args.source, args.copy, args.out, args.mode)
+        print(f"{diff.count()} lines differ; written to {args.out}")
+    else:
+        from parity.plans.exports import compare_keyed_paths
+
+        out = compare_keyed_paths(spark, args.source, args.copy, args.columns.split(","), args.keys.split(","),
+                                  args.out)
+        out.show(50, truncate=False)
 
 
 if __name__ == "__main__":

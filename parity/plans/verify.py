@@ -202,26 +202,29 @@ def workspace_target(spark: SparkSession, folder: str, work: str | None = None,
 
 
 def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None,
-                    start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END) -> DataFrame:
+                    start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END,
+                    table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Full verification of the workspace table; the audit record of the run."""
-    target = workspace_target(spark, folder)
+    target = workspace_target(spark, folder, table=table)
     run_id = run_id if run_id is not None else target.audit.next_id()
     return verify_full(target, run_id, start_time, end_time)
 
 
 def verify_count_job(spark: SparkSession, folder: str, run_id: int | None = None,
-                     start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END) -> DataFrame:
+                     start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END,
+                     table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Count verification of the workspace table; the audit record of the run."""
-    target = workspace_target(spark, folder)
+    target = workspace_target(spark, folder, table=table)
     run_id = run_id if run_id is not None else target.audit.next_id()
     return verify_count(target, run_id, start_time, end_time)
 
 
-def verify_sample_job(spark: SparkSession, folder: str, now: dt.datetime = ws.DEFAULT_NOW) -> DataFrame:
+def verify_sample_job(spark: SparkSession, folder: str, now: dt.datetime = ws.DEFAULT_NOW,
+                      table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Sample verification of the workspace table; the updated sample register."""
     from parity.plans.sampling import KEY_SCHEMA
 
-    target = workspace_target(spark, folder)
+    target = workspace_target(spark, folder, table=table)
     return verify_sample(target, ws.sample_register(spark, folder), KEY_SCHEMA, target.audit.next_id(), now,
                          f"{target.work}/sample-register")
 
@@ -252,14 +255,15 @@ def resume_verify_full(spark: SparkSession, folder: str, run_id: int | None = No
     return verify_full(target, run_id, start_time, end_time)
 
 
-def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL) -> DataFrame:
-    """Run the verification of the given mode (1 full, 2 sample, 3 count)."""
+def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL,
+                   table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
+    """Run the verification of the given mode (1 full, 2 sample, 3 count) for a table."""
     if mode == FULL:
-        return verify_full_job(spark, folder)
+        return verify_full_job(spark, folder, table=table)
     if mode == SAMPLE:
-        return verify_sample_job(spark, folder)
+        return verify_sample_job(spark, folder, table=table)
     if mode == COUNT:
-        return verify_count_job(spark, folder)
+        return verify_count_job(spark, folder, table=table)
     raise ValueError(f"unknown verification mode {mode}")
 
 
