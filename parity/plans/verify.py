@@ -93,23 +93,26 @@ def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_
         return failed
     _stop(stop_after, "gate")
 
-    state = f"{target.state_path(run_id)}/compared"
+    # Run state: the differing keys with both rows (all the report needs) and
+    # the counters over every key, observed while the differences are
+    # written, so the comparison is computed once and only its differences
+    # are stored.  A rerun reuses both once complete.
+    state = f"{target.state_path(run_id)}/differences"
+    counters_path = f"{target.state_path(run_id)}/counters"
     counters = [
         F.coalesce(F.sum("src_n"), F.lit(0)).cast("bigint").alias("source"),
         F.coalesce(F.sum("dst_n"), F.lit(0)).cast("bigint").alias("dest"),
         F.count_if(F.col("status") == cmp.MATCH).alias("match"),
         F.count_if(F.col("status") != cmp.MATCH).alias("diff"),
         F.count_if(F.col("src_n") != F.col("dst_n")).alias("uneven")]
-    s = None
-    if not workdir.is_complete_output(target.spark, state):
-        # The counters ride along with the write: one pass over the comparison.
+    spark = target.spark
+    if not (workdir.is_complete_output(spark, state) and workdir.is_complete_output(spark, counters_path)):
         observation = Observation("verify_full")
         compared = cmp.compare(target.src, target.dst, target.keys).observe(observation, *counters)
-        compared.write.mode("overwrite").parquet(state)
-        s = observation.get
-    compared = target.spark.read.parquet(state)
-    if not s:
-        s = compared.agg(*counters).first().asDict()
+        compared.where(F.col("status") != cmp.MATCH).write.mode("overwrite").parquet(state)
+        spark.createDataFrame([observation.get]).coalesce(1).write.mode("overwrite").parquet(counters_path)
+    s = spark.read.parquet(counters_path).first().asDict()
+    differences = spark.read.parquet(state)
     _stop(stop_after, "compare")
     source, dest, match, diff, uneven = s["source"], s["dest"], s["match"], s["diff"], s["uneven"]
 
@@ -118,7 +121,7 @@ def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_
         report = target.report_path(run_id)
         if not workdir.is_complete_output(target.spark, report):
             columns = target.src.columns
-            lines = diff_report_lines(compared, target.keys, columns, target.src.schema)
+            lines = diff_report_lines(differences, target.keys, columns, target.src.schema)
             save_diff_report(lines, report, single_file=single_file_report)
     _stop(stop_after, "report")
 
