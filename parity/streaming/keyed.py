@@ -33,11 +33,8 @@ def _run(stream_agg: DataFrame, apply: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _materialise(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    if not workdir.is_complete_output(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _static_part(static: DataFrame, buckets: list[int]) -> DataFrame:
+    return static.where(F.col("_bucket").isin(buckets)).drop("_bucket")
 
 
 def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[str], out_root: str,
@@ -46,23 +43,26 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
     """Keep ``(keys, status, src_n, dst_n)`` current while copy rows arrive.
 
     The source side is collapsed once (count and kept row per key) and
-    stored under ``out_root``; the arriving copy is aggregated per key in
-    the state store.  No watermark is set, so late rows are never dropped.
+    stored under ``out_root`` in the result table's hash buckets, so each
+    micro-batch reads only the source buckets its keys fall into.  The
+    arriving copy is aggregated per key in the state store.  No watermark
+    is set, so late rows are never dropped.
     """
     keys = list(keys)
     cols = [c for c in src.columns if c not in set(keys)]
     spark = src.sparkSession
-    src_state = _materialise(
+    table = BucketedTable(spark, f"{out_root}/result", keys)
+    src_state = table.materialise_by_bucket(
         src.groupBy(*keys).agg(F.count(F.lit(1)).alias("src_n"), F.max(F.struct(*cols)).alias("src_row")),
         f"{out_root}/source_state")
-    table = BucketedTable(spark, f"{out_root}/result", keys)
     table.initialise(src_state.select(*keys, F.lit("source_only").alias("status"), "src_n",
                                       F.lit(0).cast("bigint").alias("dst_n")))
     agg = copy_stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("dst_n"), F.max(F.struct(*cols)).alias("dst_row"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        static = _static_part(src_state, table.touched_buckets(batch))
         joined = batch.withColumn("_k", F.struct(*keys)).join(
-            src_state.withColumn("_k", F.struct(*keys)).drop(*keys), "_k", "left").drop("_k")
+            static.withColumn("_k", F.struct(*keys)).drop(*keys), "_k", "left").drop("_k")
         joined = joined.withColumn("src_n", F.coalesce("src_n", F.lit(0)).cast("bigint"))
         updates = joined.select(*keys, status_expr().alias("status"), "src_n", "dst_n", F.lit(True).alias("_keep"))
         table.upsert(updates)
@@ -75,16 +75,17 @@ def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, n
                           available_now: bool = True) -> tuple[StreamingQuery, BucketedTable]:
     """Running copy row counts per value of ``column`` next to the source's counts."""
     spark = src.sparkSession
-    src_counts = _materialise(src.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("src_rows")),
-                              f"{out_root}/source_counts")
     table = BucketedTable(spark, f"{out_root}/result", [name])
+    src_counts = table.materialise_by_bucket(
+        src.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("src_rows")), f"{out_root}/source_counts")
     table.initialise(src_counts.select(name, "src_rows", F.lit(0).cast("bigint").alias("dst_rows"),
                                        (F.col("src_rows") == 0).alias("count_equal")))
     agg = copy_stream.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("dst_rows"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        static = _static_part(src_counts, table.touched_buckets(batch))
         joined = batch.withColumn("_k", F.struct(name)).join(
-            src_counts.withColumn("_k", F.struct(name)).drop(name), "_k", "left").drop("_k")
+            static.withColumn("_k", F.struct(name)).drop(name), "_k", "left").drop("_k")
         updates = joined.select(name, F.coalesce("src_rows", F.lit(0)).cast("bigint").alias("src_rows"),
                                 F.col("dst_rows").cast("bigint"), F.lit(True).alias("_keep"))
         updates = updates.withColumn("count_equal", F.col("src_rows") == F.col("dst_rows"))
@@ -102,16 +103,17 @@ def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_roo
     counts become equal is removed from it.
     """
     spark = src_lines.sparkSession
-    src_counts = _materialise(
+    table = BucketedTable(spark, f"{out_root}/result", ["line"])
+    src_counts = table.materialise_by_bucket(
         src_lines.select(strip_trailing_cr(F.col("line")).alias("line")).groupBy("line")
         .agg(F.count(F.lit(1)).alias("src_n")), f"{out_root}/source_counts")
-    table = BucketedTable(spark, f"{out_root}/result", ["line"])
     table.initialise(src_counts.select("line", "src_n", F.lit(0).cast("bigint").alias("dst_n")))
     agg = (copy_lines_stream.select(strip_trailing_cr(F.col("line")).alias("line"))
            .groupBy("line").agg(F.count(F.lit(1)).alias("dst_n")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(src_counts, "line", "left")
+        static = _static_part(src_counts, table.touched_buckets(batch))
+        joined = batch.join(static, "line", "left")
         updates = joined.select("line", F.coalesce("src_n", F.lit(0)).cast("bigint").alias("src_n"),
                                 F.col("dst_n").cast("bigint"))
         table.upsert(updates.withColumn("_keep", F.col("src_n") != F.col("dst_n")))
@@ -123,4 +125,3 @@ def with_side(diff_counts: DataFrame) -> DataFrame:
     """``line, side, src_n, dst_n`` from a line-count result."""
     side = F.when(F.col("src_n") > F.col("dst_n"), F.lit(1)).otherwise(F.lit(2)).cast("int")
     return diff_counts.select("line", side.alias("side"), "src_n", "dst_n")
-

@@ -38,6 +38,20 @@ class BucketedTable:
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Bucket numbers of the keys in ``rows`` (at most ``buckets`` values)."""
+        return [r["_b"] for r in rows.select(self.bucket().alias("_b")).distinct().collect()]
+
+    def materialise_by_bucket(self, df: DataFrame, path: str) -> DataFrame:
+        """Store ``df`` (keyed like this table) in the same buckets, unless already stored.
+
+        Readers then fetch only the buckets a micro-batch touches.
+        """
+        if not workdir.is_complete_output(self.spark, path):
+            (df.withColumn("_bucket", self.bucket()).repartition("_bucket").write.mode("overwrite")
+             .partitionBy("_bucket").parquet(path))
+        return self.spark.read.parquet(path)
+
     def _placeholders(self, buckets: DataFrame, columns: list[str], schema) -> DataFrame:
         cols = [F.lit(None).cast(schema[c].dataType).alias(c) for c in columns]
         return buckets.select(*cols, F.lit(False).alias("_live"), "_bucket")
