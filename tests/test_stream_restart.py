@@ -65,7 +65,7 @@ def test_line_diff_restart(spark, scratch):
 
     def start(stop_after_batch):
         return keyed.line_diff_stream(src, _stream(spark, f"{scratch}/in", schema), f"{scratch}/out",
-                                      f"{scratch}/ckpt", stop_after_batch=stop_after_batch)
+                                      f"{scratch}/ckpt", stop_after_batch=stop_after_batch, buckets=5)
 
     table = _crash_then_restart(start)
     expected = line_ops.diff_lines(line_ops.line_counts(lines_of(src), lines_of(dst)))
