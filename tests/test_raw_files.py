@@ -87,3 +87,13 @@ def test_export_replaces_the_folder(spark, scratch):
     export_delimited(first, f"{scratch}/out")
     export_delimited(second, f"{scratch}/out")
     assert [tuple(r) for r in read_export(spark, f"{scratch}/out", second.schema).collect()] == [(3, "c")]
+
+
+def test_quarantine_write_reports_counts(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("a", T.StringType())])
+    # Made-up lines: one record, one empty line, one short line.
+    df = spark.createDataFrame([("f", 0, f"1{SEP}x"), ("f", 1, ""), ("f", 2, "2")],
+                               "file_name string, line_no bigint, line string")
+    counts = raw.write_quarantine(raw.parse_lines(df, schema, ["null"]), f"{scratch}/q")
+    assert counts == {"read": 3, "valid": 1, "skipped": 1, "quarantined": 1}
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
