@@ -21,6 +21,8 @@ from parity.operators.compare import MATCH, compare, value_columns
 log = logging.getLogger(__name__)
 
 SEEDS = (1, 2)
+# Largest set of leaf ranges (one 8-byte number each) that bisection broadcasts.
+BROADCAST_RANGES = 1_000_000
 
 
 def row_hash(columns: Sequence[str], seed: int) -> Column:
@@ -107,7 +109,8 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
     null_differs = null_fp.where("_differs").limit(1).count() > 0
     stats["ranges_compared"] += 1
 
-    leaf_keys = []
+    leaf_ranges: list[tuple[int, DataFrame, int]] = []
+    lo = None
     if bounds["lo"] is not None:
         lo, hi = int(bounds["lo"]), int(bounds["hi"])
         span = hi - lo + 1
@@ -139,25 +142,37 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
             stats["ranges_compared"] += counts["ranges"]
             stats["leaf_ranges"] += counts["leaves"]
             if counts["leaves"]:
-                leaf = result.where(F.col("_differs") & F.col("_leaf")).select("_b")
-                leaf_keys.append(cur.join(leaf, "_b", "left_semi").select("_k"))
+                leaves = result.where(F.col("_differs") & F.col("_leaf")).select("_b")
+                leaf_ranges.append((width, leaves, counts["leaves"]))
             open_ranges = result.where(F.col("_differs") & ~F.col("_leaf")).select(F.col("_b").alias("_p"))
             if counts["open"] == 0:
                 break
 
     log.info("bisect: %s", stats)
-    keys_df = None
-    for k in leaf_keys:
-        keys_df = k if keys_df is None else keys_df.unionByName(k)
-    if null_differs:
-        nk = spark.createDataFrame([(None,)], f"_k {rows.schema['_k'].dataType.simpleString()}")
-        keys_df = nk if keys_df is None else keys_df.unionByName(nk)
-    if keys_df is None:
-        return spark.createDataFrame([], f"{key} {src.schema[key].dataType.simpleString()}, status string"), stats
-    suspects = keys_df.distinct().select(F.struct(F.col("_k").alias(key)).alias("_s"))
-
-    def restrict(df: DataFrame) -> DataFrame:
-        return df.withColumn("_s", F.struct(key)).join(suspects, "_s", "left_semi").drop("_s")
 
-    compared = compare(restrict(src), restrict(dst), [key], vcols)
+    def restrict(df: DataFrame) -> DataFrame | None:
+        # Leaf ranges of different levels never overlap (a level only splits
+        # ranges left open by the level above), so rows are selected by their
+        # range number at each leaf level: a join against the small set of
+        # leaf ranges rather than against every suspect key.
+        # The number of leaf ranges is counted exactly, so a leaf set under
+        # BROADCAST_RANGES (8 bytes each) is broadcast and the rows are
+        # filtered where they are read; a larger set is joined normally.
+        parts = []
+        for width, leaves, n_leaves in leaf_ranges:
+            bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint")
+            side = F.broadcast(leaves) if n_leaves <= BROADCAST_RANGES else leaves
+            parts.append(df.where(F.col(key).isNotNull()).withColumn("_b", bucket)
+                         .join(side, "_b", "left_semi").drop("_b"))
+        if null_differs:
+            parts.append(df.where(F.col(key).isNull()))
+        out = None
+        for part in parts:
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    src_part, dst_part = restrict(src.select(*cols)), restrict(dst.select(*cols))
+    if src_part is None:
+        return spark.createDataFrame([], f"{key} {src.schema[key].dataType.simpleString()}, status string"), stats
+    compared = compare(src_part, dst_part, [key], vcols)
     return compared.where(F.col("status") != MATCH).select(key, "status"), stats
