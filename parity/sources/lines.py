@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 def strip_trailing_cr(col: Column) -> Column:
     """Remove one CR at the very end of a line (the rest of a CRLF terminator)."""
-    return F.regexp_replace(col, "\\r\\z", "")
+    return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
