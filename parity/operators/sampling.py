@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from parity.functions.joins import restrict_to_keys, small_side
 from parity.functions.keys import key_text
 from parity.functions.render import KEY_SEP, report_row
 from parity.functions.time import ntz
@@ -71,7 +72,7 @@ def filter_by_key_lists(df: DataFrame, sample_keys: DataFrame) -> DataFrame:
     """
     out = df
     for name in sample_keys.columns:
-        out = out.join(sample_keys.select(name).distinct(), name, "left_semi")
+        out = out.join(small_side(sample_keys.select(name).distinct()), name, "left_semi")
     return out
 
 
@@ -134,12 +135,8 @@ def check_sample(src: DataFrame, dst: DataFrame, sample_keys: DataFrame, now: dt
     """
     keys = sample_keys.columns
     cols = value_columns(src, keys)
-    sk = sample_keys.select(F.struct(*keys).alias("_k"))
-
-    def restrict(df: DataFrame) -> DataFrame:
-        return df.withColumn("_k", F.struct(*keys)).join(sk, "_k", "left_semi").drop("_k")
-
-    compared = compare(restrict(src), restrict(dst), keys, cols)
+    sk = small_side(sample_keys.select(F.struct(*keys).alias("_k")))
+    compared = compare(restrict_to_keys(src, sk, keys), restrict_to_keys(dst, sk, keys), keys, cols)
     types = {f.name: f.dataType for f in src.schema.fields}
 
     def rendered(row: str) -> Column:
@@ -250,8 +247,12 @@ def malformed_rows(register: DataFrame) -> DataFrame:
 def keys_absent_both(src: DataFrame, dst: DataFrame, sample_keys: DataFrame) -> DataFrame:
     """Sampled keys that neither side holds."""
     keys = sample_keys.columns
-    return (sample_keys.join(src.select(*keys).distinct(), keys, "left_anti")
-            .join(dst.select(*keys).distinct(), keys, "left_anti"))
+    sk = small_side(sample_keys.select(F.struct(*keys).alias("_k")))
+    # The big tables are only filtered by the (broadcast) sampled keys; the
+    # anti-join then runs between two key sets no larger than the sample.
+    present = (restrict_to_keys(src.select(*keys), sk, keys)
+               .unionByName(restrict_to_keys(dst.select(*keys), sk, keys)).distinct())
+    return sample_keys.join(present, keys, "left_anti")
 
 
 def stored_verdicts(register: DataFrame, instance: str, schema: str, table: str,
@@ -305,12 +306,10 @@ def estimated_match_rate(src: DataFrame, dst: DataFrame, keys: Sequence[str], se
     else:
         candidates = candidates.distinct()
     sampled = candidates.orderBy("_h", *keys).limit(sample_keys).select(*keys)
-    sk = sampled.select(F.struct(*keys).alias("_k"))
-
-    def restrict(df: DataFrame) -> DataFrame:
-        return df.withColumn("_k", F.struct(*keys)).join(sk, "_k", "left_semi").drop("_k")
-
-    compared = compare(restrict(src), restrict(dst), keys, value_columns(src, keys))
+    # The sample has at most sample_keys rows by construction.
+    sk = small_side(sampled.select(F.struct(*keys).alias("_k")), known_rows=sample_keys)
+    compared = compare(restrict_to_keys(src, sk, keys), restrict_to_keys(dst, sk, keys), keys,
+                       value_columns(src, keys))
     total = F.count(F.lit(1))
     s = F.col("status")
     return compared.agg(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from parity import workdir
+from parity.functions.joins import restrict_to_keys, small_side
 from parity.functions.time import ntz
 from parity.operators.compare import compare, value_columns
 
@@ -18,19 +20,18 @@ def verify_time_window(src: DataFrame, dst: DataFrame, keys: Sequence[str], time
     A key's kept row is its greatest row, so a key can only qualify if at
     least one of its rows lies in the window.  Those candidate keys are found
     with a filter that pushes into both scans; only rows of candidate keys
-    then enter the comparison shuffle.  The semi-join lets adaptive execution
-    broadcast the candidate set once its runtime size is known to be small.
+    then enter the comparison shuffle.  The candidate set is stored once in
+    the checkpoint folder and broadcast when it is counted under the
+    broadcast bound, so the rows are filtered where they are read.
     """
     keys = list(keys)
     in_window = (F.col(time_column) >= ntz(t_from)) & (F.col(time_column) < ntz(t_to))
-    candidates = (src.where(in_window).select(F.struct(*keys).alias("_k"))
-                  .unionByName(dst.where(in_window).select(F.struct(*keys).alias("_k")))
-                  .distinct())
-
-    def restrict(df: DataFrame) -> DataFrame:
-        return (df.withColumn("_k", F.struct(*keys)).join(candidates, "_k", "left_semi").drop("_k"))
-
-    compared = compare(restrict(src), restrict(dst), keys, value_columns(src, keys))
+    candidates = workdir.cut_lineage(
+        src.where(in_window).select(F.struct(*keys).alias("_k"))
+        .unionByName(dst.where(in_window).select(F.struct(*keys).alias("_k"))).distinct())
+    candidates = small_side(candidates)
+    compared = compare(restrict_to_keys(src, candidates, keys), restrict_to_keys(dst, candidates, keys), keys,
+                       value_columns(src, keys))
 
     def kept_in_window(row: str):
         t = F.col(f"{row}.{time_column}")
