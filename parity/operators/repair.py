@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from parity.functions.joins import small_side
+
 from parity.operators.compare import CHANGED, DEST_ONLY, MATCH, SOURCE_ONLY
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -37,7 +39,8 @@ def merge_changeset(copy: DataFrame, changeset: DataFrame, keys: Sequence[str])
     """
     keys = list(keys)
     cols = copy.columns
-    touched = changeset.select(F.struct(*keys).alias("_k")).distinct()
+    # Usually far smaller than the copy: broadcast when counted under the bound.
+    touched = small_side(changeset.select(F.struct(*keys).alias("_k")).distinct())
     kept = copy.withColumn("_k", F.struct(*keys)).join(touched, "_k", "left_anti").select(*cols)
     added = changeset.where(F.col("action").isin(INSERT, UPDATE)).select(*cols)
     return kept.unionByName(added)
