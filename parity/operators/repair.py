@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from parity.functions.joins import small_side
-
 from parity.operators.compare import CHANGED, DEST_ONLY, MATCH, SOURCE_ONLY
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
