@@ -4,8 +4,9 @@ The sample register holds one row per registered key: the table identity,
 the key values joined by TAB (``table_key_value``), the key column names
 joined by TAB (``table_key_desc``), the registration time and the last
 verdict (code, comment, check time).  Keys never pass through the driver:
-they stay DataFrames and reach the data by semi-joins, which adaptive
-execution turns into broadcasts once their measured size is small.
+they stay DataFrames and reach the big tables through semi-joins, broadcast
+when the key set is counted under a bound, so the tables are filtered where
+they are read instead of being shuffled.
 """
 
 from __future__ import annotations
