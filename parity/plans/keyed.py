@@ -163,3 +163,9 @@ def null_encoding_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per column and side: NULLs, empty strings and NULL-marker texts."""
     src, dst = _pair(spark, folder)
     return breakdown.null_profile(src, dst, ws.COLUMNS)
+
+
+def change_kinds_per_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column, how the changed cells differ: NULL encoding, case, spaces, number format, time."""
+    src = ws.source(spark, folder)
+    return cells.change_kinds(_compared(spark, folder), ws.VALUE_COLUMNS, src.schema)

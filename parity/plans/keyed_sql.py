@@ -228,3 +228,29 @@ NULL_ENCODING_PROFILE_SQL = " UNION ALL ".join(
        CAST(count(*) FILTER (WHERE CAST({c} AS VARCHAR) IN ('\\N', 'null', 'NULL')) AS BIGINT) AS null_markers
 FROM {table}
 """ for side, table in ((1, "replica_src"), (2, "replica_dst")) for i, c in enumerate(_PROFILE_COLS))
+
+
+def _kind(c: str) -> str:
+    s, d = f"s_{c}", f"d_{c}"
+    if c == "datetime":
+        return (f"CASE WHEN date_trunc('second', {s}) = date_trunc('second', {d}) THEN 'lost_fraction' "
+                f"WHEN date_diff('microsecond', {s}, {d}) % 3600000000 = 0 THEN 'hour_shift' ELSE 'other' END")
+    white = "[\\t\\n\\x0B\\f\\r\\p{Z}]"
+
+    def sq(x: str) -> str:
+        return f"regexp_replace(regexp_replace({x}, '^{white}+|{white}+$', '', 'g'), '{white}+', ' ', 'g')"
+
+    return (f"CASE WHEN {s} IS NULL AND {d} = '' THEN 'null_to_empty' "
+            f"WHEN {s} = '' AND {d} IS NULL THEN 'empty_to_null' "
+            f"WHEN {s} IS NULL AND {d} IN ('\\N', 'null', 'NULL') THEN 'null_to_marker' "
+            f"WHEN {d} IN ('\\N', 'null', 'NULL') THEN 'replaced_by_marker' "
+            f"WHEN lower({s}) = lower({d}) THEN 'case' "
+            f"WHEN {sq(s)} = {sq(d)} THEN 'whitespace' "
+            f"WHEN TRY_CAST({s} AS DECIMAL(38,10)) = TRY_CAST({d} AS DECIMAL(38,10)) THEN 'number_format' "
+            f"ELSE 'other' END")
+
+
+CHANGE_KINDS_PER_COLUMN_SQL = _PAIRS + "SELECT column_name, kind, CAST(count(*) AS BIGINT) AS cells FROM (" + \
+    " UNION ALL ".join(f"SELECT '{c}' AS column_name, {_kind(c)} AS kind FROM pairs "
+                       f"WHERE status = 'changed' AND s_{c} IS DISTINCT FROM d_{c}" for c in _V) + \
+    ") GROUP BY column_name, kind"

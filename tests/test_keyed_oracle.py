@@ -31,6 +31,7 @@ CASES = {
     "verify_time_window": (keyed.verify_time_window, keyed_sql.VERIFY_TIME_WINDOW_SQL),
     "mismatch_by_key_range": (keyed.mismatch_by_key_range, keyed_sql.MISMATCH_BY_KEY_RANGE_SQL),
     "null_encoding_profile": (keyed.null_encoding_profile, keyed_sql.NULL_ENCODING_PROFILE_SQL),
+    "change_kinds_per_column": (keyed.change_kinds_per_column, keyed_sql.CHANGE_KINDS_PER_COLUMN_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
