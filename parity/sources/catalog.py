@@ -76,3 +76,35 @@ def read_information_schema(spark: SparkSession, url: str, properties: dict[str,
     return df.select(F.lit(instance).alias("instance_name"), F.col("table_schema").alias("schema_name"),
                      "table_name", F.lit(1).alias("side"), F.col("ordinal_position").cast("int").alias("position"),
                      "column_name", "column_key", F.col("column_type").alias("data_type"))
+
+
+def catalog_from_jdbc_metadata(spark: SparkSession, url: str, properties: dict[str, str], instance: str,
+                               schema: str, table: str) -> DataFrame:
+    """Source-side catalog rows from JDBC database metadata, for databases without an information schema.
+
+    Column order comes from ``getColumns`` and key membership from
+    ``getPrimaryKeys``; only this metadata (one row per column) passes
+    through the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for k, v in properties.items():
+        props.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        meta = conn.getMetaData()
+        keys = set()
+        rs = meta.getPrimaryKeys(None, schema, table)
+        while rs.next():
+            keys.add(rs.getString("COLUMN_NAME"))
+        rows = []
+        rs = meta.getColumns(None, schema, table, "%")
+        while rs.next():
+            name = rs.getString("COLUMN_NAME")
+            rows.append((instance, schema, table, 1, int(rs.getInt("ORDINAL_POSITION")), name,
+                         SOURCE_KEY_MARKER if name in keys else "", rs.getString("TYPE_NAME")))
+    finally:
+        conn.close()
+    return spark.createDataFrame(
+        rows, "instance_name string, schema_name string, table_name string, side int, position int, "
+              "column_name string, column_key string, data_type string")
