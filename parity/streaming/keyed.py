@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parity import workdir
 from parity.operators.compare import status_expr
 from parity.sources.lines import strip_trailing_cr
-from parity.streaming.versioned import DEFAULT_BUCKETS, BucketedTable, StopRequested
+from parity.streaming.versioned import BucketedTable, StopRequested, buckets_for_rows
 
 
 def _run(stream_agg: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
@@ -33,13 +33,18 @@ def _run(stream_agg: DataFrame, apply: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
+def _default_buckets(static: DataFrame) -> int:
+    # Sized by the static side's rows: a parquet count reads file metadata only.
+    return buckets_for_rows(static.count())
+
+
 def _static_part(static: DataFrame, buckets: list[int]) -> DataFrame:
     return static.where(F.col("_bucket").isin(buckets)).drop("_bucket")
 
 
 def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[str], out_root: str,
                        checkpoint: str, stop_after_batch: int | None = None, available_now: bool = True,
-                       buckets: int = DEFAULT_BUCKETS) -> tuple[StreamingQuery, BucketedTable]:
+                       buckets: int | None = None) -> tuple[StreamingQuery, BucketedTable]:
     """Keep ``(keys, status, src_n, dst_n)`` current while copy rows arrive.
 
     The source side is collapsed once (count and kept row per key) and
@@ -51,7 +56,7 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
     keys = list(keys)
     cols = [c for c in src.columns if c not in set(keys)]
     spark = src.sparkSession
-    table = BucketedTable(spark, f"{out_root}/result", keys, buckets)
+    table = BucketedTable(spark, f"{out_root}/result", keys, buckets or _default_buckets(src))
     src_state = table.materialise_by_bucket(
         src.groupBy(*keys).agg(F.count(F.lit(1)).alias("src_n"), F.max(F.struct(*cols)).alias("src_row")),
         f"{out_root}/source_state")
@@ -72,10 +77,10 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
 
 def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, name: str, out_root: str,
                           checkpoint: str, stop_after_batch: int | None = None, available_now: bool = True,
-                          buckets: int = DEFAULT_BUCKETS) -> tuple[StreamingQuery, BucketedTable]:
+                          buckets: int | None = None) -> tuple[StreamingQuery, BucketedTable]:
     """Running copy row counts per value of ``column`` next to the source's counts."""
     spark = src.sparkSession
-    table = BucketedTable(spark, f"{out_root}/result", [name], buckets)
+    table = BucketedTable(spark, f"{out_root}/result", [name], buckets or _default_buckets(src))
     src_counts = table.materialise_by_bucket(
         src.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("src_rows")), f"{out_root}/source_counts")
     table.initialise(src_counts.select(name, "src_rows", F.lit(0).cast("bigint").alias("dst_rows"),
@@ -96,14 +101,14 @@ def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, n
 
 def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_root: str, checkpoint: str,
                      stop_after_batch: int | None = None, available_now: bool = True,
-                     buckets: int = DEFAULT_BUCKETS) -> tuple[StreamingQuery, BucketedTable]:
+                     buckets: int | None = None) -> tuple[StreamingQuery, BucketedTable]:
     """Keep the multiset line diff current while the copy's lines arrive.
 
     The result holds only lines whose copy counts differ; a line whose
     counts become equal is removed from it.
     """
     spark = src_lines.sparkSession
-    table = BucketedTable(spark, f"{out_root}/result", ["line"], buckets)
+    table = BucketedTable(spark, f"{out_root}/result", ["line"], buckets or _default_buckets(src_lines))
     src_counts = table.materialise_by_bucket(
         src_lines.select(strip_trailing_cr(F.col("line")).alias("line")).groupBy("line")
         .agg(F.count(F.lit(1)).alias("src_n")), f"{out_root}/source_counts")

@@ -20,6 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from parity import workdir
 
 DEFAULT_BUCKETS = 32
+# Rows per bucket aimed at when the bucket count is derived from the data.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 10_000
+
+
+def buckets_for_rows(rows: int) -> int:
+    """A bucket count giving about ``ROWS_PER_BUCKET`` rows per bucket (1 to ``MAX_BUCKETS``)."""
+    return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
 class StopRequested(RuntimeError):
@@ -30,10 +38,13 @@ class BucketedTable:
     """Keyed rows under ``root``, partitioned into hash buckets of the key."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        """``buckets`` applies to a new table; an initialised table keeps the count it was built with."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
+        if workdir.is_complete_output(spark, self._ready_marker):
+            self.buckets = int(spark.read.parquet(self._ready_marker).first()["buckets"])
 
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
