@@ -1,4 +1,6 @@
-"""Line diff truth table for both rules."""
+"""Line diff truth table for both rules, and its laws on generated inputs."""
+
+from hypothesis import HealthCheck, given, settings, strategies as st
 
 from parity.operators import lines as ops
 
@@ -46,3 +48,18 @@ def test_trailing_cr_removed_once(spark):
 
     df = spark.createDataFrame([("a\r",), ("a\r\r",), ("a",)], "line string")
     assert [r.line for r in lines_of(df).collect()] == ["a", "a\r", "a"]
+
+LINES = st.lists(st.sampled_from(["", "a", "A", " a", "a\r", "é", "x\ty"]), max_size=12)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(src=LINES, dst=LINES)
+def test_line_diff_laws(spark, src, dst):
+    a = spark.createDataFrame([(x,) for x in src], "line string")
+    b = spark.createDataFrame([(x,) for x in dst], "line string")
+    fwd = {r.line: (r.side, r.src_n, r.dst_n) for r in ops.diff_lines(ops.line_counts(a, b)).collect()}
+    bwd = {r.line: (r.side, r.src_n, r.dst_n) for r in ops.diff_lines(ops.line_counts(b, a)).collect()}
+    assert bwd == {k: (3 - s, d, n) for k, (s, n, d) in fwd.items()}
+    counts = ops.line_counts(a, b).collect()
+    assert sum(r.src_n for r in counts) == len(src) and sum(r.dst_n for r in counts) == len(dst)
+    assert ops.diff_lines(ops.line_counts(a, a)).count() == 0
