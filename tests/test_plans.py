@@ -37,3 +37,13 @@ def test_no_python_in_reports(spark):
     for job in (keyed.changed_cell_detail, keyed.text_mode_compare, keyed.mismatch_by_branch,
                 keyed.duplicate_key_report, lines.approx_line_diff_count):
         assert "EvalPython" not in plan_text(job(spark, folder)), job.__name__
+
+
+def test_sampled_keys_filter_the_tables_by_broadcast(spark):
+    from parity.plans import sampling
+
+    folder = scale_folder("sf0.001")
+    for job in (sampling.check_sample, keyed.verify_time_window):
+        plan = plan_text(job(spark, folder))
+        assert plan.count("BroadcastHashJoin") >= 2, job.__name__
+        assert "SortMergeJoin" not in plan, job.__name__
