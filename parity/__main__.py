@@ -4,9 +4,13 @@
     python -m parity report <folder> <job-name>
     python -m parity compare-text <source path> <copy path> <output folder> [--mode multiset|pair]
     python -m parity compare-keyed <source path> <copy path> <output folder> --columns c1,c2,... --keys c1
+    python -m parity verify-tables <source table> <catalog table> <work folder> --instance I --schema S
+                                   --table T --prefix P [--mode 1|3] [--history audit table]
 
 ``verify`` runs the full (1), sample (2) or count (3) verification of a
 workspace table and prints its audit record or updated register;
+``verify-tables`` verifies metastore tables: the copy is found by its
+derived name ``<prefix>__<instance>__<schema>__<table>``;
 ``report`` runs any named workspace job; ``compare-text`` diffs two text
 datasets line by line; ``compare-keyed`` diffs two raw U+0001-separated
 exports by key.  Output folders must not exist yet for ``compare-text``.
@@ -57,6 +61,16 @@ def main(argv: list[str] | None = None) -> None:
     k.add_argument("out")
     k.add_argument("--columns", required=True)
     k.add_argument("--keys", required=True)
+    m = sub.add_parser("verify-tables", help="verify a metastore table against its copy")
+    m.add_argument("source_table")
+    m.add_argument("catalog_table")
+    m.add_argument("work")
+    m.add_argument("--instance", required=True)
+    m.add_argument("--schema", required=True)
+    m.add_argument("--table", required=True)
+    m.add_argument("--prefix", required=True)
+    m.add_argument("--mode", type=int, choices=(1, 3), default=1)
+    m.add_argument("--history")
     args = parser.parse_args(argv)
 
     spark = get_session("parity-cli")
@@ -68,6 +82,16 @@ def main(argv: list[str] | None = None) -> None:
         if args.instance or args.schema or args.table:
             table = ws.TableId(args.instance or table.instance, args.schema or table.schema, args.table or table.table)
         verify_by_mode(spark, args.folder, args.mode, table=table).show(truncate=False)
+    elif args.command == "verify-tables":
+        from parity.plans import workspace as ws
+        from parity.plans.verify import run_verification
+        from parity.sources.tables import read_replica
+
+        table = ws.TableId(args.instance, args.schema, args.table)
+        dst = read_replica(spark, args.instance, args.schema, args.table, args.prefix)
+        history = spark.table(args.history) if args.history else None
+        run_verification(spark, spark.table(args.source_table), dst, spark.table(args.catalog_table), table,
+                         args.mode, args.work, history=history).show(truncate=False)
     elif args.command == "report":
         _jobs()[args.job](spark, args.folder).show(args.rows, truncate=False)
     elif args.command == "compare-text":

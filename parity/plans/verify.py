@@ -292,3 +292,39 @@ def write_diff_report(spark: SparkSession, folder: str) -> DataFrame:
     path = workdir.new_run_folder(spark, f"report-{ws.DEFAULT_TABLE.label}")
     save_diff_report(diff_report_lines(compared, ws.KEYS, src.columns, src.schema), path)
     return read_diff_report(spark, path)
+
+
+def run_verification(spark: SparkSession, src: DataFrame, dst: DataFrame, catalog: DataFrame,
+                     table: ws.TableId, mode: int, work: str, history: DataFrame | None = None,
+                     register: DataFrame | None = None, run_id: int | None = None,
+                     now: dt.datetime | None = None) -> DataFrame:
+    """Verify any source/copy pair: schema gate from ``catalog``, then mode 1 (full), 2 (sample) or 3 (count).
+
+    Keys come from the catalog's source-side key markers.  Audit records
+    go to ``<work>/audit`` (on top of ``history`` when given); reports and
+    run state go under ``work``.  Mode 2 needs the sample ``register`` and
+    returns it with the new verdicts; modes 1 and 3 return the audit record.
+    """
+    from parity.operators.schema import key_columns
+
+    keys = key_columns(catalog, table.instance, table.schema, table.table, side=1)
+    if not keys:
+        raise ValueError(f"{table.label} has no key columns in the catalog; use the line diff instead")
+    audit = AuditLog(spark, f"{work}/audit", history=history)
+    target = VerifyTarget(spark, src, dst, catalog, table, keys, audit, work)
+    run_id = run_id if run_id is not None else audit.next_id()
+
+    def clock() -> dt.datetime:
+        return now or dt.datetime.now().replace(microsecond=0)
+
+    start = clock()
+    if mode == FULL:
+        return verify_full(target, run_id, start, clock())
+    if mode == COUNT:
+        return verify_count(target, run_id, start, clock())
+    if mode == SAMPLE:
+        if register is None:
+            raise ValueError("sample verification needs the sample register")
+        key_schema = T.StructType([T.StructField(k, src.schema[k].dataType) for k in keys])
+        return verify_sample(target, register, key_schema, run_id, start, f"{work}/sample-register-{run_id}")
+    raise ValueError(f"unknown verification mode {mode}")

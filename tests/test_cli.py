@@ -22,3 +22,20 @@ def test_compare_text_command(spark, scratch, capsys):
 def test_report_command(spark, capsys):
     main(["report", scale_folder("sf0.001"), "line_diff_summary"])
     assert "distinct_lines" in capsys.readouterr().out
+
+
+def test_verify_tables_command(spark, scratch, capsys):
+    from tests.test_composite_workspace import TABLE, build
+
+    build(spark, f"{scratch}/ws")
+    spark.read.parquet(f"{scratch}/ws/replica_src.parquet").createOrReplaceTempView("shop_order_lines")
+    spark.read.parquet(f"{scratch}/ws/replica_dst.parquet").createOrReplaceTempView(
+        "wh__10_0_0_1__shop__order_lines")
+    spark.read.parquet(f"{scratch}/ws/column_catalog.parquet").createOrReplaceTempView("columns_of_all")
+    main(["verify-tables", "shop_order_lines", "columns_of_all", f"{scratch}/work", "--instance", TABLE.instance,
+          "--schema", TABLE.schema, "--table", TABLE.table, "--prefix", "wh", "--mode", "3"])
+    out = capsys.readouterr().out
+    assert "order_lines" in out
+    audit = spark.read.parquet(f"{scratch}/work/audit").collect()
+    assert [(r.compare_type, r.compare_result, r.source_record_count, r.dest_record_count) for r in audit] == \
+        [(3, 1, 4, 5)]

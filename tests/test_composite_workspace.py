@@ -49,3 +49,20 @@ def test_count_verification_with_composite_key(spark, scratch):
     build(spark, f"{scratch}/ws")
     rec = verify.verify_count_job(spark, f"{scratch}/ws", table=TABLE).first()
     assert (rec.compare_type, rec.compare_result, rec.source_record_count, rec.dest_record_count) == (3, 1, 4, 5)
+
+
+def test_run_verification_on_plain_dataframes(spark, scratch):
+    build(spark, f"{scratch}/ws")
+    src = spark.read.parquet(f"{scratch}/ws/{ws.SOURCE}.parquet")
+    dst = spark.read.parquet(f"{scratch}/ws/{ws.COPY}.parquet")
+    catalog = spark.read.parquet(f"{scratch}/ws/{ws.CATALOG}.parquet")
+    now = dt.datetime(2027, 1, 2)
+    full = verify.run_verification(spark, src, dst, catalog, TABLE, 1, f"{scratch}/work", now=now).first()
+    count = verify.run_verification(spark, src, dst, catalog, TABLE, 3, f"{scratch}/work", now=now).first()
+    assert (full.id, full.match_record_count, count.id, count.compare_result) == (1, 2, 2, 1)
+    register = spark.createDataFrame(
+        [(TABLE.instance, TABLE.schema, TABLE.table, "1\t2", "order_id\tline_no", now, None, None, None)],
+        REGISTER_SCHEMA)
+    sampled = verify.run_verification(spark, src, dst, catalog, TABLE, 2, f"{scratch}/work", register=register,
+                                      now=now).first()
+    assert sampled.check_result == 1 and sampled.check_result_comment.startswith(" not matched")
