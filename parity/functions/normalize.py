@@ -1,7 +1,9 @@
 """Normalisation of values before a comparison that ignores cosmetic differences.
 
 Spark has no built-in Unicode normalisation, so strings go through one
-Arrow-batched pandas UDF; everything else stays in JVM expressions.
+Arrow UDF built from vectorised pyarrow kernels (NFC, trim, lower-case):
+no per-value Python call, no pandas conversion.  Everything else stays in
+JVM expressions.
 """
 
 from pyspark.sql import Column, functions as F
@@ -15,22 +17,20 @@ NULL_WORDS = ("", "\\N")
 def _make_normalize_udf():
     # Built inside a function so the UDF ships to Python workers by value and
     # does not require this package to be installed on the executors.  The
-    # type hints are evaluated here, so pandas is imported before them.
-    import pandas as pd
+    # type hints are evaluated here, so pyarrow is imported before them.
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
     null_words = NULL_WORDS
 
-    def normalize_one(value):
-        import unicodedata
-
-        text = unicodedata.normalize("NFC", value).strip()
-        if text in null_words or text.lower() == "null":
-            return None
-        return text.lower()
-
-    @F.pandas_udf(T.StringType())
-    def normalize_text(values: pd.Series) -> pd.Series:
-        return values.map(normalize_one, na_action="ignore")
+    @F.arrow_udf(T.StringType())
+    def normalize_text(values: pa.Array) -> pa.Array:
+        trimmed = pc.utf8_trim_whitespace(pc.utf8_normalize(values, "NFC"))
+        lowered = pc.utf8_lower(trimmed)
+        missing = pc.equal(lowered, "null")
+        for word in null_words:
+            missing = pc.or_(missing, pc.equal(trimmed, word))
+        return pc.if_else(missing, pa.scalar(None, type=lowered.type), lowered)
 
     return normalize_text
 
