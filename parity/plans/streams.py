@@ -11,8 +11,13 @@ from parity.sources.tables import table_path
 from parity.streaming import keyed, validation
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the files of table ``name`` in arrival (modification time) order."""
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Stream the files of table ``name`` in arrival (modification time) order.
+
+    Each micro-batch takes up to ``max_files_per_trigger`` new files, so a
+    copy landing as thousands of files is processed in a bounded number of
+    batches, each large enough to amortise its fixed cost.
+    """
     schema = spark.read.parquet(table_path(folder, name)).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
