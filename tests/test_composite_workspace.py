@@ -13,6 +13,7 @@ CATALOG_SCHEMA = ("instance_name string, schema_name string, table_name string,
 
 
 def build(spark, folder):
+    """Write a small workspace; the order lines, catalog and identity are made up for the test."""
     t0 = dt.datetime(2026, 5, 1, 12, 0, 0, 250)
     schema = "order_id bigint, line_no int, sku string, qty int, updated timestamp_ntz"
     src = [(1, 1, "a", 2, t0), (1, 2, "b", 1, t0), (2, 1, "c", 5, t0), (3, 1, None, 1, t0)]
