@@ -65,12 +65,13 @@ def verify_copy_stream(src: DataFrame, copy_stream: DataFrame, keys: Sequence[st
     agg = copy_stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("dst_n"), F.max(F.struct(*cols)).alias("dst_row"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        static = _static_part(src_state, table.touched_buckets(batch))
+        touched = table.touched_buckets(batch)
+        static = _static_part(src_state, touched)
         joined = batch.withColumn("_k", F.struct(*keys)).join(
             static.withColumn("_k", F.struct(*keys)).drop(*keys), "_k", "left").drop("_k")
         joined = joined.withColumn("src_n", F.coalesce("src_n", F.lit(0)).cast("bigint"))
         updates = joined.select(*keys, status_expr().alias("status"), "src_n", "dst_n", F.lit(True).alias("_keep"))
-        table.upsert(updates)
+        table.upsert(updates, touched)
 
     return _run(agg, apply, checkpoint, stop_after_batch, available_now, f"{out_root}/staging"), table
 
@@ -88,13 +89,14 @@ def count_by_value_stream(src: DataFrame, copy_stream: DataFrame, column: str, n
     agg = copy_stream.groupBy(F.col(column).alias(name)).agg(F.count(F.lit(1)).alias("dst_rows"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        static = _static_part(src_counts, table.touched_buckets(batch))
+        touched = table.touched_buckets(batch)
+        static = _static_part(src_counts, touched)
         joined = batch.withColumn("_k", F.struct(name)).join(
             static.withColumn("_k", F.struct(name)).drop(name), "_k", "left").drop("_k")
         updates = joined.select(name, F.coalesce("src_rows", F.lit(0)).cast("bigint").alias("src_rows"),
                                 F.col("dst_rows").cast("bigint"), F.lit(True).alias("_keep"))
         updates = updates.withColumn("count_equal", F.col("src_rows") == F.col("dst_rows"))
-        table.upsert(updates)
+        table.upsert(updates, touched)
 
     return _run(agg, apply, checkpoint, stop_after_batch, available_now, f"{out_root}/staging"), table
 
@@ -117,11 +119,12 @@ def line_diff_stream(src_lines: DataFrame, copy_lines_stream: DataFrame, out_roo
            .groupBy("line").agg(F.count(F.lit(1)).alias("dst_n")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        static = _static_part(src_counts, table.touched_buckets(batch))
+        touched = table.touched_buckets(batch)
+        static = _static_part(src_counts, touched)
         joined = batch.join(static, "line", "left")
         updates = joined.select("line", F.coalesce("src_n", F.lit(0)).cast("bigint").alias("src_n"),
                                 F.col("dst_n").cast("bigint"))
-        table.upsert(updates.withColumn("_keep", F.col("src_n") != F.col("dst_n")))
+        table.upsert(updates.withColumn("_keep", F.col("src_n") != F.col("dst_n")), touched)
 
     return _run(agg, apply, checkpoint, stop_after_batch, available_now, f"{out_root}/staging"), table
 

@@ -96,15 +96,17 @@ class BucketedTable:
         df = self.spark.read.parquet(self.root)
         return df.where(F.col("_live")).drop("_live", "_bucket")
 
-    def upsert(self, updates: DataFrame) -> None:
+    def upsert(self, updates: DataFrame, touched: list[int] | None = None) -> None:
         """Replace the rows of the updated keys; keys whose update has ``_keep`` false are removed.
 
-        Only the touched buckets are read and rewritten.  Their new content is
-        checkpointed first, because it is computed from the files that the
-        write replaces.
+        Only the touched buckets are read and rewritten (``touched``, when the
+        caller already knows them, saves a pass over the updates).  Their new
+        content is checkpointed first, because it is computed from the files
+        that the write replaces.
         """
         updates = updates.withColumn("_bucket", self.bucket())
-        touched = [r["_bucket"] for r in updates.select("_bucket").distinct().collect()]
+        if touched is None:
+            touched = [r["_bucket"] for r in updates.select("_bucket").distinct().collect()]
         if not touched:
             return
         base = self.spark.read.parquet(self.root).where(F.col("_bucket").isin(touched) & F.col("_live"))
