@@ -31,12 +31,8 @@ def key_mask_per_table(catalog: DataFrame) -> DataFrame:
         F.size("cols").cast("int").alias("n_columns"))
 
 
-def compare_schemas(catalog: DataFrame) -> DataFrame:
-    """One row per table with source columns: ``schema_ok`` and, on failure, the comment.
-
-    The comment holds the source names joined by U+0001, CR LF, then the
-    copy's names joined by U+0001 (nothing after CR LF when the copy has none).
-    """
+def _gate_frame(catalog: DataFrame) -> DataFrame:
+    """Per table with source columns: ``schema_ok``, ``comment`` and the source key columns."""
     lists = _column_lists(catalog)
     src = lists.where(F.col("side") == 1).select(*TABLE_COLUMNS, F.col("cols").alias("s"))
     dst = lists.where(F.col("side") == 2).select(*TABLE_COLUMNS, F.col("cols").alias("d"))
@@ -48,7 +44,18 @@ def compare_schemas(catalog: DataFrame) -> DataFrame:
     ok = F.col("d").isNotNull() & (s_names == d_names) & F.coalesce(s_keys == d_keys, F.lit(False))
     comment = F.concat(F.array_join(s_names, FIELD_SEP), F.lit(LIST_SEP), F.array_join(d_names, FIELD_SEP))
     return joined.select(*TABLE_COLUMNS, ok.alias("schema_ok"),
-                         F.when(ok, F.lit(None).cast("string")).otherwise(comment).alias("comment"))
+                         F.when(ok, F.lit(None).cast("string")).otherwise(comment).alias("comment"),
+                         F.transform(F.filter("s", lambda c: c["is_key"]), lambda c: c["column_name"])
+                         .alias("key_columns"))
+
+
+def compare_schemas(catalog: DataFrame) -> DataFrame:
+    """One row per table with source columns: ``schema_ok`` and, on failure, the comment.
+
+    The comment holds the source names joined by U+0001, CR LF, then the
+    copy's names joined by U+0001 (nothing after CR LF when the copy has none).
+    """
+    return _gate_frame(catalog).drop("key_columns")
 
 
 def schema_drift_detail(catalog: DataFrame) -> DataFrame:
@@ -72,17 +79,23 @@ def schema_drift_detail(catalog: DataFrame) -> DataFrame:
     return pairs.where(differs).select(*TABLE_COLUMNS, "position", "source_name", "copy_name", kind.alias("kind"))
 
 
-def gate(catalog: DataFrame, instance: str, schema: str, table: str):
-    """Schema gate for one table: ``(schema_ok, comment)`` collected as a single row.
+def gate_with_keys(catalog: DataFrame, instance: str, schema: str, table: str) -> tuple[bool, str | None, list[str]]:
+    """Schema gate and source key columns of one table, from one small collected row.
 
-    A table without source columns fails with a NULL comment.
+    A table without source columns fails with a NULL comment and no keys.
     """
     one = catalog.where((F.col("instance_name") == instance) & (F.col("schema_name") == schema)
                         & (F.col("table_name") == table))
-    row = compare_schemas(one).first()
+    row = _gate_frame(one).first()
     if row is None:
-        return False, None
-    return bool(row["schema_ok"]), row["comment"]
+        return False, None, []
+    return bool(row["schema_ok"]), row["comment"], list(row["key_columns"])
+
+
+def gate(catalog: DataFrame, instance: str, schema: str, table: str):
+    """Schema gate for one table: ``(schema_ok, comment)``."""
+    ok, comment, _ = gate_with_keys(catalog, instance, schema, table)
+    return ok, comment
 
 
 def key_columns(catalog: DataFrame, instance: str, schema: str, table: str, side: int = 1) -> list[str]:

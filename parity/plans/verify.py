@@ -42,6 +42,7 @@ class VerifyTarget:
     keys: list[str]
     audit: AuditLog
     work: str  # folder for run state and reports
+    gate_outcome: tuple[bool, str | None] | None = None  # known gate result, if already computed
 
     def report_path(self, run_id: int) -> str:
         return f"{self.work}/reports/{self.table.label}_{run_id}"
@@ -66,7 +67,8 @@ def schema_failure_record(target: VerifyTarget, run_id: int, mode: int, start_ti
 
 def _gate(target: VerifyTarget, run_id: int, mode: int, start_time: dt.datetime) -> DataFrame | None:
     target.audit.check_new_run(run_id)
-    ok, comment = gate(target.catalog, target.table.instance, target.table.schema, target.table.table)
+    ok, comment = target.gate_outcome or gate(target.catalog, target.table.instance, target.table.schema,
+                                              target.table.table)
     if ok:
         return None
     record = schema_failure_record(target, run_id, mode, start_time, comment)
@@ -193,15 +195,16 @@ def workspace_target(spark: SparkSession, folder: str, work: str | None = None,
     column order; a table without any is rejected, because a keyed
     comparison needs a key (compare such tables with the line diff).
     """
-    from parity.operators.schema import key_columns
+    from parity.operators.schema import gate_with_keys
 
     work = work or workdir.new_run_folder(spark, "verify")
     audit = AuditLog(spark, f"{work}/audit", history=ws.audit_history(spark, folder))
     catalog = ws.catalog(spark, folder)
-    keys = key_columns(catalog, table.instance, table.schema, table.table, side=1)
+    ok, comment, keys = gate_with_keys(catalog, table.instance, table.schema, table.table)
     if not keys:
         raise ValueError(f"{table.label} has no key columns in the catalog; use the line diff instead")
-    return VerifyTarget(spark, ws.source(spark, folder), ws.copy(spark, folder), catalog, table, keys, audit, work)
+    return VerifyTarget(spark, ws.source(spark, folder), ws.copy(spark, folder), catalog, table, keys, audit, work,
+                        gate_outcome=(ok, comment))
 
 
 def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None,
@@ -305,13 +308,13 @@ def run_verification(spark: SparkSession, src: DataFrame, dst: DataFrame, catalo
     run state go under ``work``.  Mode 2 needs the sample ``register`` and
     returns it with the new verdicts; modes 1 and 3 return the audit record.
     """
-    from parity.operators.schema import key_columns
+    from parity.operators.schema import gate_with_keys
 
-    keys = key_columns(catalog, table.instance, table.schema, table.table, side=1)
+    ok, comment, keys = gate_with_keys(catalog, table.instance, table.schema, table.table)
     if not keys:
         raise ValueError(f"{table.label} has no key columns in the catalog; use the line diff instead")
     audit = AuditLog(spark, f"{work}/audit", history=history)
-    target = VerifyTarget(spark, src, dst, catalog, table, keys, audit, work)
+    target = VerifyTarget(spark, src, dst, catalog, table, keys, audit, work, gate_outcome=(ok, comment))
     run_id = run_id if run_id is not None else audit.next_id()
 
     def clock() -> dt.datetime:
