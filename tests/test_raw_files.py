@@ -50,7 +50,7 @@ def test_compare_keyed_paths(spark, scratch):
                               f"{scratch}/out")
     got = {r.id: (r.status, r.src_n, r.dst_n) for r in out.collect()}
     assert got == {"2": ("changed", 1, 1), "3": ("source_only", 2, 0), "4": ("dest_only", 0, 1)}
-    quarantine = spark.read.parquet(f"{scratch}/out/quarantine/copy").collect()
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine").where("side = 'copy'").collect()
     assert sorted(r.reason for r in quarantine) == ["field_count", "field_count"]
     header = spark.read.text(f"{scratch}/out/columns").first().value
     assert header == "id\tname\tnote"
