@@ -52,13 +52,27 @@ def apply_sample_results(spark: SparkSession, folder: str, now: dt.datetime = ws
     return write_snapshot(updated, out or workdir.new_run_folder(spark, "sample-register"))
 
 
+def append_pending(spark: SparkSession, register: DataFrame, drawn: DataFrame, table: ws.TableId,
+                   now: dt.datetime, appended: str) -> DataFrame:
+    """Append a pending row per drawn key to the register folder ``appended``.
+
+    Only the new rows are written (cost follows the sample, not the
+    register); the register is read back as the existing rows plus every
+    row appended so far.  Invalid keys (NULL, or holding a TAB) raise before
+    anything is written.
+    """
+    pending = smp.pending_rows(drawn, table.instance, table.schema, table.table, now)
+    pending.write.mode("append").parquet(appended)
+    return register.select(*smp.REGISTER_COLUMNS).unionByName(spark.read.parquet(appended))
+
+
 def register_sample(spark: SparkSession, folder: str, now: dt.datetime = ws.DEFAULT_NOW,
                     n: int = ws.DEFAULT_SAMPLE_SIZE, seed: int = ws.DEFAULT_SEED,
                     out: str | None = None) -> DataFrame:
-    """The register with a pending row appended per drawn key, written as a new snapshot."""
+    """The register with a pending row appended per drawn key."""
     drawn = draw_sample(spark, folder, n, seed)
-    updated = smp.register_sample(ws.sample_register(spark, folder), drawn, *_table(ws.DEFAULT_TABLE), now)
-    return write_snapshot(updated, out or workdir.new_run_folder(spark, "sample-register"))
+    return append_pending(spark, ws.sample_register(spark, folder), drawn, ws.DEFAULT_TABLE, now,
+                          out or workdir.new_run_folder(spark, "sample-register-appended"))
 
 
 def sample_verdict_summary(spark: SparkSession, folder: str) -> DataFrame:

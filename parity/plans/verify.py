@@ -276,14 +276,12 @@ def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL,
 def sample_verify_cycle(spark: SparkSession, folder: str, n: int = ws.DEFAULT_SAMPLE_SIZE,
                         seed: int = ws.DEFAULT_SEED, now: dt.datetime = ws.DEFAULT_NOW) -> DataFrame:
     """Draw keys, register them, verify every registered key and store the verdicts."""
-    from parity.plans.sampling import KEY_SCHEMA
+    from parity.plans.sampling import KEY_SCHEMA, append_pending
 
     target = workspace_target(spark, folder)
-    t = target.table
     drawn = smp.draw_sample(target.src, target.dst, target.keys, n, seed)
-    registered = write_snapshot(
-        smp.register_sample(ws.sample_register(spark, folder), drawn, t.instance, t.schema, t.table, now),
-        f"{target.work}/sample-register-registered")
+    registered = append_pending(spark, ws.sample_register(spark, folder), drawn, target.table, now,
+                                f"{target.work}/sample-register-appended")
     return verify_sample(target, registered, KEY_SCHEMA, target.audit.next_id(), now,
                          f"{target.work}/sample-register-verified")
 
