@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parity import workdir
 from parity.operators import approx, compare as cmp, fingerprint, repair
 from parity.plans import workspace as ws
 from parity.sinks.snapshots import write_snapshot
+from parity.sinks.bucketed import BucketedTable, buckets_for_rows
 
 log = logging.getLogger(__name__)
 
@@ -46,20 +47,24 @@ def repair_changeset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_repair_into_copy(spark: SparkSession, folder: str, copy_root: str | None = None) -> DataFrame:
-    """Merge the repair changeset into a new version of the copy; the changeset is kept for audit.
-
-    Versions live under ``copy_root`` as ``v=<n>``; the merge reads the
-    latest version (the workspace copy when there is none), writes the
-    changeset to ``changesets/v=<n+1>`` and the merged copy to ``v=<n+1>``.
-    A rerun merges an empty changeset and leaves the rows unchanged.
+    """Merge the repair changeset into the copy in place, by key; the changeset is kept for audit.
+
+    The copy is kept under ``copy_root`` as a table in hash buckets of the
+    key (built from the workspace copy on first use).  Each merge writes its
+    changeset to ``changesets/v=<n>`` and then rewrites only the buckets
+    holding changed keys: rows of deleted and updated keys are removed,
+    inserted and updated keys get the source row.  A second merge finds an
+    empty changeset and changes nothing.
     """
     copy_root = copy_root or workdir.new_run_folder(spark, "copy")
-    versions = sorted(int(v.split("=")[1]) for v in workdir.list_subfolders(spark, copy_root)
-                      if v.startswith("v=") and workdir.is_complete_output(spark, f"{copy_root}/{v}"))
-    current = spark.read.parquet(f"{copy_root}/v={versions[-1]}") if versions else ws.copy(spark, folder)
-    nxt = (versions[-1] + 1) if versions else 1
-    src = ws.source(spark, folder)
-    compared = cmp.compare(src, current, ws.KEYS, ws.VALUE_COLUMNS)
+    copy = ws.copy(spark, folder)
+    table = BucketedTable(spark, f"{copy_root}/table", ws.KEYS, buckets_for_rows(copy.count()))
+    table.initialise(copy)
+    current = table.current()
+    done = [v for v in workdir.list_subfolders(spark, f"{copy_root}/changesets")
+            if v.startswith("v=") and workdir.is_complete_output(spark, f"{copy_root}/changesets/{v}")]
+    compared = cmp.compare(ws.source(spark, folder), current, ws.KEYS, ws.VALUE_COLUMNS)
     changes = write_snapshot(repair.repair_changeset(compared, ws.KEYS, ws.VALUE_COLUMNS),
-                             f"{copy_root}/changesets/v={nxt}")
-    return write_snapshot(repair.merge_changeset(current, changes, ws.KEYS), f"{copy_root}/v={nxt}")
+                             f"{copy_root}/changesets/v={len(done) + 1}")
+    table.upsert(changes.select(*copy.columns, (F.col("action") != repair.DELETE).alias("_keep")))
+    return table.current()

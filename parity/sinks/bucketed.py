@@ -1,14 +1,15 @@
-"""A keyed result table stored in hash buckets, updated bucket by bucket.
+"""A keyed table stored in hash buckets, updated in place bucket by bucket.
 
 The table is parquet partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.
 An upsert rewrites only the buckets its keys fall into (dynamic partition
-overwrite), so a micro-batch costs in proportion to the keys it touches,
-not to the whole table.  Every rewritten bucket also gets one placeholder
-row, so a bucket whose last key disappears is still replaced.
-
-Upserts are idempotent: the new row of a key depends only on the update
-itself, so replaying a micro-batch after a failure rewrites its buckets to
-the same content even if some of them were already written.
+overwrite), so an update (a streaming micro-batch, a repair merge) costs in
+proportion to the keys it touches, not to the whole table.  Every rewritten
+bucket also gets one placeholder row, so a bucket whose last key disappears
+is still replaced.
+
+Upserts are idempotent: the new rows of a key depend only on the update
+itself, so replaying an update after a failure rewrites its buckets to the
+same content even if some of them were already written.
 """
 
 from __future__ import annotations
@@ -30,10 +31,6 @@ def buckets_for_rows(rows: int) -> int:
     return max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
 
 
-class StopRequested(RuntimeError):
-    """Raised inside a micro-batch to simulate a failure after its output was written."""
-
-
 class BucketedTable:
     """Keyed rows under ``root``, partitioned into hash buckets of the key."""
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from parity import workdir
 from parity.operators.compare import status_expr
 from parity.sources.lines import strip_trailing_cr
-from parity.streaming.versioned import BucketedTable, StopRequested, buckets_for_rows
+from parity.sinks.bucketed import BucketedTable, buckets_for_rows
+from parity.streaming.control import StopRequested
 
 
 def _run(stream_agg: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parity.sources import delimited as raw
-from parity.streaming.versioned import StopRequested
+from parity.streaming.control import StopRequested
 
 
 def validate_export_stream(lines_stream: DataFrame, schema: T.StructType, null_tokens: Sequence[str],
