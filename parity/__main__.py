@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None) -> None:
         table = ws.DEFAULT_TABLE
         if args.instance or args.schema or args.table:
             table = ws.TableId(args.instance or table.instance, args.schema or table.schema, args.table or table.table)
-        verify_by_mode(spark, args.folder, args.mode, table=table).show(truncate=False)
+        verify_by_mode(spark, args.folder, args.mode, table=table, wall_clock=True).show(truncate=False)
     elif args.command == "verify-tables":
         from parity.plans import workspace as ws
         from parity.plans.verify import run_verification

@@ -81,7 +81,11 @@ def _stop(stop_after: str | None, stage: str) -> None:
         raise StopRequested(f"stopped after stage {stage!r}")
 
 
-def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_time: dt.datetime,
+def _now() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
+
+
+def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_time: dt.datetime | None,
                 stop_after: str | None = None, single_file_report: bool = False) -> DataFrame:
     """Full verification; returns the audit record of the run.
 
@@ -137,13 +141,15 @@ def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_
                      compare_type=FULL, compare_result=EQUAL if diff == 0 and uneven == 0 else DIFFERENT,
                      source_record_count=source, dest_record_count=dest, match_record_count=match,
                      source_match_fraction=frac(source), dest_match_fraction=frac(dest),
-                     compare_start_time=start_time, compare_end_time=end_time, diff_file_path=report)
+                     compare_start_time=start_time, compare_end_time=end_time or _now(),
+                     diff_file_path=report)
     target.audit.append(record, run_id)
     _stop(stop_after, "audit")
     return target.audit.record(run_id)
 
 
-def verify_count(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_time: dt.datetime) -> DataFrame:
+def verify_count(target: VerifyTarget, run_id: int, start_time: dt.datetime,
+                 end_time: dt.datetime | None) -> DataFrame:
     """Count verification: gate, then the row counts of both sides; returns the audit record."""
     failed = _gate(target, run_id, COUNT, start_time)
     if failed is not None:
@@ -153,7 +159,7 @@ def verify_count(target: VerifyTarget, run_id: int, start_time: dt.datetime, end
     record = _record(target.spark, id=run_id, instance_name=t.instance, schema_name=t.schema, table_name=t.table,
                      compare_type=COUNT, compare_result=EQUAL if counts[0] == counts[1] else DIFFERENT,
                      source_record_count=counts[0], dest_record_count=counts[1],
-                     compare_start_time=start_time, compare_end_time=end_time)
+                     compare_start_time=start_time, compare_end_time=end_time or _now())
     target.audit.append(record, run_id)
     return target.audit.record(run_id)
 
@@ -208,7 +214,7 @@ def workspace_target(spark: SparkSession, folder: str, work: str | None = None,
 
 
 def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None,
-                    start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END,
+                    start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime | None = DEFAULT_END,
                     table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Full verification of the workspace table; the audit record of the run."""
     target = workspace_target(spark, folder, table=table)
@@ -217,7 +223,7 @@ def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None,
 
 
 def verify_count_job(spark: SparkSession, folder: str, run_id: int | None = None,
-                     start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END,
+                     start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime | None = DEFAULT_END,
                      table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Count verification of the workspace table; the audit record of the run."""
     target = workspace_target(spark, folder, table=table)
@@ -262,14 +268,19 @@ def resume_verify_full(spark: SparkSession, folder: str, run_id: int | None = No
 
 
 def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL,
-                   table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
-    """Run the verification of the given mode (1 full, 2 sample, 3 count) for a table."""
+                   table: ws.TableId = ws.DEFAULT_TABLE, wall_clock: bool = False) -> DataFrame:
+    """Run the verification of the given mode (1 full, 2 sample, 3 count) for a table.
+
+    By default the fixed clock of the workspace reports is used, so results
+    repeat; ``wall_clock`` records the real start and end times instead.
+    """
+    times = {"start_time": _now(), "end_time": None} if wall_clock else {}
     if mode == FULL:
-        return verify_full_job(spark, folder, table=table)
+        return verify_full_job(spark, folder, table=table, **times)
     if mode == SAMPLE:
-        return verify_sample_job(spark, folder, table=table)
+        return verify_sample_job(spark, folder, table=table, **({"now": _now()} if wall_clock else {}))
     if mode == COUNT:
-        return verify_count_job(spark, folder, table=table)
+        return verify_count_job(spark, folder, table=table, **times)
     raise ValueError(f"unknown verification mode {mode}")
 
 
@@ -315,14 +326,11 @@ def run_verification(spark: SparkSession, src: DataFrame, dst: DataFrame, catalo
     target = VerifyTarget(spark, src, dst, catalog, table, keys, audit, work, gate_outcome=(ok, comment))
     run_id = run_id if run_id is not None else audit.next_id()
 
-    def clock() -> dt.datetime:
-        return now or dt.datetime.now().replace(microsecond=0)
-
-    start = clock()
+    start = now or _now()
     if mode == FULL:
-        return verify_full(target, run_id, start, clock())
+        return verify_full(target, run_id, start, now)
     if mode == COUNT:
-        return verify_count(target, run_id, start, clock())
+        return verify_count(target, run_id, start, now)
     if mode == SAMPLE:
         if register is None:
             raise ValueError("sample verification needs the sample register")
