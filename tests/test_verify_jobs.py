@@ -77,3 +77,10 @@ def test_run_id_of_an_earlier_run_is_refused(spark, scratch):
     taken = t.audit.history.first().id
     with pytest.raises(ValueError):
         verify.verify_full(t, taken, START, END)
+
+
+def test_wall_clock_runs_record_real_times(spark):
+    before = dt.datetime.now().replace(microsecond=0)
+    r = verify.verify_by_mode(spark, scale_folder("sf0.001"), 3, wall_clock=True).first()
+    after = dt.datetime.now()
+    assert before <= r.compare_start_time <= r.compare_end_time <= after
