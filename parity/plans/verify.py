@@ -231,14 +231,16 @@ def verify_count_job(spark: SparkSession, folder: str, run_id: int | None = None
     return verify_count(target, run_id, start_time, end_time)
 
 
+def _key_schema(target: VerifyTarget) -> T.StructType:
+    return T.StructType([T.StructField(k, target.src.schema[k].dataType) for k in target.keys])
+
+
 def verify_sample_job(spark: SparkSession, folder: str, now: dt.datetime = ws.DEFAULT_NOW,
                       table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Sample verification of the workspace table; the updated sample register."""
-    from parity.plans.sampling import KEY_SCHEMA
-
     target = workspace_target(spark, folder, table=table)
-    return verify_sample(target, ws.sample_register(spark, folder), KEY_SCHEMA, target.audit.next_id(), now,
-                         f"{target.work}/sample-register")
+    return verify_sample(target, ws.sample_register(spark, folder), _key_schema(target), target.audit.next_id(),
+                         now, f"{target.work}/sample-register")
 
 
 def append_audit(spark: SparkSession, folder: str, run_id: int | None = None, mode: int = FULL,
@@ -287,13 +289,13 @@ def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL,
 def sample_verify_cycle(spark: SparkSession, folder: str, n: int = ws.DEFAULT_SAMPLE_SIZE,
                         seed: int = ws.DEFAULT_SEED, now: dt.datetime = ws.DEFAULT_NOW) -> DataFrame:
     """Draw keys, register them, verify every registered key and store the verdicts."""
-    from parity.plans.sampling import KEY_SCHEMA, append_pending
+    from parity.plans.sampling import append_pending
 
     target = workspace_target(spark, folder)
     drawn = smp.draw_sample(target.src, target.dst, target.keys, n, seed)
     registered = append_pending(spark, ws.sample_register(spark, folder), drawn, target.table, now,
                                 f"{target.work}/sample-register-appended")
-    return verify_sample(target, registered, KEY_SCHEMA, target.audit.next_id(), now,
+    return verify_sample(target, registered, _key_schema(target), target.audit.next_id(), now,
                          f"{target.work}/sample-register-verified")
 
 
@@ -334,6 +336,5 @@ def run_verification(spark: SparkSession, src: DataFrame, dst: DataFrame, catalo
     if mode == SAMPLE:
         if register is None:
             raise ValueError("sample verification needs the sample register")
-        key_schema = T.StructType([T.StructField(k, src.schema[k].dataType) for k in keys])
-        return verify_sample(target, register, key_schema, run_id, start, f"{work}/sample-register-{run_id}")
+        return verify_sample(target, register, _key_schema(target), run_id, start, f"{work}/sample-register-{run_id}")
     raise ValueError(f"unknown verification mode {mode}")

@@ -67,3 +67,14 @@ def test_run_verification_on_plain_dataframes(spark, scratch):
     sampled = verify.run_verification(spark, src, dst, catalog, TABLE, 2, f"{scratch}/work", register=register,
                                       now=now).first()
     assert sampled.check_result == 1 and sampled.check_result_comment.startswith(" not matched")
+
+
+def test_sample_job_uses_the_tables_own_keys(spark, scratch):
+    build(spark, f"{scratch}/ws")
+    now = dt.datetime(2027, 1, 3)
+    reg = spark.createDataFrame(
+        [(TABLE.instance, TABLE.schema, TABLE.table, " 2\t1", "order_id\tline_no", now, None, None, None)],
+        REGISTER_SCHEMA)
+    reg.write.mode("overwrite").parquet(f"{scratch}/ws/{ws.SAMPLE_REGISTER}.parquet")
+    row = verify.verify_sample_job(spark, f"{scratch}/ws", now=now, table=TABLE).first()
+    assert row.check_result == 2 and row.check_time == now
