@@ -116,8 +116,10 @@ def verify_full(target: VerifyTarget, run_id: int, start_time: dt.datetime, end_
         observation = Observation("verify_full")
         compared = cmp.compare(target.src, target.dst, target.keys).observe(observation, *counters)
         compared.where(F.col("status") != cmp.MATCH).write.mode("overwrite").parquet(state)
-        spark.createDataFrame([observation.get]).coalesce(1).write.mode("overwrite").parquet(counters_path)
-    s = spark.read.parquet(counters_path).first().asDict()
+        s = dict(observation.get)
+        spark.createDataFrame([s]).coalesce(1).write.mode("overwrite").parquet(counters_path)
+    else:
+        s = spark.read.parquet(counters_path).first().asDict()
     differences = spark.read.parquet(state)
     _stop(stop_after, "compare")
     source, dest, match, diff, uneven = s["source"], s["dest"], s["match"], s["diff"], s["uneven"]
