@@ -33,8 +33,9 @@ def test_bisect_with_small_leaves_matches(spark):
     assert_same_rows(got, sql_rows(path, integrity_sql.BISECT_DIFF_RANGES_SQL), "bisect-small-leaves")
 
 
-def test_approx_distinct_keys_within_two_percent(spark):
-    path = scale_folder("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_distinct_keys_within_two_percent(spark, folder):
+    path = scale_folder(folder)
     row = integrity.approx_distinct_keys(spark, path).first()
     exact = sql_rows(path, """SELECT (SELECT count(DISTINCT id) FROM replica_src), (SELECT count(DISTINCT id) FROM replica_dst),
                                      (SELECT count(DISTINCT id) FROM (SELECT id FROM replica_src UNION ALL SELECT id FROM replica_dst))""")[0]
