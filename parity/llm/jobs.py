@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from parity.llm import decontamination, licenses, mixing
+from parity.llm import decontamination, language, licenses, mixing
 from parity.sources.tables import read_table
 
 
@@ -33,3 +33,16 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "found.n_words", "found.n_base", "found.first_word", "found.last_word",
         F.array_join("found.base_labels", ",").alias("base_labels"),
         F.array_join("found.labels", ",").alias("labels"), "found.score")
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: its id's checksum falls in one of ``parts`` parts."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    detect = language.language_detector(docs.where(F.col("doc_id").isNotNull() & ~_held_out(5, 0)))
+    found = docs.select("doc_id", _held_out(5, 0).alias("held_out"), detect("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
