@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from parity.llm import decontamination, language, licenses, mixing
+from parity.llm import decontamination, language, licenses, mixing, toxicity
 from parity.sources.tables import read_table
 
 
@@ -46,3 +46,11 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     detect = language.language_detector(docs.where(F.col("doc_id").isNotNull() & ~_held_out(5, 0)))
     found = docs.select("doc_id", _held_out(5, 0).alias("held_out"), detect("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    score = toxicity.toxicity_scorer(docs.select("doc_id", "text"), labels.where(~_held_out(4, 2)).select("doc_id", "toxic"))
+    found = docs.select("doc_id", _held_out(4, 2).alias("held_out"), score("text").alias("found"))
+    return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
 
-from parity.llm.words import WORD_BYTE, count_words, lower_ascii
+from parity.llm.words import WORD_BYTE, char_offsets, count_words, lower_ascii
 
 # Phrases reported wherever their words stand consecutively, with their labels.
 NOTICES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -189,14 +189,14 @@ def license_finder(rules: list[Rule] | None = None):
         lowered = lower_ascii(text)
         notices, licenses = detect(lowered, rules)
         base = {d.rule.label for d in notices}
-        chars = lambda offset: len(lowered[:offset].decode("utf-8"))
+        spans = char_offsets(lowered, [(d.start, d.end) for d in notices + licenses])
         return {
             "n_words": count_words(lowered), "n_base": len(notices),
             "first_word": count_words(lowered[:notices[0].start]) if notices else None,
             "last_word": count_words(lowered[:notices[-1].start]) if notices else None,
             "base_labels": sorted(base), "labels": sorted(base | {d.rule.label for d in licenses}),
             "score": max((d.rule.confidence for d in notices + licenses), default=0.0),
-            "spans": [{"label": d.rule.label, "start": chars(d.start), "end": chars(d.end)} for d in notices + licenses],
+            "spans": [{"label": d.rule.label, "start": a, "end": b} for d, (a, b) in zip(notices + licenses, spans)],
         }
 
     @pandas_udf(FOUND_TYPE)

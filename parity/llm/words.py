@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+
 # One word character: a digit, an ASCII letter or any non-ASCII character.
 WORD_BYTE = rb"[0-9a-z\x80-\xff]"
 _find_words = re.compile(WORD_BYTE + rb"+").findall
@@ -25,3 +27,21 @@ def split_words(text: str | None) -> list[bytes]:
 
 def count_words(lowered: bytes) -> int:
     return len(_find_words(lowered))
+
+
+def word_spans(lowered: bytes, numbers: list[int]) -> list[tuple[int, int]]:
+    """Code-point ranges of the words with the given numbers (from 0, ascending)."""
+    wanted, found = set(numbers), []
+    for i, match in enumerate(re.finditer(WORD_BYTE + rb"+", lowered)):
+        if i in wanted:
+            found.append(match.span())
+    return char_offsets(lowered, found)
+
+
+def char_offsets(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Byte ranges of a UTF-8 text as code-point ranges."""
+    if not spans or text.isascii():
+        return spans
+    starts = (np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80
+    before = np.concatenate([[0], np.cumsum(starts)])
+    return [(int(before[a]), int(before[b])) for a, b in spans]
