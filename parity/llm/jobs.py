@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from parity.llm import decontamination, language, licenses, mixing, toxicity
+from parity.llm import decontamination, language, licenses, mixing, secrets, toxicity
 from parity.sources.tables import read_table
 
 
@@ -54,3 +54,14 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.toxicity_scorer(docs.select("doc_id", "text"), labels.where(~_held_out(4, 2)).select("doc_id", "toxic"))
     found = docs.select("doc_id", _held_out(4, 2).alias("held_out"), score("text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per fixed kind, and where all of them are."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", secrets.secret_finder(docs)("text").alias("found"))
+    base = F.filter("found", lambda s: s["kind"] != "tagged")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
