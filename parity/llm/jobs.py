@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from parity.llm import decontamination, language, licenses, mixing, neighbours, secrets, toxicity
+from parity.llm import decontamination, language, licenses, mixing, near_duplicates, neighbours, secrets, toxicity
 from parity.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), size=4)
