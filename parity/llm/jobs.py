@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from parity.llm import decontamination, language, licenses, mixing, near_duplicates, neighbours, secrets, toxicity
+from parity.llm import (decontamination, language, licenses, mixing, near_duplicates, neighbours,
+                        pseudo_likelihood, secrets, toxicity)
 from parity.sources.tables import read_table
 
 
@@ -76,3 +77,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), size=4)
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable the words of each document are from their neighbours."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", pseudo_likelihood.likelihood_scorer(docs)("text").alias("found"))
+    return found.select("doc_id", "found.n_words", "found.log_chance",
+                        F.try_divide("found.log_chance", "found.n_words").alias("mean_log_chance"))
