@@ -19,16 +19,16 @@ from pyspark.sql.functions import pandas_udf
 from parity.llm.words import split_words
 
 # Vocabulary: the most frequent words, then classes that rarer words fall into.
-FREQUENT, RARE = 480, 32
+FREQUENT, RARE = 224, 32
 ENTRIES = FREQUENT + RARE
 # Stands for the words outside a document.
 OUTSIDE = ENTRIES
 REACH = 2
-WIDTH = 24
+WIDTH = 16
 # Passes over the corpus; each hides one word in HIDDEN_EVERY, chosen anew.
 ROUNDS = 2
-HIDDEN_EVERY = 8
-BATCH = 512
+HIDDEN_EVERY = 10
+BATCH = 1024
 # Tasks that add up the networks trained on the parts of the corpus.
 MERGERS = 64
 
@@ -73,12 +73,12 @@ class WindowNetwork:
     def __init__(self, counts: np.ndarray):
         start = np.random.default_rng(11)
         self.inputs = (start.normal(size=(2 * REACH, ENTRIES + 1, WIDTH)) * 0.1).astype(np.float32)
-        self.outputs = np.zeros((WIDTH, ENTRIES), dtype=np.float32)
-        self.bias = np.log(counts / counts.sum()).astype(np.float32)
+        # The last row is the bias: how frequent each entry is.
+        self.outputs = np.vstack([np.zeros((WIDTH, ENTRIES)), np.log(counts / counts.sum())]).astype(np.float32)
 
     @property
     def parameters(self) -> tuple[np.ndarray, ...]:
-        return self.inputs, self.outputs, self.bias
+        return self.inputs, self.outputs
 
     def load(self, flat: np.ndarray) -> None:
         """Take all parameters from one flat array."""
@@ -87,35 +87,37 @@ class WindowNetwork:
             part[...] = flat[at:at + part.size].reshape(part.shape)
             at += part.size
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(table[words] for table, words in zip(self.inputs, around.T)))
-        logits = hidden @ self.outputs + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
+        hidden = np.ones((len(around), WIDTH + 1), dtype=np.float32)
+        np.tanh(sum(table[words] for table, words in zip(self.inputs, around.T)), out=hidden[:, :WIDTH])
+        return hidden
 
     def log_chances(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Log-probability of each word given the ones around it."""
         found = np.empty(len(words))
         for start in range(0, len(words), 2048):
             part = slice(start, start + 2048)
-            _, logits = self._forward(around[part])
+            logits = self._hidden(around[part]) @ self.outputs
             own = logits[np.arange(len(logits)), words[part]]
             found[part] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
         return found
 
-    def train(self, around: np.ndarray, words: np.ndarray, sums: list[np.ndarray], rate: float = 0.05) -> None:
+    def train(self, around: np.ndarray, words: np.ndarray, sums: list[np.ndarray], rate: float = 0.08) -> None:
         """One adaptive gradient step on a batch; ``sums`` keeps the squared gradients."""
-        hidden, logits = self._forward(around)
-        wrong = np.exp(logits, out=logits)
+        hidden = self._hidden(around)
+        wrong = hidden @ self.outputs
+        np.exp(wrong, out=wrong)
         wrong /= wrong.sum(axis=1, keepdims=True)
         wrong[np.arange(len(words)), words] -= 1
-        back = (wrong @ self.outputs.T) * (1 - hidden ** 2)
+        back = (wrong @ self.outputs[:WIDTH].T) * (1 - hidden[:, :WIDTH] ** 2)
         inputs = np.zeros_like(self.inputs)
         for table, near in zip(inputs, around.T):
             np.add.at(table, near, back)
-        for part, gradient, total in zip(self.parameters, (inputs, hidden.T @ wrong, wrong.sum(axis=0)), sums):
+        for part, gradient, total in zip(self.parameters, (inputs, hidden.T @ wrong), sums):
             total += gradient ** 2
             part -= rate * gradient / np.sqrt(total)
+        # Keeps every exponential within single precision.
+        np.clip(self.outputs[:WIDTH], -4, 4, out=self.outputs[:WIDTH])
 
 
 def _windows(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
