@@ -112,7 +112,9 @@ class WindowNetwork:
         back = (wrong @ self.outputs[:WIDTH].T) * (1 - hidden[:, :WIDTH] ** 2)
         inputs = np.zeros_like(self.inputs)
         for table, near in zip(inputs, around.T):
-            np.add.at(table, near, back)
+            order = np.argsort(near, kind="stable")
+            entries, starts = np.unique(near[order], return_index=True)
+            table[entries] = np.add.reduceat(back[order], starts)
         for part, gradient, total in zip(self.parameters, (inputs, hidden.T @ wrong), sums):
             total += gradient ** 2
             part -= rate * gradient / np.sqrt(total)
