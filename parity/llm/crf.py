@@ -153,17 +153,16 @@ class ChainTagger:
                     weights -= rate * gradient / np.sqrt(total)
         return self
 
-    def _look_up(self, tokens: Iterable) -> np.ndarray:
+    def _look_up(self, tokens: list) -> np.ndarray:
         """Rows of the tokens in the worker's table of scores; unseen tokens are added."""
         rows = self.rows
-        known = len(rows)
-        ids = np.fromiter((rows.setdefault(t, len(rows)) for t in tokens), dtype=np.int64)
-        if len(rows) > known:
-            new = list(rows)[known:] if known else list(rows)
+        new = sorted(set(tokens) - rows.keys())
+        if new:
+            rows.update(zip(new, range(len(rows), len(rows) + len(new))))
             features = np.array([self.describe(t) for t in new])
             added = self.weights[:, features].sum(axis=2).transpose(1, 0, 2).astype(np.float32)
             self.scored = np.concatenate([self.scored, added])
-        return ids
+        return np.array(list(map(rows.__getitem__, tokens)), dtype=np.int64)
 
     def passes(self, sequences: Iterable[Sequence], texts: Iterable[Sequence[float]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(scores, lengths)`` for groups of whole sequences with a bounded number of tokens each.

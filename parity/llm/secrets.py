@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +28,7 @@ PATTERNS = {
 KINDS = (*PATTERNS, "tagged")
 # Bounds of the training sample: rows looked at, pieces used, characters around a match.
 SAMPLE_ROWS = 40_000
-SAMPLE_PIECES = 4_000
+SAMPLE_PIECES = 3_000
 CONTEXT = 160
 # A tagged run of tokens counts as a secret from this many characters on.
 LEAST_TAGGED = 12
@@ -37,14 +36,19 @@ LEAST_TAGGED = 12
 MASK = "[SECRET]"
 
 _token = re.compile(r"[\w+/-]+|[^\w\s]")
-_assigned = re.compile(r"password|passwd|secret|token|api_?key", re.A | re.I).search
+
+
+def _names_credentials(text: str) -> bool:
+    """Whether a word that the first pattern starts with occurs in any case."""
+    lowered = text.lower()
+    return any(word in lowered for word in ("password", "passwd", "secret", "token", "apikey", "api_key"))
 
 
 def pattern_matches(text: str) -> list[tuple[int, int, str, int, int]]:
     """``(start, end, kind, secret start, secret end)`` of every pattern match, by start, then kind."""
     found = []
     for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
-        if kind == "assign" and not _assigned(text):
+        if kind == "assign" and not _names_credentials(text):
             continue
         found += [(m.start(), order, m.end(), kind, *m.span(group)) for m in pattern.finditer(text) if len(m[group]) >= least]
     return [(start, end, kind, a, b) for start, _, end, kind, a, b in sorted(found)]
@@ -56,33 +60,38 @@ def _shape(token: str) -> str:
     return "".join(k for k, before in zip(kinds, ["", *kinds]) if k != before)[:12]
 
 
-@lru_cache(maxsize=200_000)
-def describe_token(token: str) -> tuple[int, ...]:
-    """Feature ids: shape, length class, mixture of characters, and the word if it is short."""
+def _feature(kind: str, value: object) -> int:
+    return crc32(f"{kind}{value}".encode("utf-8", "replace")) % BUCKETS
+
+
+_PLAIN = [[_feature("s", shape), _feature("m", "plain"), _feature("w", "long")] for shape in ("a", "Aa")]
+_SIZES = [_feature("n", min(n, 16) if n < 16 else min(n // 8, 12) + 16) for n in range(129)]
+
+
+def describe_token(token: str) -> tuple[int, int, int, int]:
+    """Feature ids: shape, mixture of characters, the word if it is short, length class."""
+    size = _SIZES[min(len(token), 128)]
     if token.isalpha() and len(token) < 20:
-        mixture, shape = "word", "Aa" if token[0].isupper() else "a"
-    else:
-        digits = sum(c.isdigit() for c in token)
-        mixture = f"{bool(digits)}{digits < len(token)}{token.isupper()}{token.islower()}{token.isascii()}{len(set(token)) * 3 > len(token)}"
-        shape = _shape(token)
-    size = min(len(token), 16) if len(token) < 16 else min(len(token) // 8, 12) + 16
-    word = token.lower() if len(token) <= 12 and not any(c.isdigit() for c in token) else "long"
-    return tuple(crc32(f.encode("utf-8", "replace")) % BUCKETS for f in (f"s{shape}", f"n{size}", f"m{mixture}{size > 14}", f"w{word}"))
+        shape, mixture, word = _PLAIN[token[0].isupper()]
+        return shape, mixture, _feature("w", token.lower()) if len(token) <= 8 else word, size
+    digits = sum(map(str.isdigit, token))
+    mixture = (digits > 0, digits < len(token), token.isupper(), token.islower(), token.isascii(), len(set(token)) * 3 > len(token), len(token) > 14)
+    return _feature("s", _shape(token)), _feature("m", mixture), _feature("w", token if len(token) <= 8 and not digits else "long"), size
 
 
 def text_traits(text: str) -> tuple[float, float, float]:
     """Features of a whole text: signs usual in code and settings, named credentials, and a constant."""
     signs = sum(map(text.count, "={};<>"))
-    return min(1.0, 20 * signs / (len(text) + 1)), float(bool(_assigned(text))), 1.0
+    return min(1.0, 20 * signs / (len(text) + 1)), float(_names_credentials(text)), 1.0
 
 
-def _pieces(text: str | None, mark: int) -> list[tuple[str, list[float]]]:
+def _pieces(text: str | None, mark: int) -> list[tuple[str, list[float], bool]]:
     """Training pieces of a text: around each pattern match, and one at a place fixed by ``mark``."""
     if not text:
         return []
-    middle = mark % len(text)
+    middle, traits = mark % len(text), list(text_traits(text))
     places = [(a, b) for _, _, _, a, b in pattern_matches(text)][:50] + [(middle, middle)]
-    return [(text[max(0, a - CONTEXT):b + CONTEXT], list(text_traits(text))) for a, b in places if b - a < 2000]
+    return [(text[max(0, a - CONTEXT):b + CONTEXT], traits, a < b) for a, b in places if b - a < 2000]
 
 
 def training_pieces(docs: DataFrame) -> list[tuple[str, list[float]]]:
@@ -90,15 +99,15 @@ def training_pieces(docs: DataFrame) -> list[tuple[str, list[float]]]:
     total = docs.count()
     mark = F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 40))
 
-    @pandas_udf("array<struct<piece:string,traits:array<double>>>")
+    @pandas_udf("array<struct<piece:string,traits:array<double>,found:boolean>>")
     def cut(texts: pd.Series, marks: pd.Series) -> pd.Series:
-        return pd.Series([[{"piece": p, "traits": t} for p, t in _pieces(text, int(m))] for text, m in zip(texts, marks)], dtype=object)
+        return pd.Series([[{"piece": p, "traits": t, "found": f} for p, t, f in _pieces(text, int(m))] for text, m in zip(texts, marks)], dtype=object)
 
     share = min(1.0, SAMPLE_ROWS / max(1, total))
     pieces = (docs.where(mark < int(share * (1 << 40))).select(F.explode(cut("text", mark)).alias("p")).select("p.*")
               .dropDuplicates(["piece"]))
-    has_match = F.col("piece").rlike(r"AKIA[A-Z0-9]{16}|[0-9a-f]{24}|(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]")
-    return [(r["piece"], r["traits"]) for r in pieces.orderBy(F.desc(has_match), F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES).collect()]
+    chosen = pieces.orderBy(F.desc("found"), F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES)
+    return [(r["piece"], r["traits"]) for r in chosen.collect()]
 
 
 class SecretTagger:
@@ -115,7 +124,7 @@ class SecretTagger:
                 own.append(0 if hit is None else 1 if m.start() <= hit[0] else 2)
             tokens.append([m.group() for m in found])
             tags.append(own)
-        self.tagger = ChainTagger(3, describe_token, text_features=3).fit(tokens, tags, [t for _, t in pieces] or None)
+        self.tagger = ChainTagger(3, describe_token, text_features=3).fit(tokens, tags, [t for _, t in pieces] or None, epochs=8)
 
     def find(self, texts: list[str]) -> Iterator[list[tuple[int, int]]]:
         """Code-point ranges of tagged secrets in each whole text."""
