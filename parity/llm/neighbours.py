@@ -171,7 +171,7 @@ def _search_block(trees: DataFrame, block: DataFrame, k: int, relaxation: float)
     """Each shard's best ``k`` for a bounded block of queries."""
     rows = block.orderBy("vec_id").toPandas()
     ids = rows["vec_id"].to_numpy(dtype=np.int64)
-    queries = np.array(rows["embedding"].tolist(), dtype=float).reshape(len(ids), -1)
+    queries = np.array(rows["embedding"].tolist(), dtype=float).reshape(len(ids), -1 if len(ids) else 0)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
