@@ -1,6 +1,6 @@
 """Command line.
 
-    python -m parity verify <folder> [--mode 1|2|3] [--instance I --schema S --table T]
+    python -m parity verify <folder> [--mode 1|2|3] [--instance I --schema S --table T] [--work folder]
     python -m parity report <folder> <job-name>
     python -m parity compare-text <source path> <copy path> <output folder> [--mode multiset|pair]
     python -m parity compare-keyed <source path> <copy path> <output folder> --columns c1,c2,... --keys c1
@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     v.add_argument("--instance")
     v.add_argument("--schema")
     v.add_argument("--table")
+    v.add_argument("--work", help="lasting folder for the audit history, reports and run state")
     r = sub.add_parser("report", help="run a named workspace job")
     r.add_argument("folder")
     r.add_argument("job")
@@ -77,11 +78,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "verify":
         from parity.plans import workspace as ws
         from parity.plans.verify import verify_by_mode
+        from parity.workdir import work_root
 
         table = ws.DEFAULT_TABLE
         if args.instance or args.schema or args.table:
             table = ws.TableId(args.instance or table.instance, args.schema or table.schema, args.table or table.table)
-        verify_by_mode(spark, args.folder, args.mode, table=table, wall_clock=True).show(truncate=False)
+        verify_by_mode(spark, args.folder, args.mode, table=table, wall_clock=True,
+                       work=args.work or f"{work_root(spark)}/verification").show(truncate=False)
     elif args.command == "verify-tables":
         from parity.plans import workspace as ws
         from parity.plans.verify import run_verification

@@ -104,7 +104,7 @@ def inconsistencies(audit: DataFrame) -> DataFrame:
         "result_zero_with_diff": (t == FULL) & (r == EQUAL) & below,
         "zero_counts": (t == FULL) & (src == 0) & (dst == 0) & (match == 0),
         "nan_fraction": F.isnan(sf) | F.isnan(df_),
-        "dest_fraction": (t == FULL) & (dst > 0) & (F.abs(df_ - match / dst) > F.lit(0.00005)),
+        "dest_fraction": (t == FULL) & (dst > 0) & (F.abs(df_ - F.try_divide(match, dst)) > F.lit(0.00005)),
         "count_cap": (src == INT_CAP) | (dst == INT_CAP) | (match == INT_CAP),
         "end_before_start": F.col("compare_end_time") < F.col("compare_start_time"),
         "missing_report": (t == FULL) & below & F.col("diff_file_path").isNull(),

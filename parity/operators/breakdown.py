@@ -51,9 +51,14 @@ def mismatch_by_key_range(compared: DataFrame, key: str, width: int) -> DataFram
     Ranges are ``[range_start, range_start + width)``; the NULL key forms a
     group with NULL bounds.
     """
-    start = (F.floor(F.col(key) / F.lit(width)) * F.lit(width)).cast("bigint")
+    least, most = -2 ** 63, 2 ** 63 - 1
+    id_ = F.col(key).cast("bigint")
+    # Integer arithmetic throughout; the first and last ranges end where the type does.
+    start = F.when(id_.isNotNull(), F.coalesce(F.try_subtract(id_, F.pmod(id_, F.lit(width).cast("bigint"))), F.lit(least)))
     out = status_counts(compared, start, "range_start")
-    return out.select("range_start", (F.col("range_start") + F.lit(width - 1)).alias("range_end"),
+    end = (F.when(F.col("range_start") == least, F.lit(least // width * width + width - 1))
+           .when(F.col("range_start").isNotNull(), F.coalesce(F.try_add("range_start", F.lit(width - 1).cast("bigint")), F.lit(most))))
+    return out.select("range_start", end.alias("range_end"),
                       "keys", "match", "changed", "source_only", "dest_only")
 
 

@@ -54,6 +54,9 @@ def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
     if isinstance(a, integral) and isinstance(b, integral):
         return T.LongType()
+    floating = (T.FloatType, T.DoubleType)
+    if isinstance(a, integral + floating) and isinstance(b, integral + floating) and isinstance(a, integral) != isinstance(b, integral):
+        return T.StringType()
     if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
         if isinstance(a, (T.DecimalType,) + integral) and isinstance(b, (T.DecimalType,) + integral):
             return T.DecimalType(38, max(getattr(a, "scale", 0), getattr(b, "scale", 0)))
@@ -64,11 +67,23 @@ def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
     return T.StringType()
 
 
+def _as_type(name: str, have: T.DataType, want: T.DataType) -> Column:
+    """Column ``name`` cast to ``want``; whole floating-point numbers read as integers do."""
+    col = F.col(name)
+    if _same_type(have, want):
+        return col
+    if isinstance(have, (T.FloatType, T.DoubleType)) and isinstance(want, T.StringType):
+        whole = (col == F.floor(col)) & (F.abs(col) < float(2 ** 63))
+        return F.coalesce(F.when(whole, col.try_cast("bigint").cast("string")), col.cast("string")).alias(name)
+    return col.cast(want).alias(name)
+
+
 def align_types(src: DataFrame, dst: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Cast columns whose types differ between the sides to a common type.
 
-    Numerics widen to a common numeric type; any other disagreement is
-    compared as text.  Columns that already agree are left untouched, so the
+    Numerics widen to a common numeric type.  An integer and a floating-point
+    column are compared as text, because a double can't hold every integer; so
+    is any other disagreement.  Columns that already agree are left untouched, so the
     scan keeps its pushed-down filters and pruned columns.
     """
     s_types = {f.name: f.dataType for f in src.schema.fields}
@@ -76,8 +91,8 @@ def align_types(src: DataFrame, dst: DataFrame, columns: Sequence[str]) -> tuple
     src_cols, dst_cols = [], []
     for c in columns:
         common = _common_type(s_types[c], d_types[c])
-        src_cols.append(F.col(c) if _same_type(s_types[c], common) else F.col(c).cast(common).alias(c))
-        dst_cols.append(F.col(c) if _same_type(d_types[c], common) else F.col(c).cast(common).alias(c))
+        src_cols.append(_as_type(c, s_types[c], common))
+        dst_cols.append(_as_type(c, d_types[c], common))
     return src.select(*src_cols), dst.select(*dst_cols)
 
 

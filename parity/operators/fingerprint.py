@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from parity import workdir
-from parity.operators.compare import MATCH, compare, value_columns
+from parity.operators.compare import MATCH, align_types, compare, value_columns
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,7 @@ def table_fingerprint_compare(src: DataFrame, dst: DataFrame) -> DataFrame:
     one row per task is shuffled.
     """
     cols = src.columns
+    src, dst = align_types(src, dst, cols)
 
     def side(df: DataFrame, n: int) -> DataFrame:
         return hashed(df.select(*cols), cols).select(F.lit(n).alias("_side"), "_h1", "_h2")
@@ -68,6 +71,13 @@ def table_fingerprint_compare(src: DataFrame, dst: DataFrame) -> DataFrame:
     return fp.select(F.col("a_n").alias("src_rows"), F.col("b_n").alias("dst_rows"), same.alias("same_rows"))
 
 
+def _range_number(key: Column, width: int) -> Column:
+    """``floor(key / width)`` in 64-bit integer arithmetic, for any key."""
+    width = F.lit(width).cast("bigint")
+    below = (key < 0) & (F.pmod(key, width) != 0)
+    return F.call_function("div", key, width) - F.when(below, 1).otherwise(0)
+
+
 def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 16,
                        leaf_rows: int = 4096) -> tuple[DataFrame, dict]:
     """Non-matching keys (``key``, ``status``) found by refining disagreeing key ranges.
@@ -115,12 +125,12 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
         lo, hi = int(bounds["lo"]), int(bounds["hi"])
         span = hi - lo + 1
         top = 0
-        while fanout ** top < span:
+        while fanout ** top < span and fanout ** (top + 1) < 2 ** 62:
             top += 1
-        # Level r splits the span into buckets of width fanout**(top - r).  The
-        # first round uses the coarsest level whose buckets are expected to
-        # hold at most fanout * leaf_rows rows, so the number of rounds stays
-        # small at any scale while agreeing ranges are still skipped early.
+        # Level r cuts the keys into ranges of width fanout**(top - r), counted
+        # from 0.  The first round uses the coarsest level whose ranges are
+        # expected to hold at most fanout * leaf_rows rows, so the number of
+        # rounds stays small at any scale while agreeing ranges are skipped early.
         per_key = max(bounds["n"], 1) / span
         first = 0
         while first < top and fanout ** (top - first) * per_key > fanout * leaf_rows:
@@ -128,10 +138,10 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
         open_ranges = None
         for level in range(first, top + 1):
             width = fanout ** (top - level)
-            bucket = F.floor((F.col("_k") - F.lit(lo)) / F.lit(width)).cast("bigint")
+            bucket = _range_number(F.col("_k"), width)
             cur = rows.where(F.col("_k").isNotNull()).withColumn("_b", bucket)
             if open_ranges is not None:
-                parent = F.floor(F.col("_b") / F.lit(fanout)).cast("bigint")
+                parent = _range_number(F.col("_b"), fanout)
                 cur = cur.withColumn("_p", parent).join(open_ranges, "_p", "left_semi")
             is_leaf = (F.col("_rows") <= leaf_rows) | F.lit(width == 1)
             result = workdir.cut_lineage(fp_compare(cur, ["_b"]).select("_b", "_differs", is_leaf.alias("_leaf")))
@@ -151,25 +161,20 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
     log.info("bisect: %s", stats)
 
     def restrict(df: DataFrame) -> DataFrame | None:
-        # Leaf ranges of different levels never overlap (a level only splits
-        # ranges left open by the level above), so rows are selected by their
-        # range number at each leaf level: a join against the small set of
-        # leaf ranges rather than against every suspect key.
-        # The number of leaf ranges is counted exactly, so a leaf set under
-        # BROADCAST_RANGES (8 bytes each) is broadcast and the rows are
-        # filtered where they are read; a larger set is joined normally.
-        parts = []
-        for width, leaves, n_leaves in leaf_ranges:
-            bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint")
-            side = F.broadcast(leaves) if n_leaves <= BROADCAST_RANGES else leaves
-            parts.append(df.where(F.col(key).isNotNull()).withColumn("_b", bucket)
-                         .join(side, "_b", "left_semi").drop("_b"))
-        if null_differs:
-            parts.append(df.where(F.col(key).isNull()))
-        out = None
-        for part in parts:
-            out = part if out is None else out.unionByName(part)
-        return out
+        # One scan: each row's range number at every leaf level is looked up in
+        # that level's leaf ranges, and a row stays if any of them holds it.
+        # The number of leaf ranges is counted exactly, so a set under
+        # BROADCAST_RANGES (8 bytes each) is broadcast; a larger one is joined
+        # with a shuffle.
+        if not leaf_ranges and not null_differs:
+            return None
+        hits = [F.col(key).isNull()] if null_differs else []
+        for i, (width, leaves, n_leaves) in enumerate(leaf_ranges):
+            side = leaves.select(F.col("_b").alias(f"_b{i}"), F.lit(True).alias(f"_hit{i}"))
+            df = (df.withColumn(f"_b{i}", _range_number(F.col(key), width))
+                  .join(F.broadcast(side) if n_leaves <= BROADCAST_RANGES else side, f"_b{i}", "left"))
+            hits.append(F.coalesce(F.col(f"_hit{i}"), F.lit(False)))
+        return df.where(reduce(or_, hits)).select(*cols)
 
     src_part, dst_part = restrict(src.select(*cols)), restrict(dst.select(*cols))
     if src_part is None:

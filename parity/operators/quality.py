@@ -84,6 +84,10 @@ def _is_unique(df: DataFrame, cols: Sequence[str]) -> bool:
     return dupes.limit(1).count() == 0
 
 
+# Rows that rule out most column sets before whole-table checks.
+SAMPLE_ROWS = 20_000
+
+
 def discover_unique_key(df: DataFrame, max_columns: int = 3) -> tuple[list[str] | None, int]:
     """Smallest column set with no NULLs whose values identify every row.
 
@@ -98,8 +102,12 @@ def discover_unique_key(df: DataFrame, max_columns: int = 3) -> tuple[list[str]
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)],
     ).first()
     usable = [c for i, c in enumerate(cols) if stats[f"_null_{i}"] == 0]
+    # A set whose hashes repeat within any few rows needs no look at the whole table.
+    few = df.select(*[F.xxhash64(c).alias(f"_{i}") for i, c in enumerate(usable)]).limit(SAMPLE_ROWS).toPandas() if usable else None
     for size in range(1, max_columns + 1):
         for combo in combinations(usable, size):
+            if few.duplicated([f"_{usable.index(c)}" for c in combo]).any():
+                continue
             if _is_unique(df.select(*combo), combo):
                 return list(combo), size
     return None, 0

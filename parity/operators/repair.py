@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from parity.functions.joins import small_side
 from parity.operators.compare import CHANGED, DEST_ONLY, MATCH, SOURCE_ONLY
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -27,19 +26,3 @@ def repair_changeset(compared: DataFrame, keys: Sequence[str], columns: Sequence
     out = compared.withColumn("action", action).where(F.col("action").isNotNull())
     return out.select("action", *keys, *[F.when(F.col("action") != DELETE, F.col(f"src_row.{c}")).alias(c)
                                          for c in columns])
-
-
-def merge_changeset(copy: DataFrame, changeset: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The copy after applying ``changeset`` by key.
-
-    Rows of deleted and updated keys are removed (NULL keys match NULL);
-    insert and update rows are added.  Other copy rows are untouched.
-    Applying the changeset of an already merged copy changes nothing.
-    """
-    keys = list(keys)
-    cols = copy.columns
-    # Usually far smaller than the copy: broadcast when counted under the bound.
-    touched = small_side(changeset.select(F.struct(*keys).alias("_k")).distinct())
-    kept = copy.withColumn("_k", F.struct(*keys)).join(touched, "_k", "left_anti").select(*cols)
-    added = changeset.where(F.col("action").isin(INSERT, UPDATE)).select(*cols)
-    return kept.unionByName(added)

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from parity import workdir
 from parity.functions.joins import restrict_to_keys, small_side
 from parity.functions.keys import key_text
 from parity.functions.render import KEY_SEP, report_row
@@ -32,7 +33,7 @@ REGISTER_SCHEMA = (
     "check_time timestamp_ntz")
 REGISTER_COLUMNS = ["instance_name", "schema_name", "table_name", "table_key_value", "table_key_desc",
                     "insert_time", "check_result", "check_result_comment", "check_time"]
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 
 
 def is_table(instance: str, schema: str, table: str) -> Column:
@@ -77,10 +78,6 @@ def filter_by_key_lists(df: DataFrame, sample_keys: DataFrame) -> DataFrame:
     return out
 
 
-# Above this sample size the candidates are thinned before the ordered limit.
-LARGE_SAMPLE = 100_000
-
-
 def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | None = None, seed: int = 42,
                 fraction: float | None = None) -> DataFrame:
     """A repeatable exact-size sample of distinct non-NULL keys of both sides.
@@ -88,28 +85,26 @@ def draw_sample(src: DataFrame, dst: DataFrame, keys: Sequence[str], n: int | No
     Candidates are ordered by the hex MD5 of ``"<seed>:<key text>"``, then by
     key, and the first ``n`` kept; a larger ``n`` yields a superset.  With
     ``fraction`` instead of ``n``, ``n`` is ``floor(candidates * fraction)``.
-    Small samples plan as a bounded top-n per task.  For large ones the
-    candidates are first cut to those whose digest starts below a hex
-    threshold chosen to keep about twice ``n``: hex digests order like their
-    leading digits, so the cut keeps a prefix of the ordering and the first
-    ``n`` are unchanged (the full set is used if the cut keeps too few).
+    Candidates are counted per leading digits of the digest; whole groups are
+    taken while they fit, and only the last group is sorted, so no task holds
+    the whole sample.
     """
     keys = list(keys)
     cand = (src.select(*keys).unionByName(dst.select(*keys)).dropna(how="any").distinct())
-    if n is None:
-        if fraction is None:
-            raise ValueError("give the sample size n or a fraction")
-        n = int(cand.count() * fraction)
+    if n is None and fraction is None:
+        raise ValueError("give the sample size n or a fraction")
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key_text([F.col(k) for k in keys])))
-    if n > LARGE_SAMPLE:
-        est = cand.agg(F.approx_count_distinct(F.struct(*keys), 0.02).alias("n")).first()["n"] or 0
-        if est > 2 * n:
-            threshold = int(16 ** 8 * 2 * n / est)
-            lead = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-            thinned = cand.where(lead < F.lit(threshold))
-            if thinned.count() >= n:
-                cand = thinned
-    return cand.orderBy(digest, *keys).limit(n)
+    cand = workdir.cut_lineage(cand.select(*keys, digest.alias("_digest")))
+    lead = F.substring("_digest", 1, 4)
+    # At most 16^4 groups.
+    groups = cand.groupBy(lead.alias("lead")).count().orderBy("lead").collect()
+    left = n if n is not None else int(sum(g["count"] for g in groups) * fraction)
+    for group in groups:
+        if group["count"] > left:
+            rest = cand.where(lead == group["lead"]).orderBy("_digest", *keys).limit(left)
+            return cand.where(lead < group["lead"]).unionByName(rest).select(*keys)
+        left -= group["count"]
+    return cand.select(*keys)
 
 
 # Default side labels of stored verdict comments: the source database and the warehouse copy.
@@ -315,7 +310,7 @@ def estimated_match_rate(src: DataFrame, dst: DataFrame, keys: Sequence[str], se
     s = F.col("status")
     return compared.agg(
         total.alias("sampled_keys"),
-        (F.count_if(s == MATCH) / total).alias("est_match_share"),
-        (F.count_if(s == CHANGED) / total).alias("est_changed_share"),
-        (F.count_if(s == SOURCE_ONLY) / total).alias("est_source_only_share"),
-        (F.count_if(s == DEST_ONLY) / total).alias("est_dest_only_share"))
+        F.try_divide(F.count_if(s == MATCH), total).alias("est_match_share"),
+        F.try_divide(F.count_if(s == CHANGED), total).alias("est_changed_share"),
+        F.try_divide(F.count_if(s == SOURCE_ONLY), total).alias("est_source_only_share"),
+        F.try_divide(F.count_if(s == DEST_ONLY), total).alias("est_dest_only_share"))

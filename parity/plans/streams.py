@@ -16,11 +16,15 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
     Each micro-batch takes up to ``max_files_per_trigger`` new files, so a
     copy landing as thousands of files is processed in a bounded number of
-    batches, each large enough to amortise its fixed cost.
+    batches, each large enough to amortise its fixed cost.  The table may be
+    a folder of part files or a single file.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+    path = table_path(folder, name)
+    stream = (spark.readStream.schema(spark.read.parquet(path).schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if workdir.is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _finish(query) -> None:

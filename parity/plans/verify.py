@@ -66,10 +66,12 @@ def schema_failure_record(target: VerifyTarget, run_id: int, mode: int, start_ti
 
 
 def _gate(target: VerifyTarget, run_id: int, mode: int, start_time: dt.datetime) -> DataFrame | None:
-    target.audit.check_new_run(run_id)
+    target.audit.check_new_run(run_id, f"{target.table.label} mode {mode} started {start_time}")
     ok, comment = target.gate_outcome or gate(target.catalog, target.table.instance, target.table.schema,
                                               target.table.table)
     if ok:
+        if mode != COUNT and not target.keys:
+            raise ValueError(f"{target.table.label} has no key columns in the catalog; use the line diff instead")
         return None
     record = schema_failure_record(target, run_id, mode, start_time, comment)
     target.audit.append(record, run_id)
@@ -200,8 +202,9 @@ def workspace_target(spark: SparkSession, folder: str, work: str | None = None,
     """The workspace table pair, its catalog and audit history.
 
     Key columns come from the source side's key markers in the catalog, in
-    column order; a table without any is rejected, because a keyed
-    comparison needs a key (compare such tables with the line diff).
+    column order.  A table without any can only be counted; a keyed comparison
+    of it is refused once the schema gate has passed.  Runs that share a
+    ``work`` folder share one audit history.
     """
     from parity.operators.schema import gate_with_keys
 
@@ -209,26 +212,24 @@ def workspace_target(spark: SparkSession, folder: str, work: str | None = None,
     audit = AuditLog(spark, f"{work}/audit", history=ws.audit_history(spark, folder))
     catalog = ws.catalog(spark, folder)
     ok, comment, keys = gate_with_keys(catalog, table.instance, table.schema, table.table)
-    if not keys:
-        raise ValueError(f"{table.label} has no key columns in the catalog; use the line diff instead")
     return VerifyTarget(spark, ws.source(spark, folder), ws.copy(spark, folder), catalog, table, keys, audit, work,
                         gate_outcome=(ok, comment))
 
 
-def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None,
+def verify_full_job(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None,
                     start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime | None = DEFAULT_END,
                     table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Full verification of the workspace table; the audit record of the run."""
-    target = workspace_target(spark, folder, table=table)
+    target = workspace_target(spark, folder, work, table)
     run_id = run_id if run_id is not None else target.audit.next_id()
     return verify_full(target, run_id, start_time, end_time)
 
 
-def verify_count_job(spark: SparkSession, folder: str, run_id: int | None = None,
+def verify_count_job(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None,
                      start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime | None = DEFAULT_END,
                      table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
     """Count verification of the workspace table; the audit record of the run."""
-    target = workspace_target(spark, folder, table=table)
+    target = workspace_target(spark, folder, work, table)
     run_id = run_id if run_id is not None else target.audit.next_id()
     return verify_count(target, run_id, start_time, end_time)
 
@@ -238,41 +239,35 @@ def _key_schema(target: VerifyTarget) -> T.StructType:
 
 
 def verify_sample_job(spark: SparkSession, folder: str, now: dt.datetime = ws.DEFAULT_NOW,
-                      table: ws.TableId = ws.DEFAULT_TABLE) -> DataFrame:
+                      table: ws.TableId = ws.DEFAULT_TABLE, work: str | None = None) -> DataFrame:
     """Sample verification of the workspace table; the updated sample register."""
-    target = workspace_target(spark, folder, table=table)
+    target = workspace_target(spark, folder, work, table)
     return verify_sample(target, ws.sample_register(spark, folder), _key_schema(target), target.audit.next_id(),
                          now, f"{target.work}/sample-register")
 
 
 def append_audit(spark: SparkSession, folder: str, run_id: int | None = None, mode: int = FULL,
-                 start_time: dt.datetime = DEFAULT_START) -> DataFrame:
+                 start_time: dt.datetime = DEFAULT_START, work: str | None = None) -> DataFrame:
     """The audit history after recording this run's schema gate failure (if the gate fails)."""
-    target = workspace_target(spark, folder)
+    target = workspace_target(spark, folder, work)
     run_id = run_id if run_id is not None else target.audit.next_id()
     _gate(target, run_id, mode, start_time)
     return target.audit.read()
 
 
-def resume_verify_full(spark: SparkSession, folder: str, run_id: int | None = None,
-                       start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END,
-                       stop_after: str = "report") -> DataFrame:
-    """Full verification stopped after a stage and rerun with the same run id.
+def resume_verify_full(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None,
+                       start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END) -> DataFrame:
+    """Finish a full verification that stopped, or run it from the start.
 
-    Returns the run's audit record after the rerun: exactly one record and
-    one complete report exist for the run.
+    A stopped run is continued by its ``work`` folder, run id and start time;
+    stages it completed are reused.  Afterwards exactly one record and one
+    complete report exist for the run.
     """
-    target = workspace_target(spark, folder)
-    run_id = run_id if run_id is not None else target.audit.next_id()
-    try:
-        verify_full(target, run_id, start_time, end_time, stop_after=stop_after)
-    except StopRequested:
-        pass
-    return verify_full(target, run_id, start_time, end_time)
+    return verify_full_job(spark, folder, run_id, work, start_time, end_time)
 
 
 def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL,
-                   table: ws.TableId = ws.DEFAULT_TABLE, wall_clock: bool = False) -> DataFrame:
+                   table: ws.TableId = ws.DEFAULT_TABLE, wall_clock: bool = False, work: str | None = None) -> DataFrame:
     """Run the verification of the given mode (1 full, 2 sample, 3 count) for a table.
 
     By default the fixed clock of the workspace reports is used, so results
@@ -280,11 +275,11 @@ def verify_by_mode(spark: SparkSession, folder: str, mode: int = FULL,
     """
     times = {"start_time": _now(), "end_time": None} if wall_clock else {}
     if mode == FULL:
-        return verify_full_job(spark, folder, table=table, **times)
+        return verify_full_job(spark, folder, table=table, work=work, **times)
     if mode == SAMPLE:
-        return verify_sample_job(spark, folder, table=table, **({"now": _now()} if wall_clock else {}))
+        return verify_sample_job(spark, folder, table=table, work=work, **({"now": _now()} if wall_clock else {}))
     if mode == COUNT:
-        return verify_count_job(spark, folder, table=table, **times)
+        return verify_count_job(spark, folder, table=table, work=work, **times)
     raise ValueError(f"unknown verification mode {mode}")
 
 
@@ -294,6 +289,8 @@ def sample_verify_cycle(spark: SparkSession, folder: str, n: int = ws.DEFAULT_SA
     from parity.plans.sampling import append_pending
 
     target = workspace_target(spark, folder)
+    if not target.keys:  # nothing to draw by; the gate says what is recorded
+        return verify_sample(target, ws.sample_register(spark, folder), T.StructType([]), target.audit.next_id(), now, "")
     drawn = smp.draw_sample(target.src, target.dst, target.keys, n, seed)
     registered = append_pending(spark, ws.sample_register(spark, folder), drawn, target.table, now,
                                 f"{target.work}/sample-register-appended")
@@ -301,13 +298,20 @@ def sample_verify_cycle(spark: SparkSession, folder: str, n: int = ws.DEFAULT_SA
                          f"{target.work}/sample-register-verified")
 
 
-def write_diff_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the diff report of the workspace comparison and read it back as (section, line)."""
-    src, dst = ws.source(spark, folder), ws.copy(spark, folder)
-    compared = cmp.compare(src, dst, ws.KEYS)
-    path = workdir.new_run_folder(spark, f"report-{ws.DEFAULT_TABLE.label}")
-    save_diff_report(diff_report_lines(compared, ws.KEYS, src.columns, src.schema), path)
-    return read_diff_report(spark, path)
+def write_diff_report(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None) -> DataFrame:
+    """Write the diff report of the workspace comparison and read it back as (section, line).
+
+    Equal tables leave no report and give no lines.  The report is named by the
+    table and the run id, by default the next one of the audit history.
+    """
+    target = workspace_target(spark, folder, work)
+    run_id = run_id if run_id is not None else target.audit.next_id()
+    differing = cmp.compare(target.src, target.dst, ws.KEYS).where(F.col("status") != cmp.MATCH)
+    differing = write_snapshot(differing, f"{target.state_path(run_id)}/report-differences")
+    if differing.isEmpty():
+        return spark.createDataFrame([], "section int, line string")
+    save_diff_report(diff_report_lines(differing, ws.KEYS, target.src.columns, target.src.schema), target.report_path(run_id))
+    return read_diff_report(spark, target.report_path(run_id))
 
 
 def run_verification(spark: SparkSession, src: DataFrame, dst: DataFrame, catalog: DataFrame,
@@ -324,8 +328,6 @@ def run_verification(spark: SparkSession, src: DataFrame, dst: DataFrame, catalo
     from parity.operators.schema import gate_with_keys
 
     ok, comment, keys = gate_with_keys(catalog, table.instance, table.schema, table.table)
-    if not keys:
-        raise ValueError(f"{table.label} has no key columns in the catalog; use the line diff instead")
     audit = AuditLog(spark, f"{work}/audit", history=history)
     target = VerifyTarget(spark, src, dst, catalog, table, keys, audit, work, gate_outcome=(ok, comment))
     run_id = run_id if run_id is not None else audit.next_id()

@@ -23,17 +23,23 @@ class AuditLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history
-        self._allocated: set[int] = set()
+        self.claims = f"{self.root}-ids"
 
     def _run_path(self, run_id: int) -> str:
         return f"{self.root}/run_id={int(run_id)}"
 
-    def check_new_run(self, run_id: int) -> None:
-        """Refuse a run id that the existing history already holds (a rerun of our own is fine)."""
-        if int(run_id) in self._allocated:
-            return
+    def check_new_run(self, run_id: int, run: str) -> None:
+        """Claim ``run_id`` for the run described by ``run``.
+
+        The same run may claim its id again, to continue after a stop; an id
+        that the existing history or another run holds is refused.
+        """
         if self.history is not None and self.history.where(F.col("id") == F.lit(int(run_id))).limit(1).count():
             raise ValueError(f"run id {run_id} is already recorded in the audit history")
+        workdir.write_new_text(self.spark, f"{self.claims}/{int(run_id)}", "")
+        claim = f"{self.claims}/{int(run_id)}.run"
+        if not workdir.write_new_text(self.spark, claim, run) and workdir.read_text(self.spark, claim) != run:
+            raise ValueError(f"run id {run_id} is taken by another run")
 
     def append(self, record: DataFrame, run_id: int) -> None:
         """Store the record of ``run_id``, replacing an earlier attempt of the same run."""
@@ -58,8 +64,9 @@ class AuditLog:
         return self.read().where(F.col("id") == F.lit(int(run_id)))
 
     def next_id(self) -> int:
-        """One more than the largest recorded id (1 for an empty history)."""
+        """An id above all recorded ones (1 for an empty history) that no other caller gets."""
         top = self.read().agg(F.max("id").alias("m")).first()["m"]
         run_id = int(top or 0) + 1
-        self._allocated.add(run_id)
+        while not workdir.write_new_text(self.spark, f"{self.claims}/{run_id}", ""):
+            run_id += 1
         return run_id

@@ -29,6 +29,8 @@ def export_options(sep: str = FIELD_SEP, null_token: str = NULL_TOKEN) -> dict[s
         "timestampFormat": MICROS,
         "encoding": "UTF-8",
         "header": "false",
+        # Named, so that a CR inside the first value isn't taken for the line separator.
+        "lineSep": "\n",
     }
 
 

@@ -17,25 +17,25 @@ def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.jdbc(url, table, mode="append", properties={**DEFAULT_WRITE_OPTIONS, **(properties or {})})
 
 
-def merge_verdicts_sql(register_table: str, staging_table: str) -> str:
-    """Standard ``MERGE`` that copies staged verdicts onto matching register rows only.
+def update_verdicts_sql(register_table: str, staging_table: str) -> str:
+    """MySQL statement that copies staged verdicts onto matching register rows only.
 
     Rows match on the table identity and the key text stripped of
     surrounding spaces; unmatched staged verdicts add no rows.
     """
     return (
-        f"MERGE INTO {register_table} r USING {staging_table} v "
+        f"UPDATE {register_table} r JOIN {staging_table} v "
         "ON r.instance_name = v.instance_name AND r.schema_name = v.schema_name "
         "AND r.table_name = v.table_name AND TRIM(r.table_key_value) = v.key_text "
-        "WHEN MATCHED THEN UPDATE SET check_result = v.check_result, "
-        "check_result_comment = v.check_result_comment, check_time = v.check_time")
+        "SET r.check_result = v.check_result, "
+        "r.check_result_comment = v.check_result_comment, r.check_time = v.check_time")
 
 
 def update_register(spark: SparkSession, verdicts: DataFrame, url: str, register_table: str, staging_table: str,
                     properties: dict[str, str] | None = None) -> int:
-    """Stage verdicts (``instance_name, schema_name, table_name, key_text, check_*``) and merge them.
+    """Stage verdicts (``instance_name, schema_name, table_name, key_text, check_*``) and apply them.
 
-    The verdict rows are written in parallel; only the single ``MERGE``
+    The verdict rows are written in parallel; only the single update
     statement is sent from the driver.  Returns the number of updated rows.
     """
     props = {**DEFAULT_WRITE_OPTIONS, **(properties or {})}
@@ -47,6 +47,6 @@ def update_register(spark: SparkSession, verdicts: DataFrame, url: str, register
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         stmt = conn.createStatement()
-        return int(stmt.executeUpdate(merge_verdicts_sql(register_table, staging_table)))
+        return int(stmt.executeUpdate(update_verdicts_sql(register_table, staging_table)))
     finally:
         conn.close()

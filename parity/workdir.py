@@ -70,6 +70,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a single file."""
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` with ``text``; False when it exists already.
+
+    On file systems with atomic creation only one of several callers succeeds.
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    if fs.exists(jpath):
+        return False
+    try:
+        out = fs.create(jpath, False)
+    except Exception:
+        if fs.exists(jpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file on any file system."""
+    return "\n".join(r["value"] for r in spark.read.text(path).collect())
+
+
 def is_complete_output(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a committed Spark write (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
