@@ -25,7 +25,7 @@ def test_rerun_replaces_and_history_is_kept(spark, scratch):
     rows = {r.id: r.compare_result for r in log.read().collect()}
     assert rows == {1: 0, 2: 0}
     with pytest.raises(ValueError):
-        AuditLog(spark, f"{scratch}/other", history=history).check_new_run(1)
+        AuditLog(spark, f"{scratch}/other", history=history).check_new_run(1, "a run")
 
 
 def test_empty_log_reads_empty(spark, scratch):

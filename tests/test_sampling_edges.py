@@ -1,6 +1,7 @@
 """Composite-key sampling: draw, register, check and update."""
 
 import datetime as dt
+from hashlib import md5
 
 import pytest
 from pyspark.sql import types as T
@@ -69,10 +70,8 @@ def test_estimated_match_rate_uses_all_keys_when_few(spark):
     assert row.sampled_keys == 4 and row.est_match_share == 0.75 and row.est_changed_share == 0.25
 
 
-def test_large_sample_cut_keeps_the_same_keys(spark, monkeypatch):
+def test_sample_of_both_sides_follows_the_digest_order(spark):
     src = spark.range(0, 3000).withColumnRenamed("id", "k")
     dst = spark.range(2000, 5000).withColumnRenamed("id", "k")
-    plain = [r.k for r in smp.draw_sample(src, dst, ["k"], 400).collect()]
-    monkeypatch.setattr(smp, "LARGE_SAMPLE", 10)
-    cut = [r.k for r in smp.draw_sample(src, dst, ["k"], 400).collect()]
-    assert cut == plain
+    order = sorted(range(5000), key=lambda k: md5(f"42:{k}".encode()).hexdigest())
+    assert {r.k for r in smp.draw_sample(src, dst, ["k"], 400).collect()} == set(order[:400])
