@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from parity.llm import (decontamination, language, licenses, mixing, near_duplicates, neighbours,
                         pseudo_likelihood, secrets, toxicity)
+from parity.llm.storage import read_texts
 from parity.sources.tables import read_table
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
-    plan = mixing.mix_plan(read_table(spark, folder, "documents"))
+    plan = mixing.mix_plan(read_texts(spark, folder))
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and how much of each."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_texts(spark, folder).select("doc_id", "text")
     marked = decontamination.mark_passages(docs, read_table(spark, folder, "benchmark"), "found")
     return marked.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
@@ -28,7 +29,7 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices and statements of every document."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     found = docs.select("doc_id", licenses.license_finder()("text").alias("found"))
     return found.select(
         "doc_id", "found.n_words", "found.n_base", "found.first_word", "found.last_word",
@@ -43,7 +44,7 @@ def _held_out(parts: int, part: int) -> Column:
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four fifths of the labelled ones."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     detect = language.language_detector(docs.where(F.col("doc_id").isNotNull() & ~_held_out(5, 0)))
     found = docs.select("doc_id", _held_out(5, 0).alias("held_out"), detect("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
@@ -51,7 +52,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
-    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    docs, labels = read_texts(spark, folder), read_table(spark, folder, "labels")
     score = toxicity.toxicity_scorer(docs.select("doc_id", "text"), labels.where(~_held_out(4, 2)).select("doc_id", "toxic"))
     found = docs.select("doc_id", _held_out(4, 2).alias("held_out"), score("text").alias("found"))
     return found.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"))
@@ -59,7 +60,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts per fixed kind, and where all of them are."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     found = docs.select("doc_id", secrets.secret_finder(docs)("text").alias("found"))
     base = F.filter("found", lambda s: s["kind"] != "tagged")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
@@ -76,12 +77,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
-    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"), size=4)
+    return near_duplicates.near_duplicate_groups(read_texts(spark, folder), size=4)
 
 
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable the words of each document are from their neighbours."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     found = docs.select("doc_id", pseudo_likelihood.likelihood_scorer(docs)("text").alias("found"))
     return found.select("doc_id", "found.n_words", "found.log_chance",
                         F.try_divide("found.log_chance", "found.n_words").alias("mean_log_chance"))
