@@ -9,24 +9,27 @@ from parity.llm.language import UNDETERMINED, language_detector
 from parity.llm.mixing import mix_documents
 from parity.llm.near_duplicates import near_duplicate_groups
 from parity.llm.secrets import redact, secret_finder
-from parity.llm.storage import stored
+from parity.llm.storage import small_batches, stored
 from parity.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be made out; others keep their row unchanged."""
+    small_batches(spark)
     detect = language_detector(docs.where("doc_id is not null").select("doc_id", "text", "lang"))
     return docs.where(detect("text")["lang"] != UNDETERMINED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    small_batches(spark)
     dropped = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["copy_id"], "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
+    small_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
     marked = mark_passages(rows, read_table(spark, folder, "benchmark"), "found")
     return marked.where("found.n_hit = 0").select("row.*")
@@ -34,6 +37,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in texts; ``n_chars`` follows the new text."""
+    small_batches(spark)
     cleaned = docs.withColumn("text", redact(F.col("text"), secret_finder(docs)("text")))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
