@@ -172,22 +172,16 @@ def secret_finder(docs: DataFrame):
     return find
 
 
-def _cover(text: str | None, found) -> str | None:
-    if text is None or found is None or not len(found):
-        return text
-    parts, at = [], 0
-    for span in found:
-        if span["start"] >= at:
-            parts += [text[at:span["start"]], MASK]
-        at = max(at, span["end"])
-    return "".join(parts) + text[at:]
-
-
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every found range replaced by ``MASK``; overlapping ranges count as one."""
+    """The text with every found range replaced by ``MASK``; overlapping ranges count as one.
 
-    @pandas_udf("string")
-    def cover(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([_cover(t, s) for t, s in zip(texts, found)], dtype=object)
-
-    return cover(text, spans)
+    A null text stays null; a text with null or no ranges stays as it is.
+    """
+    def cover(done: Column, span: Column) -> Column:
+        kept = F.concat(done["clean"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(MASK))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= done["at"], kept).otherwise(done["clean"]).alias("clean"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("clean"))
+    rest = lambda done: F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text)))
+    return F.coalesce(F.aggregate(spans, begin, cover, rest), text)
