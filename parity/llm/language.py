@@ -24,6 +24,8 @@ BITS = 1 << 16
 MAX_LANGUAGES = 200
 TEXTS_PER_LANGUAGE = 300
 LANDMARKS = 160
+# Texts whose n-gram bits are held and multiplied at once.
+TEXTS_AT_ONCE = 64
 UNDETERMINED = "und"
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -138,8 +140,8 @@ def language_detector(docs: DataFrame):
     def detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             langs, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-            for start in range(0, len(texts) if model else 0, 256):
-                found = [(i, p) for i, t in enumerate(texts.iloc[start:start + 256], start) if (p := gram_presence(t)) is not None]
+            for start in range(0, len(texts) if model else 0, TEXTS_AT_ONCE):
+                found = [(i, p) for i, t in enumerate(texts.iloc[start:start + TEXTS_AT_ONCE], start) if (p := gram_presence(t)) is not None]
                 if found:
                     rows = [i for i, _ in found]
                     values = model.decide(np.array([p for _, p in found]))
