@@ -1,4 +1,4 @@
-"""Joins against key sets whose size is counted before they are broadcast."""
+"""Joins against key sets that are counted and measured before they are broadcast."""
 
 from __future__ import annotations
 
@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, functions as F
 # Largest key set (rows) that is broadcast to every task; larger sets are
 # joined with a shuffle instead.
 BROADCAST_ROWS = 1_000_000
+# Most bytes of a broadcast key set, written as JSON text.
+BROADCAST_BYTES = 256 << 20
 
 
-def small_side(keys: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
-    """``keys`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def small_side(keys: DataFrame, max_rows: int = BROADCAST_ROWS, known_rows: int | None = None,
+               max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``keys`` marked for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else unchanged.
 
-    The bound is proven, not estimated: either the caller knows it (for
-    example the size of a drawn sample) or at most ``max_rows + 1`` rows are
-    counted.  Joining the big table against a broadcast key set filters it
-    where it is read, with no shuffle of its rows.
+    The bounds are proven, not estimated: at most ``max_rows + 1`` rows are
+    counted and measured.  A caller that knows the number of rows (for example
+    the size of a drawn sample) saves that when it is too large.  Joining the big
+    table against a broadcast key set filters it where it is read, with no
+    shuffle of its rows.
     """
-    n = known_rows if known_rows is not None else keys.limit(max_rows + 1).count()
-    return F.broadcast(keys) if n <= max_rows else keys
+    if known_rows is not None and known_rows > max_rows:
+        return keys
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    rows, total = keys.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(keys) if rows <= max_rows and total <= max_bytes else keys
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, key_columns: list[str]) -> DataFrame:
