@@ -82,7 +82,5 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How predictable the words of each document are from their neighbours."""
-    docs = read_texts(spark, folder)
-    found = docs.select("doc_id", pseudo_likelihood.likelihood_scorer(docs)("text").alias("found"))
-    return found.select("doc_id", "found.n_words", "found.log_chance",
-                        F.try_divide("found.log_chance", "found.n_words").alias("mean_log_chance"))
+    scored = pseudo_likelihood.score_documents(read_texts(spark, folder))
+    return scored.withColumn("mean_log_chance", F.try_divide("log_chance", "n_words"))

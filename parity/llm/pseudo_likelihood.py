@@ -1,14 +1,16 @@
 """Score documents by how well each word follows from the words on both sides.
 
 A small network reads two words before and two after a hidden word and gives a
-probability to every entry of the vocabulary.  A document's score is the sum of
+probability to every entry of the vocabulary: a frequent word, or a class of rarer
+ones.  A rarer word's probability is that of its class times the word's share of
+the class, taken from the counts of all words.  A document's score is the sum of
 the log-probabilities of its words, each hidden in turn.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,55 +18,85 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from parity.llm.storage import stored
 from parity.llm.words import split_words
 
 # Vocabulary: the most frequent words, then classes that rarer words fall into.
 FREQUENT, RARE = 224, 32
 ENTRIES = FREQUENT + RARE
+# Workers hold the shares of words that make up one in LISTED of all words or more
+# (so at most LISTED words); the shares of all others are joined.
+LISTED = 50_000
 # Stands for the words outside a document.
 OUTSIDE = ENTRIES
 REACH = 2
 WIDTH = 16
-# Passes over the corpus; each hides one word in HIDDEN_EVERY, chosen anew.
+# Passes over the corpus; each hides one word in ROUNDS, and together they hide every word.
 ROUNDS = 2
-HIDDEN_EVERY = 10
 BATCH = 1024
 # Tasks that add up the networks trained on the parts of the corpus.
 MERGERS = 64
 
 
+def _rare_entry(word: bytes) -> int:
+    return FREQUENT + (word[-1] + 7 * len(word)) % RARE
+
+
 @dataclass
 class Vocabulary:
-    """Word -> entry.  A word not listed falls into a class by its length and last letter."""
+    """Word -> entry.  A word not listed falls into a class by its length and last letter.
+
+    ``shares`` has the log-probability of each listed word within its entry.
+    """
 
     entries: dict[bytes, int]
     counts: np.ndarray
+    shares: dict[bytes, float]
 
     def numbers(self, text: str | None) -> list[int]:
+        return self.numbers_of(split_words(text))
+
+    def numbers_of(self, words: list[bytes]) -> list[int]:
         known = self.entries.get
-        return [n if (n := known(w, -1)) >= 0 else FREQUENT + (w[-1] + 7 * len(w)) % RARE for w in split_words(text)]
+        return [n if (n := known(w, -1)) >= 0 else _rare_entry(w) for w in words]
+
 
+def count_all_words(docs: DataFrame) -> DataFrame:
+    """``word, entry, n``: every word of every text, the class it has if it is rare, and its count; stored."""
+    def rows(counts: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"word": list(counts), "entry": [_rare_entry(w) for w in counts], "n": list(counts.values())})
 
-def build_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count every word of every text; ties are ordered by the word."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
                 counts.update(split_words(text))
                 if len(counts) > 400_000:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    yield rows(counts)
                     counts.clear()
         if counts:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            yield rows(counts)
+
+    counted = docs.select("text").mapInPandas(count, "word binary, entry int, n long")
+    return stored(counted.groupBy("word", "entry").agg(F.sum("n").alias("n")), "word-counts")
 
-    words = docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+def build_vocabulary(docs: DataFrame, words: DataFrame | None = None) -> Vocabulary:
+    """Entries from the counts of all words (``words``, counted here if not given); ties are ordered by the word."""
+    words = count_all_words(docs) if words is None else words
     top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counts = np.ones(ENTRIES)
-    counts[:len(top)] += [r["n"] for r in top]
-    counts[FREQUENT:] += max(0, total - sum(r["n"] for r in top)) / RARE
-    return Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)}, counts)
+    counts = np.zeros(ENTRIES)
+    for r in words.groupBy("entry").agg(F.sum("n").alias("n")).collect():
+        counts[r["entry"]] = r["n"]
+    listed = words.where(F.col("n") * LISTED >= int(counts.sum())).collect()
+    for i, r in enumerate(top):
+        counts[i] = r["n"]
+        counts[r["entry"]] -= r["n"]
+    entries = {bytes(r["word"]): r["entry"] for r in listed} | {bytes(r["word"]): i for i, r in enumerate(top)}
+    seen = {bytes(r["word"]): r["n"] for r in [*listed, *top]}
+    # One more than was seen, so that no entry is impossible.
+    counts += 1
+    return Vocabulary(entries, counts, {w: float(np.log(n / (counts[entries[w]] - 1))) for w, n in seen.items()})
 
 
 class WindowNetwork:
@@ -122,13 +154,18 @@ class WindowNetwork:
         np.clip(self.outputs[:WIDTH], -4, 4, out=self.outputs[:WIDTH])
 
 
-def _windows(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _windows(texts: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The words around every word of several texts, and the words."""
-    gap = [OUTSIDE] * REACH
-    line = np.array(gap + [n for text in texts for n in (*text, *gap)], dtype=np.int64)
+    gap = np.full(REACH, OUTSIDE)
+    line = np.concatenate([gap, *(part for text in texts for part in (text, gap))], dtype=np.int16, casting="unsafe")
     places = np.flatnonzero(line != OUTSIDE)
-    around = np.stack([line[places + k] for k in range(-REACH, REACH + 1) if k], axis=1) if len(places) else np.zeros((0, 2 * REACH), dtype=np.int64)
-    return around, line[places]
+    return np.stack([line[places + k] for k in range(-REACH, REACH + 1) if k], axis=1), line[places]
+
+
+def hidden_places(texts: Sequence[Sequence[int]], turn: int) -> np.ndarray:
+    """Which words of several texts, counted through, a pass hides: every ``ROUNDS``-th of each text."""
+    places = [np.arange(len(text)) + len(text) for text in texts]
+    return np.flatnonzero(np.concatenate([np.zeros(0, dtype=int), *places]) % ROUNDS == turn)
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
@@ -139,13 +176,20 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
     """
     network = WindowNetwork(vocabulary.counts)
 
+    @pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        return pd.Series([bytes(vocabulary.numbers(t)) for t in texts], dtype=object)
+
+    encoded = stored(docs.select(encode("text").alias("numbers")), "word-numbers")
+
     def train(batches: Iterator[pd.DataFrame], turn: int) -> Iterator[pd.DataFrame]:
         choose, seen = np.random.default_rng(turn), 0
         sums = [np.full_like(p, 1e-3) for p in network.parameters]
         for batch in batches:
             for start in range(0, len(batch), 200):
-                around, words = _windows([vocabulary.numbers(t) for t in batch["text"].iloc[start:start + 200]])
-                hidden = np.flatnonzero(choose.integers(0, HIDDEN_EVERY, len(words)) == 0)
+                texts = [np.frombuffer(n, dtype=np.uint8) for n in batch["numbers"].iloc[start:start + 200]]
+                around, words = _windows(texts)
+                hidden = hidden_places(texts, turn)
                 choose.shuffle(hidden)
                 for at in range(0, len(hidden), BATCH):
                     part = hidden[at:at + BATCH]
@@ -165,32 +209,52 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
 
     kind = "seen long, weights binary"
     for turn in range(ROUNDS):
-        trained = docs.select("text").mapInPandas(lambda batches, turn=turn: train(batches, turn), kind)
+        trained = encoded.mapInPandas(lambda batches, turn=turn: train(batches, turn), kind)
         sums = (trained.repartition(MERGERS, F.xxhash64("weights")).sortWithinPartitions("seen", "weights").mapInPandas(add, kind).collect())
         if sums:
             network.load(sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["seen"] for r in sums))
     return network
 
 
-def likelihood_scorer(docs: DataFrame):
-    """Train on ``docs``; return a column function ``text -> n_words, log_chance``.
+def likelihood_scorer(docs: DataFrame, vocabulary: Vocabulary | None = None):
+    """Train on ``docs``; return a column function ``text -> n_words, log_chance, unlisted``.
 
     ``log_chance`` sums the log-probabilities of all words of the whole text; it is
-    0 for null texts and texts without words.
+    0 for null texts and texts without words.  Words in ``unlisted`` count with the
+    probability of their class only; ``score_documents`` adds their shares of it.
     """
-    vocabulary = build_vocabulary(docs)
+    vocabulary = build_vocabulary(docs) if vocabulary is None else vocabulary
     network = train_network(docs, vocabulary)
 
-    @pandas_udf("n_words long, log_chance double")
+    @pandas_udf("n_words long, log_chance double, unlisted array<binary>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        share = vocabulary.shares.get
         for texts in batches:
-            lengths, sums = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
+            lengths, sums, unlisted = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), []
             for start in range(0, len(texts), 200):
-                numbers = [vocabulary.numbers(t) for t in texts.iloc[start:start + 200]]
-                sizes = np.array([len(n) for n in numbers])
-                owner = np.repeat(np.arange(len(numbers)), sizes)
+                split = [split_words(t) for t in texts.iloc[start:start + 200]]
+                sizes = np.array([len(words) for words in split])
+                owner = np.repeat(np.arange(len(split)), sizes)
+                chances = network.log_chances(*_windows([vocabulary.numbers_of(words) for words in split]))
+                chances += np.fromiter((share(w, 0.0) for words in split for w in words), dtype=float, count=len(chances))
                 lengths[start:start + 200] = sizes
-                sums[start:start + 200] = np.bincount(owner, network.log_chances(*_windows(numbers)), len(numbers))
-            yield pd.DataFrame({"n_words": lengths, "log_chance": sums})
+                sums[start:start + 200] = np.bincount(owner, chances, len(split))
+                unlisted += [[w for w in words if w not in vocabulary.shares] for words in split]
+            yield pd.DataFrame({"n_words": lengths, "log_chance": sums, "unlisted": pd.Series(unlisted, dtype=object)})
 
     return score
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_words, log_chance`` for every row of ``docs`` (``doc_id, text``), learned from the same rows."""
+    words = count_all_words(docs)
+    vocabulary = build_vocabulary(docs, words)
+    score = likelihood_scorer(docs, vocabulary)
+    scored = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
+                    .select("doc_id", "row", "s.*"), "likelihoods")
+    totals = F.array(*[F.lit(float(n - 1)) for n in vocabulary.counts])
+    shares = words.select("word", F.log(F.try_divide("n", totals[F.col("entry")])).alias("share"))
+    added = (scored.select("row", F.explode("unlisted").alias("word")).join(shares, "word")
+             .groupBy("row").agg(F.sum("share").alias("added")))
+    return (scored.join(added, "row", "left")
+            .select("doc_id", "n_words", (F.col("log_chance") + F.coalesce("added", F.lit(0.0))).alias("log_chance")))

@@ -164,6 +164,24 @@ def test_neighbours_make_words_likelier_than_frequency_alone(spark):
     assert documents(spark, []).select(pseudo_likelihood.likelihood_scorer(documents(spark, []))("text")).count() == 0
 
 
+def test_rare_words_count_with_their_own_probability(spark, monkeypatch):
+    frequent = " ".join(f"ka{i}" for i in range(pseudo_likelihood.FREQUENT))
+    # Two texts differ only in words of one class, seen 31 times and once.
+    texts = [frequent] * 40 + ["ka1 tasol ka2"] * 31 + ["ka1 qqqql ka2", None, ""]
+    docs = documents(spark, [(i, t, None, None, 0) for i, t in enumerate(texts)])
+    for listed in (50_000, 8):
+        monkeypatch.setattr(pseudo_likelihood, "LISTED", listed)
+        chance = {r.doc_id: r.log_chance for r in pseudo_likelihood.score_documents(docs).collect()}
+        assert len(chance) == len(texts) and chance[72] == chance[73] == 0
+        assert np.isclose(chance[70] - chance[71], np.log(31), atol=1e-6)
+
+
+def test_training_hides_every_word_once():
+    texts = [[1] * n for n in (5, 0, 1, 8, 3)]
+    hidden = np.concatenate([pseudo_likelihood.hidden_places(texts, turn) for turn in range(pseudo_likelihood.ROUNDS)])
+    assert sorted(hidden) == list(range(17))
+
+
 @pytest.fixture(scope="module")
 def codec():
     return chat.ChatCodec({bytes([i]): i for i in range(256)} | {b"ka": 256, b" ka": 257})
