@@ -94,6 +94,90 @@ NAMES = {
     "proprietary": [r"proprietary and confidential", r"unauthorized (copying|use|distribution) .{0,40}prohibited"],
     "copyright-notice": [r"copyright (c )?(19|20)\d\d", r"© ?(19|20)\d\d"],
 }
+# SPDX identifiers whose label differs from the identifier without "-only", "-or-later" or "+".
+SPDX_LABELS = {
+    "cc-by": ["cc-by-1.0", "cc-by-2.0", "cc-by-2.5", "cc-by-3.0", "cc-by-4.0"],
+    "cc-by-sa": ["cc-by-sa-1.0", "cc-by-sa-2.0", "cc-by-sa-2.5", "cc-by-sa-3.0", "cc-by-sa-4.0"],
+    "cc-by-nc": ["cc-by-nc-1.0", "cc-by-nc-2.0", "cc-by-nc-2.5", "cc-by-nc-3.0", "cc-by-nc-4.0"],
+    "cc-by-nd": ["cc-by-nd-1.0", "cc-by-nd-2.0", "cc-by-nd-2.5", "cc-by-nd-3.0", "cc-by-nd-4.0"],
+    "cc-by-nc-sa": ["cc-by-nc-sa-1.0", "cc-by-nc-sa-2.0", "cc-by-nc-sa-2.5", "cc-by-nc-sa-3.0", "cc-by-nc-sa-4.0"],
+    "cc-by-nc-nd": ["cc-by-nc-nd-1.0", "cc-by-nc-nd-2.0", "cc-by-nc-nd-2.5", "cc-by-nc-nd-3.0", "cc-by-nc-nd-4.0"],
+}
+# All other SPDX identifiers known here; each is its own label.
+SPDX = """
+0bsd aal afl-1.1 afl-1.2 afl-2.0 afl-2.1 afl-3.0 agpl-1.0 agpl-3.0 apache-1.0 apache-1.1 apache-2.0 apl-1.0 apsl-1.0
+apsl-1.1 apsl-1.2 apsl-2.0 artistic-1.0 artistic-1.0-perl artistic-2.0 beerware blueoak-1.0.0 bsd-1-clause bsd-2-clause
+bsd-2-clause-patent bsd-2-clause-views bsd-3-clause bsd-3-clause-clear bsd-3-clause-lbnl bsd-4-clause bsd-4-clause-uc
+bsd-source-code bsl-1.0 busl-1.1 bzip2-1.0.6 cal-1.0 catosl-1.1 cc0-1.0 cddl-1.0 cddl-1.1 cdla-permissive-1.0
+cdla-permissive-2.0 cdla-sharing-1.0 cecill-1.0 cecill-1.1 cecill-2.0 cecill-2.1 cecill-b cecill-c cern-ohl-1.1
+cern-ohl-1.2 cern-ohl-p-2.0 cern-ohl-s-2.0 cern-ohl-w-2.0 cpal-1.0 cpl-1.0 cua-opl-1.0 curl ecl-1.0 ecl-2.0 efl-1.0
+efl-2.0 elastic-2.0 entessa epl-1.0 epl-2.0 eudatagrid eupl-1.0 eupl-1.1 eupl-1.2 fair frameworx-1.0 fsfap fsful fsfullr
+ftl gfdl-1.1 gfdl-1.2 gfdl-1.3 gpl-1.0 gpl-2.0 gpl-3.0 hpnd icu ijg imagemagick intel ipa ipl-1.0 isc jasper-2.0 json
+lgpl-2.0 lgpl-2.1 lgpl-3.0 libpng libpng-2.0 libtiff liliq-p-1.1 liliq-r-1.1 liliq-rplus-1.1 linux-openib lpl-1.0
+lpl-1.02 lppl-1.0 lppl-1.1 lppl-1.2 lppl-1.3a lppl-1.3c miros mit mit-0 mit-cmu mit-modern-variant motosoto mpl-1.0
+mpl-1.1 mpl-2.0 mpl-2.0-no-copyleft-exception ms-pl ms-rl mulanpsl-1.0 mulanpsl-2.0 multics naist-2003 nasa-1.3 naumen
+ncsa netcdf ngpl nokia nosl nposl-3.0 npl-1.0 npl-1.1 ntp odbl-1.0 odc-by-1.0 ofl-1.0 ofl-1.1 ogl-uk-3.0 ogtsl oldap-2.8
+openssl osl-1.0 osl-2.0 osl-2.1 osl-3.0 pddl-1.0 php-3.0 php-3.01 postgresql psf-2.0 python-2.0 qpl-1.0 rpl-1.1 rpl-1.5
+rpsl-1.0 rscpl ruby sgi-b-2.0 simpl-2.0 sissl sleepycat spl-1.0 sspl-1.0 tcl ucl-1.0 unicode-3.0 unicode-dfs-2015
+unicode-dfs-2016 unlicense upl-1.0 vim vsl-1.0 w3c watcom-1.0 wtfpl x11 xfree86-1.1 xnet zend-2.0 zimbra-1.3 zlib
+zlib-acknowledgement zpl-2.0 zpl-2.1
+""".split()
+# License label: characteristic wording of its text or of its notice in source files, each
+# after a keyword that the wording holds.  Longer wording wins over wording it contains.
+_GRANT = "permission is hereby granted free of charge"
+_MIT_GRANT = (_GRANT + " to any person obtaining a copy of this software and associated documentation files the software to deal in the"
+              " software without restriction including without limitation the rights to use copy modify merge publish distribute"
+              " sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so")
+_USE = "permission to use copy modify and( or)? distribute this software"
+_FSF = r"as published by the free software foundation( either)? version "
+TEXTS = {
+    "mit": [("hereby", _GRANT), ("sublicense", _MIT_GRANT + " subject to the following conditions"),
+            ("substantial", "this permission notice( including the next paragraph)? shall be included in all copies or substantial portions of the software")],
+    "mit-0": [("sublicense", _MIT_GRANT + " the software is provided as is")],
+    "ncsa": [("hereby", _GRANT + " to any person obtaining a copy of this software and associated documentation files the software to deal with the software")],
+    "bsl-1.0": [("accompanying", _GRANT + " to any person or organization obtaining a copy of the software and accompanying documentation")],
+    "ofl-1.1": [("font", _GRANT + " to any person obtaining a copy of the font software")],
+    "unicode": [("unicode", _GRANT + " to any person obtaining a copy of( the unicode)? data files and any associated documentation")],
+    "json": [("evil", "the software shall be used for good not evil")],
+    "x11": [("advertising", "except as contained in this notice the name of (?s:.{1,200}?) shall not be used in advertising")],
+    "bsd": [("redistribution", "redistribution and use in source and binary forms")],
+    "bsd-2-clause": [("redistributions", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the"
+                      " following disclaimer in the documentation and or other materials provided with the distribution this software is provided")],
+    "bsd-3-clause": [("endorse", "neither the names? of (?s:.{1,200}?) may be used to endorse or promote products derived from this software")],
+    "bsd-4-clause": [("advertising", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment")],
+    "isc": [("fee", _USE + " for any purpose with or without fee is hereby granted provided that")],
+    "0bsd": [("fee", _USE + " for any purpose with or without fee is hereby granted the software is provided")],
+    "hpnd": [("fee", _USE + " and its documentation for any purpose( and)? without fee is hereby granted")],
+    "postgresql": [("agreement", _USE + " and its documentation for any purpose without fee and without a written agreement is hereby granted")],
+    "zlib": [("altered", "altered source versions must be plainly marked as such"),
+             ("liable", "in no event will the authors be held liable for any damages arising from the use of this software")],
+    "apache-2.0": [("compliance", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+                   ("perpetual", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license")],
+    "apache-1.1": [("apache", "this product includes software developed by the apache software foundation")],
+    "mpl-2.0": [("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+                ("mozilla", "this source code form is subject to the terms of the mozilla public license (version |v )?2 0")],
+    "mpl-1.1": [("mozilla", "the contents of this file are subject to the mozilla public license version 1 1")],
+    "epl-1.0": [("eclipse", "made available under the terms of the eclipse public license (version |v )?1 0")],
+    "epl-2.0": [("eclipse", "made available under the terms of the eclipse public license (version |v )?2 0")],
+    "cddl-1.0": [("distribution", "the contents of this file are subject to the terms of the common development and distribution license")],
+    "gpl-2.0": [("foundation", "gnu general public license " + _FSF + "2")],
+    "gpl-3.0": [("foundation", "gnu general public license " + _FSF + "3"),
+                ("copyleft", "the gnu general public license is a free copyleft license for software and other kinds of works")],
+    "lgpl-2.0": [("foundation", "gnu library general public license " + _FSF + "2")],
+    "lgpl-2.1": [("foundation", "gnu lesser general public license " + _FSF + "2 1")],
+    "lgpl-3.0": [("foundation", "gnu lesser general public license " + _FSF + "3")],
+    "agpl-3.0": [("affero", "gnu affero general public license " + _FSF + "3")],
+    "unlicense": [("unencumbered", "this is free and unencumbered software released into the public domain")],
+    "wtfpl": [("fuck", "you just do what the fuck you want to")],
+    "beerware": [("beer", "you can do whatever you want with this stuff if we meet some day")],
+    "artistic-1.0": [("artistic", "the intent of this document is to state the conditions under which a package may be copied")],
+    "artistic-2.0": [("redistributed", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed")],
+    "openssl": [("openssl", "this product includes software developed by the openssl project")],
+    "python-2.0": [("psf", "psf is making python available to licensee on an as is basis")],
+    "upl-1.0": [("condition", "subject to the condition set forth below permission is hereby granted to any person obtaining a copy of this software")],
+    "ms-pl": [("accompanying", "this license governs use of the accompanying software if you use the software you accept this license")],
+    "cc0-1.0": [("affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives")],
+}
 # Ways to state a license, as templates around its name; the confidence of each.
 STATEMENTS = {
     r"spdx license identifier {name}": 1.0,
@@ -131,9 +215,19 @@ def _keyword(name: str) -> bytes:
     return max(fixed, key=lambda w: (w not in _COMMON, len(w)), default="").encode()
 
 
+def _spdx_rule(label: str, identifier: str) -> Rule:
+    """An identifier anywhere in the expression after the SPDX tag; the detection covers only the identifier."""
+    before = rb"spdx-license-identifier:[ \t]*\(*(?:[a-z0-9.+-]+[ \t)]+(?:and|or|with)[ \t(]+)*?"
+    after = rb"(?:-only|-or-later)?\+?(?![a-z0-9+-]|\.[a-z0-9])"
+    pattern = re.compile(before + b"(?P<name>" + re.escape(identifier.encode()) + after + b")")
+    return Rule(label, b"spdx-license-identifier", pattern, len(STATEMENTS), 1.0)
+
+
 def license_rules() -> list[Rule]:
-    """All rules in order: notices, then each way to state each license."""
+    """All rules in order: notices, SPDX identifiers, wording of licenses, then each way to state each name."""
     rules = [Rule(label, phrase.split()[-1].encode(), _compile(phrase), 0, 0.8, notice=True) for phrase, label in NOTICES.items()]
+    rules += [_spdx_rule(label, i) for label, identifiers in [*SPDX_LABELS.items(), *((i, [i]) for i in SPDX)] for i in identifiers]
+    rules += [Rule(label, keyword.encode(), _compile(words), len(STATEMENTS), 0.9) for label, texts in TEXTS.items() for keyword, words in texts]
     for rank, (template, confidence) in enumerate(STATEMENTS.items()):
         for label, names in NAMES.items():
             for name in names:
@@ -163,7 +257,8 @@ def detect(lowered: bytes, rules: Iterable[Rule]) -> tuple[list[Detection], list
         if rule.keyword not in present:
             present[rule.keyword] = rule.keyword in lowered
         if present[rule.keyword]:
-            (notices if rule.notice else others).extend(Detection(rule, m.start(), m.end()) for m in rule.pattern.finditer(lowered))
+            (notices if rule.notice else others).extend(
+                Detection(rule, *m.span("name" if "name" in rule.pattern.groupindex else 0)) for m in rule.pattern.finditer(lowered))
     kept: list[Detection] = []
     for d in sorted(others, key=lambda d: (-d.rule.priority, d.start - d.end, d.start)):
         if not any(k.start <= d.start and d.end <= k.end for k in kept):

@@ -82,6 +82,28 @@ def test_license_notices_and_statements(spark):
     assert len(licenses.license_rules()) > 200
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("// SPDX-License-Identifier: MIT\nint x;", {"mit"}),
+    ("# SPDX-License-Identifier: (ISC OR MPL-2.0) AND Zlib\n# BSL-1.0", {"isc", "mpl-2.0", "zlib"}),
+    ("SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0", {"gpl-2.0"}),
+    ("SPDX-License-Identifier: EPL-2.0.", {"epl-2.0"}),
+    ("SPDX-License-Identifier: PostgreSQL", {"postgresql"}),
+    ("SPDX-License-Identifier: MIT-0", {"mit-0"}),
+    (" * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software", {"mit"}),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", {"bsd"}),
+    ("Neither the name of the copyright holder nor the names of its\n# contributors may be used to endorse or promote\n"
+     "# products derived from this software", {"bsd-3-clause"}),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+     "provided that the above", {"isc"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+     "distributed with this\n * file, You can obtain one at", {"mpl-2.0"}),
+    ("Permission is hereby declined, free of charge. The source and binary forms differ.", set()),
+])
+def test_licenses_without_their_name(text, labels):
+    notices, found = licenses.detect(text.lower().encode(), licenses.license_rules())
+    assert {d.rule.label for d in found} == labels and not notices
+
+
 def test_secrets_keep_every_pattern_match_and_learn_their_shape(spark):
     rng = random.Random(3)
     key = lambda: "".join(rng.choices("0123456789abcdef", k=32))
