@@ -18,10 +18,12 @@ from pyspark.sql.functions import pandas_udf
 
 from parity.llm.crf import BUCKETS, ChainTagger, best_path
 
+# The name of a credential, up to its value.
+_NAMED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
 # Kinds of secrets with a fixed form, in order: pattern, the group that holds the
 # secret itself, and the least length of that group.
 PATTERNS = {
-    "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I), 2, 6),
+    "assign": (re.compile(_NAMED + r"""["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I), 2, 6),
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
@@ -30,11 +32,17 @@ KINDS = (*PATTERNS, "tagged")
 SAMPLE_ROWS = 40_000
 SAMPLE_PIECES = 3_000
 CONTEXT = 160
-# A tagged run of tokens counts as a secret from this many characters on.
+# A tagged run of tokens counts as a secret from this many characters on, unless it
+# touches another secret or follows the name of a credential.
 LEAST_TAGGED = 12
 # What stands in a redacted text for a secret.
 MASK = "[SECRET]"
 
+# A named value in quotes, to the closing quote in its line: all of it is secret if it
+# starts like a value of the first pattern, or has six characters and no space.
+_quoted = re.compile(_NAMED + r"""(["'])((?:\\.|(?!\2)[^\\\r\n])+)\2""", re.A | re.I)
+_secret_value = re.compile(r"[A-Za-z0-9+/_.=-]{6}|\S{6,}\Z")
+_after_name = re.compile(_NAMED + r"""["']?\Z""", re.A | re.I)
 _token = re.compile(r"[\w+/-]+|[^\w\s]")
 
 
@@ -54,6 +62,43 @@ def pattern_matches(text: str) -> list[tuple[int, int, str, int, int]]:
     return [(start, end, kind, a, b) for start, _, end, kind, a, b in sorted(found)]
 
 
+def quoted_values(text: str) -> list[tuple[int, int]]:
+    """Ranges of whole secret values that stand in quotes after the name of a credential."""
+    if not _names_credentials(text):
+        return []
+    return [m.span(3) for m in _quoted.finditer(text) if _secret_value.match(m[3])]
+
+
+def _outside(span: tuple[int, int], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``span`` that no range of ``taken`` covers."""
+    at, last = span
+    for start, end in sorted(taken):
+        if at < min(start, last):
+            yield at, min(start, last)
+        at = max(at, end)
+    if at < last:
+        yield at, last
+
+
+def beyond_matches(text: str, tagged: list[tuple[int, int]], matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What quoted values and tagged runs of tokens add to the pattern matches.
+
+    Quotes and spaces at the ends of a tagged part are no secret.
+    """
+    values = quoted_values(text)
+    taken = matches + values
+    found = [part for value in values for part in _outside(value, matches)]
+    for a, b in tagged:
+        if b - a >= LEAST_TAGGED or any(a <= end and start <= b for start, end in taken) or _after_name.search(text, max(0, a - CONTEXT), a):
+            for start, end in _outside((a, b), taken):
+                part = text[start:end]
+                start += len(part) - len(part.lstrip("\"' \t\r\n"))
+                end -= len(part) - len(part.rstrip("\"' \t\r\n"))
+                if start < end:
+                    found.append((start, end))
+    return found
+
+
 def _shape(token: str) -> str:
     """Kinds of characters in order, repeats folded: ``Ab12-x`` -> ``Aa0-a``."""
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token[:80]]
@@ -116,7 +161,7 @@ class SecretTagger:
     def __init__(self, pieces: list[tuple[str, list[float]]]):
         tokens, tags = [], []
         for text, _ in pieces:
-            spans = [(a, b) for _, _, _, a, b in pattern_matches(text)]
+            spans = quoted_values(text) + [(a, b) for _, _, _, a, b in pattern_matches(text)]
             found = list(_token.finditer(text))
             own = []
             for m in found:
@@ -127,7 +172,7 @@ class SecretTagger:
         self.tagger = ChainTagger(3, describe_token, text_features=3).fit(tokens, tags, [t for _, t in pieces] or None, epochs=8)
 
     def find(self, texts: list[str]) -> Iterator[list[tuple[int, int]]]:
-        """Code-point ranges of tagged secrets in each whole text."""
+        """Code-point ranges of tagged runs of tokens in each whole text."""
         place = 0
         traits = (text_traits(t) for t in texts)
         for scores, lengths in self.tagger.passes((_token.findall(t) for t in texts), traits):
@@ -146,15 +191,15 @@ class SecretTagger:
             elif tag:
                 spans.append(match.span())
             open_span = bool(tag)
-        return [(a, b) for a, b in spans if b - a >= LEAST_TAGGED]
+        return spans
 
 
 def secret_finder(docs: DataFrame):
     """Learn from ``docs``; return a column function ``text -> array of (start, end, kind)``.
 
     Ranges are code points, end exclusive, ordered by start, then kind.  A kind
-    with a fixed pattern covers its whole match; ``tagged`` ones are secrets that
-    lie outside all matches.  Null and empty texts have none.
+    with a fixed pattern covers its whole match; ``tagged`` ones are secrets, or parts
+    of them, that lie outside all matches.  Null and empty texts have none.
     """
     model = SecretTagger(training_pieces(docs.select("doc_id", "text")))
 
@@ -165,7 +210,7 @@ def secret_finder(docs: DataFrame):
             found = []
             for text, tagged in zip(whole, model.find(whole)):
                 spans = [(a, b, kind) for a, b, kind, _, _ in pattern_matches(text)]
-                spans += [(a, b, KINDS[-1]) for a, b in tagged if not any(a < end and start < b for start, end, _ in spans)]
+                spans += [(a, b, KINDS[-1]) for a, b in beyond_matches(text, tagged, [(a, b) for a, b, _ in spans])]
                 found.append([{"start": a, "end": b, "kind": k} for a, b, k in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))])
             yield pd.Series(found, dtype=object)
 

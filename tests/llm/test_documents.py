@@ -122,6 +122,30 @@ def test_secrets_keep_every_pattern_match_and_learn_their_shape(spark):
     assert not any(tagger.find([prose(i, 50) for i in range(500, 520)]))
 
 
+def test_secrets_are_covered_to_their_end():
+    # Invented credentials; the ranges stand for what a tagger marks.
+    def parts(text, *tagged):
+        matches = [(a, b) for a, b, _, _, _ in secrets.pattern_matches(text)]
+        spans = [(text.index(t), text.index(t) + len(t)) for t in tagged]
+        return [text[a:b] for a, b in secrets.beyond_matches(text, spans, matches)]
+
+    assert parts('password="Winter!2024#long" ka') == ["!2024#long"]
+    assert parts('password="Winter!2024#long" ka', 'Winter!2024#long"') == ["!2024#long"]
+    assert parts("password=Winter!2024#long ka", "Winter!2024#long") == ["!2024#long"]
+    assert parts("token: 'a!b@c#d' lo") == ["a!b@c#d"]
+    assert parts("secret = §a1b2§ ka", "§a1b2§") == ["§a1b2§"]
+    assert parts("ka a1b2c3 lo", "a1b2c3") == []
+    assert parts("password='abcdef12' token='ka lo'", "abcdef12'") == []
+
+
+def test_redaction_leaves_no_rest_of_a_password(spark):
+    # Invented passwords.
+    docs = documents(spark, [(i, f'{prose(i, 20)} password="Winter!{i}#long" {prose(i, 5)}', None, None, 0) for i in range(40)])
+    for r in docs.select("text", secrets.redact(F.col("text"), secrets.secret_finder(docs)("text")).alias("clean")).collect():
+        assert "Winter" not in r.clean and "#long" not in r.clean
+        assert r.clean.endswith(r.text.rsplit('"', 1)[1])
+
+
 def test_pattern_rules():
     text = "Secret: abcde token='a_b-c.d' API_KEY=abcdef " + "AKIA" + "B" * 15 + " " + "f" * 24
     assert [(text[a:b], k) for a, b, k, _, _ in secrets.pattern_matches(text)] == [
