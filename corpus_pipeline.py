@@ -21,10 +21,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one row of each group of near copies: the one with the least doc_id, null ids last."""
     small_batches(spark)
-    dropped = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["copy_id"], "left_anti")
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = members.groupBy("component_id").agg(first.alias("kept_row"), F.count("*").alias("n")).where("n > 1")
+    dropped = members.join(kept, "component_id").where("_row <> kept_row").select("_row")
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
