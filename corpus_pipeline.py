@@ -14,9 +14,16 @@ from parity.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be made out; others keep their row unchanged."""
+    """Drop documents in which no language can be made out; others keep their row unchanged.
+
+    Where no labelled text is there to learn from, all texts with letters stay.
+    """
     small_batches(spark)
-    detect = language_detector(docs.where("doc_id is not null").select("doc_id", "text", "lang"))
+    with_letters = F.col("text").rlike(r"\p{L}")
+    labelled = docs.where("doc_id is not null and lang is not null").select("doc_id", "text", "lang")
+    if labelled.where(with_letters).isEmpty():
+        return docs.where(with_letters)
+    detect = language_detector(labelled)
     return docs.where(detect("text")["lang"] != UNDETERMINED)
 
 

@@ -8,3 +8,8 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     docs = documents(spark, [(i, t, "xx", "s0", 0) for i, t in rows])
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (2, b), (5, c), (None, prose(4, 40)), (6, None), (6, None)], key=str)
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    docs = documents(spark, [(i, t, None, "s0", 0) for i, t in enumerate(["ka lo", "é", "12 !?", "", None])])
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
