@@ -22,8 +22,8 @@ from parity.llm.storage import stored
 WORDS = 5
 SIMILARITY = 0.8
 # How far below the wanted similarity an estimate may lie and still be confirmed
-# exactly: four standard deviations of the estimate.
-MARGIN = 0.12
+# exactly: so far that estimates lose fewer pairs than the bands do.
+MARGIN = 0.18
 # Most members of a bucket that are compared in one place; larger buckets are cut
 # into blocks, and every pair of blocks meets somewhere.
 BLOCK = 1000

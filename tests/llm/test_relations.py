@@ -11,6 +11,7 @@ from parity.llm import near_duplicates
 from parity.llm.components import connected_components
 from parity.llm.mixing import mix_documents, mix_plan
 from parity.llm.neighbours import nearest_neighbours
+from parity.llm.shingles import BANDS, ROWS
 from tests.llm.corpora import corpus, documents, prose
 
 
@@ -76,6 +77,18 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     check_groups(spark, near_copies(40), 5)
 
 
+def test_estimates_lose_fewer_pairs_than_bands():
+    samples, bits, wanted = near_duplicates.SAMPLES, near_duplicates.SKETCH_BITS, near_duplicates.SIMILARITY
+    set_bits, chances = np.arange(bits + 1), [np.eye(1, bits + 1)[0]]
+    for _ in range(2 * samples):  # every flip sets a clear bit or clears a set one
+        up, down = chances[-1] * (1 - set_bits / bits), chances[-1] * set_bits / bits
+        chances.append(np.append(0, up[:-1]) + np.append(down[1:], 0))
+    limit = bits * (1 - (1 - 2 / bits) ** (2 * samples * (1 - wanted + near_duplicates.MARGIN))) / 2
+    lost = sum(math.comb(samples, d) * (1 - wanted) ** d * wanted ** (samples - d) * chances[2 * d][set_bits > limit].sum()
+               for d in range(samples + 1))
+    assert lost < (1 - wanted ** ROWS) ** BANDS
+
+
 def test_no_documents_no_groups(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).count() == 0
 
