@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from parity.llm import (decontamination, language, licenses, mixing, near_duplicates, neighbours,
+from parity.llm import (decontamination, exact_search, language, licenses, mixing, near_duplicates, neighbours,
                         pseudo_likelihood, secrets, toxicity)
 from parity.llm.storage import read_texts
 from parity.sources.tables import read_table
@@ -75,6 +75,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def greatest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 greatest whole-number products of every twentieth vector with all others, exactly."""
+    vectors = read_table(spark, folder, "embeddings")
+    return exact_search.greatest_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates.near_duplicate_groups(read_texts(spark, folder), size=4)
