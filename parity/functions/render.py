@@ -28,10 +28,14 @@ MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def escape_report_text(col: Column) -> Column:
+# The same for text whose only separator is TAB.
+KEY_ESCAPES = [(char, written) for char, written in REPORT_ESCAPES if char not in ";\u0001"]
+
+
+def escape_report_text(col: Column, escapes: list[tuple[str, str]] = REPORT_ESCAPES) -> Column:
     """Backslash-escape separators and line breaks so a value stays on one report line."""
     out = col
-    for char, replacement in REPORT_ESCAPES:
+    for char, replacement in escapes:
         out = F.replace(out, F.lit(char), F.lit(replacement))
     return out
 

@@ -31,8 +31,8 @@ def key_mask_per_table(catalog: DataFrame) -> DataFrame:
         F.size("cols").cast("int").alias("n_columns"))
 
 
-def _gate_frame(catalog: DataFrame) -> DataFrame:
-    """Per table with source columns: ``schema_ok``, ``comment`` and the source key columns."""
+def table_gates(catalog: DataFrame) -> DataFrame:
+    """Per table with source columns: ``schema_ok``, ``comment``, the source's ``columns``, ``key_columns`` and ``key_positions``."""
     lists = _column_lists(catalog)
     src = lists.where(F.col("side") == 1).select(*TABLE_COLUMNS, F.col("cols").alias("s"))
     dst = lists.where(F.col("side") == 2).select(*TABLE_COLUMNS, F.col("cols").alias("d"))
@@ -45,8 +45,11 @@ def _gate_frame(catalog: DataFrame) -> DataFrame:
     comment = F.concat(F.array_join(s_names, FIELD_SEP), F.lit(LIST_SEP), F.array_join(d_names, FIELD_SEP))
     return joined.select(*TABLE_COLUMNS, ok.alias("schema_ok"),
                          F.when(ok, F.lit(None).cast("string")).otherwise(comment).alias("comment"),
+                         s_names.alias("columns"),
                          F.transform(F.filter("s", lambda c: c["is_key"]), lambda c: c["column_name"])
-                         .alias("key_columns"))
+                         .alias("key_columns"),
+                         F.transform(F.filter("s", lambda c: c["is_key"]), lambda c: c["position"])
+                         .alias("key_positions"))
 
 
 def compare_schemas(catalog: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def compare_schemas(catalog: DataFrame) -> DataFrame:
     The comment holds the source names joined by U+0001, CR LF, then the
     copy's names joined by U+0001 (nothing after CR LF when the copy has none).
     """
-    return _gate_frame(catalog).drop("key_columns")
+    return table_gates(catalog).select(*TABLE_COLUMNS, "schema_ok", "comment")
 
 
 def schema_drift_detail(catalog: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def gate_with_keys(catalog: DataFrame, instance: str, schema: str, table: str) -
     """
     one = catalog.where((F.col("instance_name") == instance) & (F.col("schema_name") == schema)
                         & (F.col("table_name") == table))
-    row = _gate_frame(one).first()
+    row = table_gates(one).first()
     if row is None:
         return False, None, []
     return bool(row["schema_ok"]), row["comment"], list(row["key_columns"])

@@ -246,15 +246,37 @@ def verify_sample_job(spark: SparkSession, folder: str, now: dt.datetime = ws.DE
                          now, f"{target.work}/sample-register")
 
 
-def append_audit(spark: SparkSession, folder: str, run_id: int | None = None, mode: int = FULL,
-                 start_time: dt.datetime = DEFAULT_START, work: str | None = None) -> DataFrame:
-    """The audit history after recording this run's schema gate failure (if the gate fails)."""
+def append_audit(spark: SparkSession, folder: str, run_id: int | None = None, mode: int = FULL, start_time: dt.datetime = DEFAULT_START,
+                 end_time: dt.datetime | None = DEFAULT_END, work: str | None = None) -> DataFrame:
+    """The audit history after one more verification of the workspace table.
+
+    A full (1) or count (3) verification always adds its record; a sample
+    verification (2) stores its verdicts elsewhere and adds one only when the
+    schema gate fails.
+    """
     target = workspace_target(spark, folder, work)
     run_id = run_id if run_id is not None else target.audit.next_id()
-    _gate(target, run_id, mode, start_time)
+    if mode == FULL:
+        verify_full(target, run_id, start_time, end_time)
+    elif mode == COUNT:
+        verify_count(target, run_id, start_time, end_time)
+    else:
+        _gate(target, run_id, mode, start_time)
     return target.audit.read()
 
 
+def audit_history_across_runs(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The audit history after two separate runs, a full and a day later a count verification.
+
+    The second run knows the first only by what it left in the ``work`` folder.
+    """
+    work = work or workdir.new_run_folder(spark, "lasting-audit")
+    day = dt.timedelta(days=1)
+    for job, start in ((verify_full_job, DEFAULT_START), (verify_count_job, DEFAULT_START + day)):
+        job(spark, folder, work=work, start_time=start, end_time=start + dt.timedelta(minutes=10))
+    return AuditLog(spark, f"{work}/audit", history=ws.audit_history(spark, folder)).read()
+
+
 def resume_verify_full(spark: SparkSession, folder: str, run_id: int | None = None, work: str | None = None,
                        start_time: dt.datetime = DEFAULT_START, end_time: dt.datetime = DEFAULT_END) -> DataFrame:
     """Finish a full verification that stopped, or run it from the start.

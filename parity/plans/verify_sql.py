@@ -32,8 +32,6 @@ SELECT CAST({_NEXT_ID} AS BIGINT) AS id, '198.51.100.23' AS instance_name, 'core
 WHERE NOT {_GATE_OK}
 """
 
-APPEND_AUDIT_SQL = "SELECT * FROM verify_data UNION ALL " + _FAILURE_ROW.format(mode=1)
-
 VERIFY_COUNT_SQL = _FAILURE_ROW.format(mode=3) + f"""
 UNION ALL
 SELECT CAST({_NEXT_ID} AS BIGINT), '198.51.100.23', 'core', 'acct_replica', CAST(3 AS INTEGER),

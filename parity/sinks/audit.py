@@ -25,7 +25,8 @@ class AuditLog:
         self.history = history
         self.claims = f"{self.root}-ids"
 
-    def _run_path(self, run_id: int) -> str:
+    def path(self, run_id: int) -> str:
+        """The folder of a run's record, or records."""
         return f"{self.root}/run_id={int(run_id)}"
 
     def check_new_run(self, run_id: int, run: str) -> None:
@@ -44,7 +45,7 @@ class AuditLog:
     def append(self, record: DataFrame, run_id: int) -> None:
         """Store the record of ``run_id``, replacing an earlier attempt of the same run."""
         rows = record.select(*AUDIT_COLUMNS)
-        rows.coalesce(1).write.mode("overwrite").parquet(self._run_path(run_id))
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path(run_id))
 
     def appended(self) -> DataFrame:
         """Records written through this log."""
@@ -63,10 +64,13 @@ class AuditLog:
         """The stored record(s) of one run."""
         return self.read().where(F.col("id") == F.lit(int(run_id)))
 
-    def next_id(self) -> int:
-        """An id above all recorded ones (1 for an empty history) that no other caller gets."""
+    def next_id(self, n: int = 1) -> int:
+        """The first of ``n`` ids above all recorded ones (from 1 for an empty history) that no other caller gets.
+
+        A claim is a file named by its first id that holds its last one.
+        """
         top = self.read().agg(F.max("id").alias("m")).first()["m"]
-        run_id = int(top or 0) + 1
-        while not workdir.write_new_text(self.spark, f"{self.claims}/{run_id}", ""):
-            run_id += 1
-        return run_id
+        first = int(top or 0) + 1
+        while not workdir.write_new_text(self.spark, f"{self.claims}/{first}", str(first + n - 1)):
+            first = int(workdir.read_text(self.spark, f"{self.claims}/{first}") or first) + 1
+        return first

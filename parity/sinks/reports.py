@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from parity.functions.render import FIELD_SEP, KEY_SEP, NULL_TOKEN, escape_report_text, report_row, value_text
@@ -25,10 +25,8 @@ def report_header(keys: Sequence[str], columns: Sequence[str]) -> str:
     return f"0;{KEY_SEP.join(keys)};{FIELD_SEP.join(columns)}"
 
 
-def diff_report_lines(compared: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                      schema: T.StructType) -> DataFrame:
-    """``(section, line)`` rows of the report: the header (0) and one body line (1) per non-match key."""
-    spark = compared.sparkSession
+def report_line(keys: Sequence[str], columns: Sequence[str], schema: T.StructType) -> Column:
+    """The report's line for a compared key; NULL when the key matches."""
     types = {f.name: f.dataType for f in schema.fields}
     key_text = F.concat_ws(KEY_SEP, *[F.coalesce(escape_report_text(value_text(F.col(k), types[k])),
                                                  F.lit(NULL_TOKEN)) for k in keys])
@@ -39,14 +37,18 @@ def diff_report_lines(compared: DataFrame, keys: Sequence[str], columns: Sequenc
                           [types[k] for k in keys] + [types[c] for c in value_cols])
 
     status = F.col("status")
-    body = (compared.where(status != MATCH).select(
-        F.lit(BODY_SECTION).alias("section"),
-        F.when(status == CHANGED, F.concat_ws(";", F.lit("0"), key_text, rendered("src_row"), rendered("dst_row")))
-        .when(status == SOURCE_ONLY, F.concat_ws(";", F.lit("1"), key_text, rendered("src_row")))
-        .when(status == DEST_ONLY, F.concat_ws(";", F.lit("2"), key_text, rendered("dst_row")))
-        .alias("line")))
-    header = spark.createDataFrame([(HEADER_SECTION, report_header(keys, list(keys) + value_cols))],
-                                   "section int, line string")
+    return (F.when(status == CHANGED, F.concat_ws(";", F.lit("0"), key_text, rendered("src_row"), rendered("dst_row")))
+            .when(status == SOURCE_ONLY, F.concat_ws(";", F.lit("1"), key_text, rendered("src_row")))
+            .when(status == DEST_ONLY, F.concat_ws(";", F.lit("2"), key_text, rendered("dst_row"))))
+
+
+def diff_report_lines(compared: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                      schema: T.StructType) -> DataFrame:
+    """``(section, line)`` rows of the report: the header (0) and one body line (1) per non-match key."""
+    body = compared.where(F.col("status") != MATCH).select(
+        F.lit(BODY_SECTION).alias("section"), report_line(keys, columns, schema).alias("line"))
+    ordered = list(keys) + [c for c in columns if c not in set(keys)]
+    header = compared.sparkSession.createDataFrame([(HEADER_SECTION, report_header(keys, ordered))], "section int, line string")
     return header.unionByName(body)
 
 

@@ -22,7 +22,6 @@ CASES = {
     "sample_verdict_drift": (sampling.sample_verdict_drift, sampling_sql.SAMPLE_VERDICT_DRIFT_SQL),
     "verify_sample": (verify.verify_sample_job, verify_sql.VERIFY_SAMPLE_SQL),
     "verify_count": (verify.verify_count_job, verify_sql.VERIFY_COUNT_SQL),
-    "append_audit": (verify.append_audit, verify_sql.APPEND_AUDIT_SQL),
     "write_diff_report": (verify.write_diff_report, verify_sql.WRITE_DIFF_REPORT_SQL),
     "sample_verify_cycle": (verify.sample_verify_cycle, verify_sql.SAMPLE_VERIFY_CYCLE_SQL),
 }
