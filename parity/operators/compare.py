@@ -224,3 +224,25 @@ def collapse_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = value_columns(df, keys)
     grouped = df.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_row"), F.count(F.lit(1)).alias("n"))
     return grouped.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns], "n")
+
+
+def compare_all_rows(src: DataFrame, dst: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys with rows that have no equal partner, comparing every row of a key and not just the kept one.
+
+    Columns: the keys, ``src_n`` and ``dst_n``; ``equal_rows`` (pairs of equal rows, as many as
+    possible), ``changed_rows`` (unpaired rows that both sides have), ``lost_rows`` and
+    ``extra_rows`` (what the source or the copy has beyond those).  Equal rows are counted,
+    never joined, so a key with a million rows makes no pairs.
+    """
+    keys = _check_keys(src, keys)
+    columns = keys + value_columns(src, keys)
+    src, dst = align_types(src, dst, columns)
+    types = {f.name: f.dataType for f in src.schema.fields}
+    side = lambda df, n: df.select(*[comparable(F.col(c), types[c]).alias(c) for c in columns], F.lit(n).alias("_side"))
+    count = lambda n: F.count_if(F.col("_side") == n)
+    rows = side(src, SRC_SIDE).unionByName(side(dst, DST_SIDE)).groupBy(*columns).agg(count(SRC_SIDE).alias("s"), count(DST_SIDE).alias("d"))
+    totals = rows.groupBy(*keys).agg(F.sum("s").alias("src_n"), F.sum("d").alias("dst_n"), F.sum(F.least("s", "d")).alias("equal_rows"))
+    lost, extra = F.col("src_n") - F.col("equal_rows"), F.col("dst_n") - F.col("equal_rows")
+    changed = F.least(lost, extra)
+    return totals.where((lost > 0) | (extra > 0)).select(
+        *keys, "src_n", "dst_n", "equal_rows", changed.alias("changed_rows"), (lost - changed).alias("lost_rows"), (extra - changed).alias("extra_rows"))

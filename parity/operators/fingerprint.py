@@ -71,7 +71,7 @@ def table_fingerprint_compare(src: DataFrame, dst: DataFrame) -> DataFrame:
     return fp.select(F.col("a_n").alias("src_rows"), F.col("b_n").alias("dst_rows"), same.alias("same_rows"))
 
 
-def _range_number(key: Column, width: int) -> Column:
+def range_number(key: Column, width: int) -> Column:
     """``floor(key / width)`` in 64-bit integer arithmetic, for any key."""
     width = F.lit(width).cast("bigint")
     below = (key < 0) & (F.pmod(key, width) != 0)
@@ -138,10 +138,10 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
         open_ranges = None
         for level in range(first, top + 1):
             width = fanout ** (top - level)
-            bucket = _range_number(F.col("_k"), width)
+            bucket = range_number(F.col("_k"), width)
             cur = rows.where(F.col("_k").isNotNull()).withColumn("_b", bucket)
             if open_ranges is not None:
-                parent = _range_number(F.col("_b"), fanout)
+                parent = range_number(F.col("_b"), fanout)
                 cur = cur.withColumn("_p", parent).join(open_ranges, "_p", "left_semi")
             is_leaf = (F.col("_rows") <= leaf_rows) | F.lit(width == 1)
             result = workdir.cut_lineage(fp_compare(cur, ["_b"]).select("_b", "_differs", is_leaf.alias("_leaf")))
@@ -171,7 +171,7 @@ def bisect_diff_ranges(src: DataFrame, dst: DataFrame, key: str, fanout: int = 1
         hits = [F.col(key).isNull()] if null_differs else []
         for i, (width, leaves, n_leaves) in enumerate(leaf_ranges):
             side = leaves.select(F.col("_b").alias(f"_b{i}"), F.lit(True).alias(f"_hit{i}"))
-            df = (df.withColumn(f"_b{i}", _range_number(F.col(key), width))
+            df = (df.withColumn(f"_b{i}", range_number(F.col(key), width))
                   .join(F.broadcast(side) if n_leaves <= BROADCAST_RANGES else side, f"_b{i}", "left"))
             hits.append(F.coalesce(F.col(f"_hit{i}"), F.lit(False)))
         return df.where(reduce(or_, hits)).select(*cols)

@@ -9,9 +9,11 @@ tables cost no more jobs than one large one.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from parity.functions.joins import small_side
 from parity.functions.render import FIELD_SEP, KEY_SEP, NULL_TOKEN, escape_report_text
+from parity.operators.alignment import SHARED
 from parity.operators.compare import CHANGED, MATCH, SOURCE_ONLY, status_expr
 from parity.operators.sampling import REGISTER_COLUMNS, VERDICT_CODES, verdict_comment
 from parity.sources.catalog import TABLE_COLUMNS
@@ -33,10 +35,26 @@ def keyed_lines(lines: DataFrame, gates: DataFrame) -> DataFrame:
     return lines.join(tables, TABLE_COLUMNS).select(*TABLE_COLUMNS, "side", "line", key.alias("key"))
 
 
+def shared_cells(lines: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Lines cut down to the columns that both sides have, in the source's order, with their ``key``.
+
+    ``aligned`` comes from ``alignment.align_columns``.  ``line`` is a list of cells here.  If the
+    source has no key columns, or the copy lacks one, all shared cells are the key.
+    """
+    shared = F.array_sort(F.filter("columns", lambda c: c["kind"].isin(*SHARED)))
+    whole = ~F.exists("columns", lambda c: c["is_key"]) | F.exists("columns", lambda c: c["is_key"] & c["copy_position"].isNull())
+    tables = small_side(aligned.select(*TABLE_COLUMNS, shared.alias("shared"), whole.alias("whole")))
+    position = lambda c: F.when(F.col("side") == 1, c["source_position"]).otherwise(c["copy_position"])
+    cells = lambda columns: F.transform(columns, lambda c: F.get(_cells("line"), position(c) - 1))
+    key = F.filter("shared", lambda c: c["is_key"] | F.col("whole"))
+    cut = lines.join(tables, TABLE_COLUMNS).select(*TABLE_COLUMNS, "side", cells(F.col("shared")).alias("cells"), cells(key).alias("key"))
+    return cut.withColumnRenamed("cells", "line")
+
+
 def compare_keyed_lines(keyed: DataFrame) -> DataFrame:
     """One row per table and key: ``src_n``, ``dst_n``, ``status`` and the kept lines ``src_row``, ``dst_row``.
 
-    Lines compare exactly, as text; a side keeps its greatest line of a key.
+    Lines (or lists of cells) compare exactly, as text; a side keeps its greatest line of a key.
     """
     on = lambda side: F.col("side") == side
     return keyed.groupBy(*TABLE_COLUMNS, "key").agg(
@@ -48,7 +66,8 @@ def compare_keyed_lines(keyed: DataFrame) -> DataFrame:
 def line_report(compared: DataFrame) -> Column:
     """The diff report's line for a key of :func:`compare_keyed_lines`; NULL when the key matches."""
     escaped = lambda cells: F.transform(cells, lambda c: F.when(c.isNull() | (c == NULL_TOKEN), NULL_TOKEN).otherwise(escape_report_text(c)))
-    row = lambda line: F.array_join(escaped(_cells(line)), FIELD_SEP)
+    split = isinstance(compared.schema["src_row"].dataType, T.ArrayType)
+    row = lambda line: F.array_join(escaped(F.col(line) if split else _cells(line)), FIELD_SEP)
     key, status = F.array_join(escaped(F.col("key")), KEY_SEP), F.col("status")
     return (F.when(status == MATCH, None).when(status == CHANGED, F.concat_ws(";", F.lit("0"), key, row("src_row"), row("dst_row")))
             .when(status == SOURCE_ONLY, F.concat_ws(";", F.lit("1"), key, row("src_row")))

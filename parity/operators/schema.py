@@ -15,7 +15,8 @@ FIELD_SEP = "\u0001"   # separator between column names in a gate comment
 LIST_SEP = "\r\n"      # separator between the source and the copy name lists
 
 
-def _column_lists(catalog: DataFrame) -> DataFrame:
+def column_lists(catalog: DataFrame) -> DataFrame:
+    """Per table and side: ``cols``, its columns (position, name, key flag) in order."""
     described = describe_columns(catalog)
     return described.groupBy(*TABLE_COLUMNS, "side").agg(
         F.array_sort(F.collect_list(F.struct("position", "column_name", "is_key"))).alias("cols"))
@@ -23,7 +24,7 @@ def _column_lists(catalog: DataFrame) -> DataFrame:
 
 def key_mask_per_table(catalog: DataFrame) -> DataFrame:
     """Per table and side: the 0/1 key mask, the key column names and the column count."""
-    lists = _column_lists(catalog)
+    lists = column_lists(catalog)
     return lists.select(
         *TABLE_COLUMNS, "side",
         F.array_join(F.transform("cols", lambda c: F.when(c["is_key"], "1").otherwise("0")), "").alias("key_mask"),
@@ -33,7 +34,7 @@ def key_mask_per_table(catalog: DataFrame) -> DataFrame:
 
 def table_gates(catalog: DataFrame) -> DataFrame:
     """Per table with source columns: ``schema_ok``, ``comment``, the source's ``columns``, ``key_columns`` and ``key_positions``."""
-    lists = _column_lists(catalog)
+    lists = column_lists(catalog)
     src = lists.where(F.col("side") == 1).select(*TABLE_COLUMNS, F.col("cols").alias("s"))
     dst = lists.where(F.col("side") == 2).select(*TABLE_COLUMNS, F.col("cols").alias("d"))
     joined = src.join(dst, TABLE_COLUMNS, "left")

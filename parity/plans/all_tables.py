@@ -10,7 +10,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from parity import workdir
@@ -18,6 +18,7 @@ from parity.functions.joins import small_side
 from parity.functions.render import FIELD_SEP, KEY_SEP
 from parity.functions.time import ntz
 from parity.operators import compare as cmp, many_tables as many, sampling as smp
+from parity.operators.alignment import EXTRA, MISSING, SHARED, align_columns
 from parity.operators.audit import AUDIT_SCHEMA, COUNT, DIFFERENT, EQUAL, FULL, SAMPLE, SCHEMA_MISMATCH
 from parity.operators.metrics import fraction_exprs
 from parity.operators.schema import gate_with_keys, table_gates
@@ -80,10 +81,14 @@ def count_all(tables: Tables, gates: DataFrame) -> DataFrame:
     return _union(counts)
 
 
-def _write_reports(outcomes: DataFrame, records: DataFrame, root: str) -> None:
-    """One report folder per record that names one, header and body as in any diff report."""
-    folder = F.element_at(F.split("diff_file_path", "/report="), -1).alias("report")
-    reported = small_side(records.where("diff_file_path is not null").select(*TABLE_COLUMNS, folder, "columns", "key_columns"))
+def _label(*more: Column) -> Column:
+    """A folder name for a table, safe on every file system."""
+    return F.concat_ws("_", *[F.regexp_replace(c, "[^A-Za-z0-9.-]", "_") for c in TABLE_COLUMNS], *more)
+
+
+def _write_reports(outcomes: DataFrame, tables: DataFrame, root: str) -> None:
+    """One folder ``report=<report>`` per row of ``tables``, header and body as in any diff report."""
+    reported = small_side(tables.select(*TABLE_COLUMNS, "report", "columns", "key_columns"))
     header = F.concat_ws(";", F.lit("0"), F.array_join("key_columns", KEY_SEP), F.array_join("columns", FIELD_SEP))
     lines = outcomes.where("report is not null").withColumnRenamed("report", "line").join(reported, TABLE_COLUMNS)
     both = (reported.select("report", F.lit(HEADER_SECTION).alias("section"), header.alias("line"))
@@ -121,7 +126,7 @@ def verify_all_tables(tables: Tables, audit: AuditLog, work: str, mode: int = FU
     figure = lambda column: F.when(ok, column)
     equal = (F.col("diff") == 0) & (F.col("uneven") == 0) if mode == FULL else F.col("source") == F.col("dest")
     fractions = fraction_exprs(F.col("match"), F.col("source"), F.col("dest"), F.col("diff")) if mode == FULL else [F.lit(None).cast("double")] * 2
-    label = F.concat_ws("_", *[F.regexp_replace(c, "[^A-Za-z0-9.-]", "_") for c in TABLE_COLUMNS], F.col("id").cast("string"))
+    report = F.when(ok & (F.col("diff") > 0), _label(F.col("id").cast("string")))
     records = rows.select(
         "id", *TABLE_COLUMNS, F.lit(mode).alias("compare_type"),
         F.when(~ok, SCHEMA_MISMATCH).when(equal, EQUAL).otherwise(DIFFERENT).alias("compare_result"),
@@ -129,10 +134,11 @@ def verify_all_tables(tables: Tables, audit: AuditLog, work: str, mode: int = FU
         figure(F.col("match")).alias("match_record_count"), figure(fractions[0]).alias("source_match_fraction"),
         figure(fractions[1]).alias("dest_match_fraction"), ntz(start_time).alias("compare_start_time"),
         figure(ntz(end_time)).alias("compare_end_time"),
-        F.when(ok & (F.col("diff") > 0), F.concat(F.lit(f"{reports}/report="), label)).alias("diff_file_path"), "comment", "columns", "key_columns")
+        F.concat(F.lit(f"{reports}/report="), report).alias("diff_file_path"), "comment", report.alias("report"), "columns", "key_columns")
     records = write_snapshot(records, f"{state}-records")
-    if mode == FULL and not records.where("diff_file_path is not null").isEmpty():
-        _write_reports(outcomes, records, reports)
+    differing = records.where("report is not null")
+    if not differing.isEmpty():
+        _write_reports(outcomes, differing, reports)
     audit.append(records, run_id)
     return spark.read.schema(AUDIT_SCHEMA).parquet(audit.path(run_id))
 
@@ -166,6 +172,36 @@ def verify_registered_samples(tables: Tables, register: DataFrame, audit: AuditL
     return checked
 
 
+def verify_shared_columns(catalog: DataFrame, lines: DataFrame, work: str) -> DataFrame:
+    """Full verification of tables that fail the schema gate, over the columns both sides still share.
+
+    One row per table with columns on both sides: the figures of a full
+    verification and the names that only one side has.  Each table that differs gets
+    a diff report of its shared columns under ``work``.
+    """
+    spark = catalog.sparkSession
+    failing = table_gates(catalog).where("not schema_ok").select(*TABLE_COLUMNS)
+    aligned = write_snapshot(align_columns(catalog).join(failing, TABLE_COLUMNS, "left_semi"), f"{work}/aligned")
+    compared = many.compare_keyed_lines(many.shared_cells(lines, aligned))
+    compared.select(*TABLE_COLUMNS, "status", "src_n", "dst_n", many.line_report(compared).alias("report")).write.parquet(f"{work}/outcomes")
+    outcomes = spark.read.parquet(f"{work}/outcomes")
+    names = lambda kind, position, name: F.transform(F.array_sort(F.transform(F.filter("columns", lambda c: c["kind"] == kind),
+                                                                              lambda c: F.struct(c[position], c[name]))), lambda c: c[name])
+    figures = aligned.join(many.summarize_tables(outcomes), TABLE_COLUMNS, "left").fillna(0, ["source", "dest", "match", "diff", "uneven"])
+    figures = write_snapshot(figures, f"{work}/figures")
+    shared = F.array_sort(F.filter("columns", lambda c: c["kind"].isin(*SHARED)))
+    named = lambda columns: F.transform(columns, lambda c: c["source_name"])
+    differing = figures.where("diff > 0").select(*TABLE_COLUMNS, _label().alias("report"), named(shared).alias("columns"),
+                                                 named(F.filter(shared, lambda c: c["is_key"])).alias("key_columns"))
+    if not differing.isEmpty():
+        _write_reports(outcomes, differing, f"{work}/reports")
+    equal = (F.col("diff") == 0) & (F.col("uneven") == 0)
+    return figures.select(
+        *TABLE_COLUMNS, F.when(equal, EQUAL).otherwise(DIFFERENT).alias("compare_result"), F.col("source").alias("source_record_count"),
+        F.col("dest").alias("dest_record_count"), F.col("match").alias("match_record_count"),
+        names(MISSING, "source_position", "source_name").alias("source_only_columns"), names(EXTRA, "copy_position", "copy_name").alias("copy_only_columns"))
+
+
 # --- workspace jobs -----------------------------------------------------------
 
 TABLE_LINES = "table_lines"
@@ -200,3 +236,12 @@ def verify_all_samples(spark: SparkSession, folder: str, work: str | None = None
     """Verify the registered keys of every table; the updated sample register."""
     work = work or workdir.new_run_folder(spark, "verify-samples")
     return verify_registered_samples(workspace_tables(spark, folder), ws.sample_register(spark, folder), _audit(spark, folder, work), work, now)
+
+
+def verify_drifted_tables(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Compare tables whose copy lists other columns than the source, over the columns they share."""
+    work = work or workdir.new_run_folder(spark, "verify-drifted")
+    tables = workspace_tables(spark, folder)
+    names = F.struct(*TABLE_COLUMNS)
+    typed = [F.struct(*[F.lit(v) for v in (t.instance, t.schema, t.table)]) for t in tables.typed]
+    return verify_shared_columns(tables.catalog.where(~names.isin(*typed)), tables.lines, work)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parity.operators import audit, schema
+from parity.operators import alignment, audit, schema
 from parity.plans import workspace as ws
 from parity.sources import catalog as cat
 
@@ -33,6 +33,11 @@ def schema_drift_detail(spark: SparkSession, folder: str) -> DataFrame:
     return schema.schema_drift_detail(ws.catalog(spark, folder))
 
 
+def align_drifted_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each difference between a table's column lists once, however many positions it shifts."""
+    return alignment.column_drift(alignment.align_columns(ws.catalog(spark, folder)))
+
+
 def latest_audit_per_table(spark: SparkSession, folder: str) -> DataFrame:
     """Most recent recorded verification of each table."""
     return audit.latest_per_table(ws.audit_history(spark, folder))
