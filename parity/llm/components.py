@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then smaller ones, to the least node in sight, until nothing
     changes; that takes about as many rounds as the logarithm of the longest path.
     """
-    summary = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+    # Edges are distinct, so equal counts and 128 equal bits of their hashes mean equal edges.
+    summary = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a", F.lit(1)))).first()
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before, now = None, summary(edges)
     while now != before:

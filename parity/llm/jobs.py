@@ -62,7 +62,7 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts per fixed kind, and where all of them are."""
     docs = read_texts(spark, folder)
     found = docs.select("doc_id", secrets.secret_finder(docs)("text").alias("found"))
-    base = F.filter("found", lambda s: s["kind"] != "tagged")
+    base = F.filter("found", lambda s: s["kind"].isin(*secrets.PATTERNS))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),

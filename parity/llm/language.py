@@ -8,6 +8,7 @@ of one language against the rest gives a score per language.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,10 +21,11 @@ from pyspark.sql.functions import pandas_udf
 LONGEST = 4
 # n-grams are hashed to this many numbers, so a text is one bit per number.
 BITS = 1 << 16
-# Bounds of the training sample: languages learned, texts of each, landmarks.
-MAX_LANGUAGES = 200
+# The training sample: texts of each language, about as many in all, and landmarks.  With many
+# languages each has fewer texts, but LANDMARKS_EACH landmarks at least.
 TEXTS_PER_LANGUAGE = 300
-LANDMARKS = 160
+SAMPLE_TEXTS = 6000
+LANDMARKS, LANDMARKS_EACH = 160, 2
 # Texts whose n-gram bits are held and multiplied at once.
 TEXTS_AT_ONCE = 64
 UNDETERMINED = "und"
@@ -78,7 +80,7 @@ class LanguageModel:
         """
         languages = sorted(set(labels))
         order = pd.Series(labels).groupby(labels).cumcount().argsort(kind="stable").to_numpy()
-        chosen = np.sort(order[:LANDMARKS])
+        chosen = np.sort(order[:max(LANDMARKS, LANDMARKS_EACH * len(languages))])
         grams = np.flatnonzero(presence[chosen].any(axis=0))
         own = np.sqrt(presence[chosen].sum(axis=1))
         landmarks = (presence[chosen][:, grams] / own[:, None]).astype(np.float32).T
@@ -104,14 +106,15 @@ class LanguageModel:
 def training_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
     """N-gram bits and labels of a bounded sample of ``docs`` (``doc_id, text, lang``).
 
-    The ``MAX_LANGUAGES`` most frequent labels take part, each with about
-    ``per_language`` rows, chosen by a hash.  Only the bits leave the executors.
+    Every label takes part with about ``per_language`` rows, chosen by a hash, or fewer
+    if there are many labels.  Only the bits leave the executors.
     """
-    counts = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    share = {r["lang"]: min(1.0, 1.2 * per_language / r["count"]) for r in counts.collect()}
+    counts = {r["lang"]: r["count"] for r in docs.where("lang is not null").groupBy("lang").count().collect()}
+    per_language = min(per_language, max(2 * LANDMARKS_EACH, SAMPLE_TEXTS // max(1, len(counts))))
+    share = {lang: min(1.0, 1.2 * per_language / n) for lang, n in sorted(counts.items())}
     if not share:
         return np.zeros((0, BITS), dtype=bool), []
-    shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
+    shares = F.from_json(F.lit(json.dumps(share)), "map<string,double>")
     place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 40)) / float(1 << 40)
 
     @pandas_udf("binary")

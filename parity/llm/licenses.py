@@ -248,8 +248,8 @@ class Detection:
 def detect(lowered: bytes, rules: Iterable[Rule]) -> tuple[list[Detection], list[Detection]]:
     """``(notices, licenses)`` in a lower-cased text.
 
-    Licenses are taken in order of priority, then length, then rule order; one
-    that lies inside a license already taken is dropped.
+    A license is dropped when it lies inside another one of higher priority, or of
+    the same priority if that is longer or comes first in rule order.
     """
     present: dict[bytes, bool] = {}
     notices, others = [], []
@@ -260,10 +260,13 @@ def detect(lowered: bytes, rules: Iterable[Rule]) -> tuple[list[Detection], list
             (notices if rule.notice else others).extend(
                 Detection(rule, *m.span("name" if "name" in rule.pattern.groupindex else 0)) for m in rule.pattern.finditer(lowered))
     kept: list[Detection] = []
-    for d in sorted(others, key=lambda d: (-d.rule.priority, d.start - d.end, d.start)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+    # How far the detections so far reach, by priority; all of them start no later than the next.
+    reach: dict[int, int] = {}
+    for d in sorted(others, key=lambda d: (d.start, -d.end, -d.rule.priority)):
+        if all(end < d.end for priority, end in reach.items() if priority >= d.rule.priority):
             kept.append(d)
-    return sorted(notices, key=lambda d: d.start), sorted(kept, key=lambda d: d.start)
+        reach[d.rule.priority] = max(reach.get(d.rule.priority, 0), d.end)
+    return sorted(notices, key=lambda d: d.start), kept
 
 
 FOUND_TYPE = ("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "

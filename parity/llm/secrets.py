@@ -1,19 +1,22 @@
-"""Credentials in texts: fixed patterns, and a tagger that learns from them.
+"""Credentials in texts: fixed patterns, and a tagger for those that no pattern describes.
 
 The tagger sees the shape of tokens, their neighbours and traits of the whole
-text, never the patterns themselves, so it also finds secrets that no pattern
-describes.
+text.  It learns from the patterns' matches, and from made-up secrets of many forms
+that are planted into ordinary passages next to harmless look-alikes.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+from random import Random
+from string import ascii_letters, ascii_lowercase, digits
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from parity.llm.crf import BUCKETS, ChainTagger, best_path
@@ -27,7 +30,7 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
-KINDS = (*PATTERNS, "tagged")
+KINDS = (*PATTERNS, "quoted", "tagged")
 # Bounds of the training sample: rows looked at, pieces used, characters around a match.
 SAMPLE_ROWS = 40_000
 SAMPLE_PIECES = 3_000
@@ -69,39 +72,56 @@ def quoted_values(text: str) -> list[tuple[int, int]]:
     return [m.span(3) for m in _quoted.finditer(text) if _secret_value.match(m[3])]
 
 
-def _outside(span: tuple[int, int], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The parts of ``span`` that no range of ``taken`` covers."""
-    at, last = span
-    for start, end in sorted(taken):
-        if at < min(start, last):
-            yield at, min(start, last)
-        at = max(at, end)
-    if at < last:
-        yield at, last
+class Ranges:
+    """Ranges of a text, joined where they overlap or touch."""
 
+    def __init__(self, ranges: Iterable[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(ranges):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
 
-def beyond_matches(text: str, tagged: list[tuple[int, int]], matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """What quoted values and tagged runs of tokens add to the pattern matches.
+    def touch(self, start: int, end: int) -> bool:
+        at = bisect_left(self.ends, start)
+        return at < len(self.starts) and self.starts[at] <= end
+
+    def gaps(self, start: int, end: int) -> Iterator[tuple[int, int]]:
+        """The parts from ``start`` to ``end`` that no range covers."""
+        at = bisect_right(self.ends, start)
+        while start < end:
+            stop = min(end, self.starts[at]) if at < len(self.starts) else end
+            if start < stop:
+                yield start, stop
+            start = self.ends[at] if at < len(self.ends) else end
+            at += 1
+
+
+def beyond_matches(text: str, tagged: list[tuple[int, int]], matches: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """What quoted values and tagged runs of tokens add to the pattern matches: ``(start, end, kind)``.
 
     Quotes and spaces at the ends of a tagged part are no secret.
     """
     values = quoted_values(text)
-    taken = matches + values
-    found = [part for value in values for part in _outside(value, matches)]
+    matched, taken = Ranges(matches), Ranges(matches + values)
+    found = [(*part, "quoted") for value in values for part in matched.gaps(*value)]
     for a, b in tagged:
-        if b - a >= LEAST_TAGGED or any(a <= end and start <= b for start, end in taken) or _after_name.search(text, max(0, a - CONTEXT), a):
-            for start, end in _outside((a, b), taken):
+        if b - a >= LEAST_TAGGED or taken.touch(a, b) or _after_name.search(text, max(0, a - CONTEXT), a):
+            for start, end in taken.gaps(a, b):
                 part = text[start:end]
                 start += len(part) - len(part.lstrip("\"' \t\r\n"))
                 end -= len(part) - len(part.rstrip("\"' \t\r\n"))
                 if start < end:
-                    found.append((start, end))
+                    found.append((start, end, "tagged"))
     return found
 
 
 def _shape(token: str) -> str:
     """Kinds of characters in order, repeats folded: ``Ab12-x`` -> ``Aa0-a``."""
-    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token[:80]]
+    kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token]
     return "".join(k for k, before in zip(kinds, ["", *kinds]) if k != before)[:12]
 
 
@@ -119,9 +139,9 @@ def describe_token(token: str) -> tuple[int, int, int, int]:
     if token.isalpha() and len(token) < 20:
         shape, mixture, word = _PLAIN[token[0].isupper()]
         return shape, mixture, _feature("w", token.lower()) if len(token) <= 8 else word, size
-    digits = sum(map(str.isdigit, token))
-    mixture = (digits > 0, digits < len(token), token.isupper(), token.islower(), token.isascii(), len(set(token)) * 3 > len(token), len(token) > 14)
-    return _feature("s", _shape(token)), _feature("m", mixture), _feature("w", token if len(token) <= 8 and not digits else "long"), size
+    numerals = sum(map(str.isdigit, token))
+    mixture = (numerals > 0, numerals < len(token), token.isupper(), token.islower(), token.isascii(), len(set(token)) * 3 > len(token), len(token) > 14)
+    return _feature("s", _shape(token)), _feature("m", mixture), _feature("w", token if len(token) <= 8 and not numerals else "long"), size
 
 
 def text_traits(text: str) -> tuple[float, float, float]:
@@ -151,22 +171,73 @@ def training_pieces(docs: DataFrame) -> list[tuple[str, list[float]]]:
     share = min(1.0, SAMPLE_ROWS / max(1, total))
     pieces = (docs.where(mark < int(share * (1 << 40))).select(F.explode(cut("text", mark)).alias("p")).select("p.*")
               .dropDuplicates(["piece"]))
-    chosen = pieces.orderBy(F.desc("found"), F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES)
-    return [(r["piece"], r["traits"]) for r in chosen.collect()]
+    order = Window.partitionBy("found").orderBy(F.xxhash64("piece"), "piece")
+    chosen = pieces.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PIECES // 2)
+    return [(r["piece"], r["traits"]) for r in chosen.orderBy(F.desc("found"), "rank").collect()]
+
+
+def _made_up(rng: Random) -> tuple[str, str, str]:
+    """Text before a secret, a secret in one of many forms, and text after it; all are random."""
+    letters, lower = ascii_letters + digits, ascii_lowercase + digits
+    some = lambda signs, least, most: "".join(rng.choices(signs, k=rng.randint(least, most)))
+    form = rng.randrange(8)
+    if form == 0:  # A key that names its issuer.
+        return "", some(ascii_lowercase, 2, 5) + rng.choice("_-") + some(letters, 16, 44), ""
+    if form == 1:
+        return "", "-".join([some(ascii_lowercase, 3, 5), *(some(digits if i else letters, 9, 24) for i in range(2))]), ""
+    if form == 2:
+        return "", some(letters + "+/", 30, 64), ""
+    if form == 3:
+        return "", some(rng.choice(["0123456789ABCDEF", "0123456789abcdef"]), 24, 64), ""
+    if form == 4:  # Three parts, as signed tokens have.
+        return "", ".".join(some(letters + "_-", 16, 40) for _ in range(3)), ""
+    if form == 5:
+        return f"{some(ascii_lowercase, 4, 8)}://{some(ascii_lowercase, 4, 9)}:", some(letters, 8, 20), f"@{some(ascii_lowercase, 4, 9)}.{some(ascii_lowercase, 2, 3)}"
+    name = rng.choice(["pwd", "pass", "key", "auth", "credential", "private", "access"])
+    name = rng.choice([name, name.upper(), f"{some(ascii_lowercase, 2, 4)}_{name}".upper()])
+    return name + rng.choice(["=", ": ", " = "]), some(letters if form == 6 else lower, 12, 32), ""
+
+
+def _harmless(rng: Random) -> str:
+    """Text that looks a little like a secret and is none: addresses, names, numbers, dates."""
+    word = lambda: "".join(rng.choice("bdfklmnprstv") + rng.choice("aeiou") for _ in range(rng.randint(2, 5)))
+    number = lambda least, most: "".join(rng.choices(digits, k=rng.randint(least, most)))
+    return rng.choice([
+        lambda: f"https://{word()}.org/{word()}/{word()}-{number(1, 4)}", lambda: f"{word()}.{word()}@{word()}.com", lambda: number(6, 16),
+        lambda: f"20{number(2, 2)}-{number(2, 2)}-{number(2, 2)}T{number(2, 2)}:{number(2, 2)}", lambda: "_".join(word() for _ in range(4)),
+        lambda: "".join(word().title() for _ in range(4)), lambda: "-".join([word(), word(), number(1, 3)]), lambda: word() * 3,
+        lambda: f"{word()}={word()}", lambda: f"+{number(2, 2)} {number(3, 4)} {number(6, 8)}", lambda: f"/{word()}/{word()}/{word()}{number(1, 2)}.txt"])()
+
+
+def plant(text: str, rng: Random) -> tuple[str, list[tuple[int, int]]]:
+    """The text with a made-up secret and something harmless between its words, and where the secret is."""
+    before, secret, after = _made_up(rng)
+    places = sorted(rng.choices([0, len(text), *(m.start() for m in re.finditer(r"\s", text))], k=2))
+    first, middle, last = text[:places[0]], text[places[0]:places[1]], text[places[1]:]
+    if rng.random() < 0.5:
+        first += f" {_harmless(rng)}"
+    else:
+        last = f" {_harmless(rng)}{last}"
+    start = len(first) + len(middle) + 1 + len(before)
+    return f"{first}{middle} {before}{secret}{after} {last}", [(start, start + len(secret))]
 
 
 class SecretTagger:
     """Tags tokens as outside (0), beginning (1) or inside (2) of a secret."""
 
     def __init__(self, pieces: list[tuple[str, list[float]]]):
-        tokens, tags = [], []
-        for text, _ in pieces:
+        """Learn from pieces of texts: pattern matches in them, and made-up secrets in two of three pieces without."""
+        rng, tokens, tags = Random(17), [], []
+        for i, (text, _) in enumerate(pieces):
             spans = quoted_values(text) + [(a, b) for _, _, _, a, b in pattern_matches(text)]
-            found = list(_token.finditer(text))
-            own = []
+            if not spans and i % 3:
+                text, spans = plant(text, rng)
+            secret = Ranges(spans)
+            found, own = list(_token.finditer(text)), []
             for m in found:
-                hit = next(((a, b) for a, b in spans if a < m.end() and m.start() < b), None)
-                own.append(0 if hit is None else 1 if m.start() <= hit[0] else 2)
+                at = bisect_right(secret.ends, m.start())
+                inside = at < len(secret.starts) and secret.starts[at] < m.end()
+                own.append(0 if not inside else 1 if m.start() <= secret.starts[at] else 2)
             tokens.append([m.group() for m in found])
             tags.append(own)
         self.tagger = ChainTagger(3, describe_token, text_features=3).fit(tokens, tags, [t for _, t in pieces] or None, epochs=8)
@@ -194,12 +265,25 @@ class SecretTagger:
         return spans
 
 
+def find_spans(text: str, tagged: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
+    """``(start, end, kind)`` of all secrets, given the tagged ranges, by start, then kind."""
+    spans = [(a, b, kind) for a, b, kind, _, _ in pattern_matches(text)]
+    spans += beyond_matches(text, tagged, [(a, b) for a, b, _ in spans])
+    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+
+
+def masked(text: str, spans: Iterable[tuple[int, int, str]]) -> str:
+    """The text with ``MASK`` for every range; ranges that overlap or touch count as one."""
+    secret = Ranges((a, b) for a, b, _ in spans)
+    return MASK.join(text[a:b] for a, b in zip([0, *secret.ends], [*secret.starts, len(text)]))
+
+
 def secret_finder(docs: DataFrame):
     """Learn from ``docs``; return a column function ``text -> array of (start, end, kind)``.
 
     Ranges are code points, end exclusive, ordered by start, then kind.  A kind
-    with a fixed pattern covers its whole match; ``tagged`` ones are secrets, or parts
-    of them, that lie outside all matches.  Null and empty texts have none.
+    with a fixed pattern covers its whole match; ``quoted`` and ``tagged`` ones are secrets,
+    or parts of them, that lie outside all matches.  Null and empty texts have none.
     """
     model = SecretTagger(training_pieces(docs.select("doc_id", "text")))
 
@@ -207,26 +291,21 @@ def secret_finder(docs: DataFrame):
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             whole = [t or "" for t in texts]
-            found = []
-            for text, tagged in zip(whole, model.find(whole)):
-                spans = [(a, b, kind) for a, b, kind, _, _ in pattern_matches(text)]
-                spans += [(a, b, KINDS[-1]) for a, b in beyond_matches(text, tagged, [(a, b) for a, b, _ in spans])]
-                found.append([{"start": a, "end": b, "kind": k} for a, b, k in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))])
-            yield pd.Series(found, dtype=object)
+            yield pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in find_spans(text, tagged)]
+                             for text, tagged in zip(whole, model.find(whole))], dtype=object)
 
     return find
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with every found range replaced by ``MASK``; overlapping ranges count as one.
+def secret_masker(docs: DataFrame):
+    """Learn from ``docs``; return a column function that masks all secrets of a text; null stays null."""
+    model = SecretTagger(training_pieces(docs.select("doc_id", "text")))
 
-    A null text stays null; a text with null or no ranges stays as it is.
-    """
-    def cover(done: Column, span: Column) -> Column:
-        kept = F.concat(done["clean"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(MASK))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], kept).otherwise(done["clean"]).alias("clean"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("clean"))
-    rest = lambda done: F.concat(done["clean"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.coalesce(F.aggregate(spans, begin, cover, rest), text)
+    @pandas_udf("string")
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            whole = [t or "" for t in texts]
+            yield pd.Series([None if old is None else masked(text, find_spans(text, tagged))
+                             for old, text, tagged in zip(texts, whole, model.find(whole))], dtype=object)
+
+    return mask

@@ -13,18 +13,20 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from parity.functions.joins import small_side
 from parity.llm.crf import BUCKETS, ChainTagger, marginals
 from parity.llm.words import lower_ascii, split_words, word_spans
 
-# Bounds of the training sample: documents of each label, and characters of one.
+# Bounds of the training sample: documents of each label, and characters of one.  A longer
+# text is represented by PASSAGES of it, evenly spaced from its beginning to its end.
 TEXTS_PER_LABEL = 1500
 LONGEST_TEXT = 20_000
-# Words of one training piece.
-PIECE = 48
+PASSAGES = 20
+# Words of one training piece, and of a section in which a word counts once.
+PIECE, SECTION = 48, 500
 # Bytes of the beginnings of words that count as features.
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -45,7 +47,7 @@ def telling_stems(texts: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
     A stem is counted once for each pair of a word before it and a word with it,
     so copies of one text don't make their words telling.  It is telling when so
     many places would hardly ever fall into toxic texts by chance, and at most one
-    clean text holds it for every 20 places.
+    section of a clean text holds it for every 20 places.
     """
     places: dict[bytes, set[tuple[bytes, bytes]]] = {}
     clean: Counter = Counter()
@@ -57,7 +59,8 @@ def telling_stems(texts: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
                 for stem in stems(pair[1]):
                     places.setdefault(stem, set()).add(pair)
         else:
-            clean.update({stem for word in set(words) for stem in stems(word)})
+            for start in range(0, len(words), SECTION):
+                clean.update({stem for word in set(words[start:start + SECTION]) for stem in stems(word)})
     if not all(sizes):
         return set()
     least = (np.log(len(places)) + 3) / np.log(sum(sizes) / sizes[1])
@@ -71,6 +74,14 @@ def training_pieces(words: list[bytes], telling: set[bytes], size: int = PIECE)
     return [(p, t) for i, (p, t) in enumerate(zip(pieces, tags)) if any(t) or i == len(pieces) // 2]
 
 
+def passages(text: Column) -> Column:
+    """The text, or passages of it with ``LONGEST_TEXT`` characters in all."""
+    size = LONGEST_TEXT // PASSAGES
+    start = lambda i: (i * (F.length(text) - size) / (PASSAGES - 1)).cast("int") + 1
+    cut = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring(text, start(i), F.lit(size)))
+    return F.when(F.length(text) <= LONGEST_TEXT, text).otherwise(F.array_join(cut, " "))
+
+
 def training_texts(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL) -> tuple[list[str], list[bool], float]:
     """A bounded sample of labelled texts, about ``per_label`` of each label, and the share of toxic ones.
 
@@ -81,7 +92,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PE
     share = F.when(F.col("toxic") > 0, min(1.0, per_label / sizes.get(True, 1))).otherwise(min(1.0, per_label / sizes.get(False, 1)))
     place = F.pmod(F.xxhash64("doc_id", F.lit("labelled")), F.lit(1 << 40)) / float(1 << 40)
     chosen = marked.where(place < share).groupBy("doc_id").agg((F.max("toxic") > 0).alias("bad"))
-    rows = (docs.where(F.length("text") <= LONGEST_TEXT).join(small_side(chosen), "doc_id")
+    rows = (docs.where("text is not null").join(small_side(chosen), "doc_id").select(passages(F.col("text")).alias("text"), "bad")
             .groupBy("text").agg(F.max("bad").alias("bad"))
             .orderBy(F.xxhash64("text"), "text").limit(3 * per_label).collect())
     return [r["text"] for r in rows], [r["bad"] for r in rows], sizes.get(True, 0) / max(1, sum(sizes.values()))

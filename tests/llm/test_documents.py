@@ -111,9 +111,9 @@ def test_secrets_keep_every_pattern_match_and_learn_their_shape(spark):
     rows = [(i, f"{prose(i, 20)} password={key()} {prose(i, 9)}" if i % 2 else f"{prose(i, 20)} AKIA{key().upper()} ka", None, None, 0) for i in range(80)]
     docs = documents(spark, rows + corpus(6))
     find = secrets.secret_finder(docs)
-    for r in docs.select("text", find("text").alias("f"), secrets.redact(F.col("text"), find("text")).alias("clean")).collect():
+    for r in docs.select("text", find("text").alias("f"), secrets.secret_masker(docs)("text").alias("clean")).collect():
         expected = [(a, b, k) for a, b, k, _, _ in secrets.pattern_matches(r.text or "")]
-        assert [tuple(s) for s in r.f if s.kind != "tagged"] == expected
+        assert [tuple(s) for s in r.f if s.kind in secrets.PATTERNS] == expected
         assert (r.clean is None) == (r.text is None)
         assert not r.f or "[SECRET]" in r.clean
     tagger = secrets.SecretTagger(secrets.training_pieces(docs))
@@ -127,7 +127,7 @@ def test_secrets_are_covered_to_their_end():
     def parts(text, *tagged):
         matches = [(a, b) for a, b, _, _, _ in secrets.pattern_matches(text)]
         spans = [(text.index(t), text.index(t) + len(t)) for t in tagged]
-        return [text[a:b] for a, b in secrets.beyond_matches(text, spans, matches)]
+        return [text[a:b] for a, b, _ in secrets.beyond_matches(text, spans, matches)]
 
     assert parts('password="Winter!2024#long" ka') == ["!2024#long"]
     assert parts('password="Winter!2024#long" ka', 'Winter!2024#long"') == ["!2024#long"]
@@ -141,11 +141,61 @@ def test_secrets_are_covered_to_their_end():
 def test_redaction_leaves_no_rest_of_a_password(spark):
     # Invented passwords.
     docs = documents(spark, [(i, f'{prose(i, 20)} password="Winter!{i}#long" {prose(i, 5)}', None, None, 0) for i in range(40)])
-    for r in docs.select("text", secrets.redact(F.col("text"), secrets.secret_finder(docs)("text")).alias("clean")).collect():
+    for r in docs.select("text", secrets.secret_masker(docs)("text").alias("clean")).collect():
         assert "Winter" not in r.clean and "#long" not in r.clean
         assert r.clean.endswith(r.text.rsplit('"', 1)[1])
 
 
+def test_secrets_without_a_pattern_are_found():
+    """Invented keys of forms that no pattern describes, and ordinary text with numbers, names and addresses."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    some = lambda n, signs=letters: "".join(rng.choices(signs, k=n))
+    forms = [lambda: "ghp_" + some(36), lambda: f"xoxb-{some(11, '0123456789')}-{some(24)}", lambda: some(40, letters + "+/"),
+             lambda: some(40, "0123456789ABCDEF"), lambda: f"DB_PWD={some(16)}", lambda: f"mysql://shop:{some(14)}@db.shop.org"]
+    tagger = secrets.SecretTagger([(prose(i, 40), list(secrets.text_traits(prose(i, 40)))) for i in range(600)])
+    for form in forms:
+        texts = [f"{prose(i, 12)} {form()} {prose(i, 8)}" for i in range(1000, 1050)]
+        assert sum(bool(secrets.find_spans(t, tagged)) for t, tagged in zip(texts, tagger.find(texts))) >= 40
+    clean = [f"{prose(i, 30)} {extra} {prose(i, 9)}" for i in range(2000, 2020) for extra in (
+        "https://kalomi.org/ka/lo-12", "ka.lo@kalomi.org", "2024-05-17T10:20", "+49 170 1234567", "ka_lo_mi_ru", "12345678", "KaLoMiRuTen")]
+    assert sum(bool(secrets.find_spans(t, tagged)) for t, tagged in zip(clean, tagger.find(clean))) <= len(clean) // 50
+
+
+def test_masking_joins_what_overlaps():
+    spans = [(0, 2, "a"), (1, 4, "b"), (4, 5, "c"), (7, 9, "a")]
+    assert secrets.masked("0123456789", spans) == "[SECRET]56[SECRET]9" and secrets.masked("ka", []) == "ka"
+
+
+def seconds(work, *args):
+    from time import process_time
+    start = process_time()
+    work(*args)
+    return process_time() - start
+
+
+def test_long_texts_cost_in_proportion():
+    """Eight times the text with thousands of finds takes about eight times as long, not 64 times."""
+    rules = licenses.license_rules()
+    notice = b"licensed under the apache license version 2.0 ka lo "
+    key = 'password="Winter!2024#long" token=abcdef12 ka '  # Invented.
+    find = lambda text: secrets.masked(text, secrets.find_spans(text, [m.span() for m in re.finditer("long|ka", text)]))
+    for work, args in ((lambda n: licenses.detect(notice * n, rules), 500), (lambda n: find(key * n), 1000)):
+        work(args)
+        assert seconds(work, 8 * args) < 24 * max(seconds(work, args), 0.01)
+
+
+def test_detections_inside_stronger_or_longer_ones_are_dropped():
+    text = b"licensed under the apache license version 2.0 and the mit license, spdx-license-identifier: mit " * 3
+    rules = licenses.license_rules()
+    found = [licenses.Detection(r, *m.span("name" if "name" in r.pattern.groupindex else 0)) for r in rules if not r.notice for m in r.pattern.finditer(text)]
+    kept = []
+    for d in sorted(found, key=lambda d: (-d.rule.priority, d.start - d.end, d.start)):
+        if not any(k.start <= d.start and d.end <= k.end for k in kept):
+            kept.append(d)
+    assert kept and sorted(kept, key=lambda d: (d.start, d.end)) == sorted(licenses.detect(text, rules)[1], key=lambda d: (d.start, d.end))
+
+
 def test_pattern_rules():
     text = "Secret: abcde token='a_b-c.d' API_KEY=abcdef " + "AKIA" + "B" * 15 + " " + "f" * 24
     assert [(text[a:b], k) for a, b, k, _, _ in secrets.pattern_matches(text)] == [
@@ -251,3 +301,24 @@ def test_chats_read_back_exactly(spark, codec):
     for r in formatted.collect():
         assert [t for t in r.tokens if t in marks] == [codec.start, codec.end]
     assert chat.summarize_conversations(formatted.limit(0), codec).count() == 0
+
+
+def test_long_labelled_texts_train_the_toxicity_model(spark):
+    # Invented insults in texts that are all longer than the sample takes of one.
+    insult = lambda i: ["zukork", "zukorkin", "vradnul", "vradnulo"][i % 4]
+    text = lambda i, bad: " ".join(w if j % 40 or not bad else insult(i + j // 40) for j, w in enumerate(prose(i, 5000).split()))
+    docs = documents(spark, [(i, text(i, i % 2), None, None, 0) for i in range(40)])
+    assert docs.where(F.length("text") <= toxicity.LONGEST_TEXT).count() == 0
+    score = toxicity.toxicity_scorer(docs, spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int"))
+    unseen = documents(spark, [(i, text(i, i % 2), None, None, 0) for i in range(100, 110)])
+    assert all((r.score > 0.5) == bool(r.doc_id % 2) for r in unseen.select("doc_id", score("text")["score"].alias("score")).collect())
+
+
+def test_every_language_is_learned(spark):
+    """250 made-up languages, each with letters of its own."""
+    text = lambda i, n: " ".join(chr(0x4E00 + 7 * i + n % 3) + chr(0x4E00 + 7 * i + 3 + n % 4) for n in range(n, n + 12))
+    docs = documents(spark, [(i * 10 + n, text(i, n), f"l{i}", None, 0) for i in range(250) for n in range(5)])
+    detect = language.language_detector(docs)
+    unseen = documents(spark, [(i, text(i, 7), None, None, 0) for i in range(250)])
+    found = unseen.select("doc_id", detect("text")["lang"].alias("lang")).collect()
+    assert sum(r.lang == f"l{r.doc_id}" for r in found) >= 240
