@@ -16,10 +16,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from parity.llm.crf import BUCKETS, ChainTagger, best_path
+from parity.llm.storage import stored
 
 # The name of a credential, up to its value.
 _NAMED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
@@ -160,7 +161,7 @@ def _pieces(text: str | None, mark: int) -> list[tuple[str, list[float], bool]]:
 
 
 def training_pieces(docs: DataFrame) -> list[tuple[str, list[float]]]:
-    """Bounded pieces from a bounded sample of texts, chosen by a hash; those with matches first."""
+    """Bounded pieces from a bounded sample of texts, chosen by a hash: as many with matches as without, if there are."""
     total = docs.count()
     mark = F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 40))
 
@@ -171,9 +172,9 @@ def training_pieces(docs: DataFrame) -> list[tuple[str, list[float]]]:
     share = min(1.0, SAMPLE_ROWS / max(1, total))
     pieces = (docs.where(mark < int(share * (1 << 40))).select(F.explode(cut("text", mark)).alias("p")).select("p.*")
               .dropDuplicates(["piece"]))
-    order = Window.partitionBy("found").orderBy(F.xxhash64("piece"), "piece")
-    chosen = pieces.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_PIECES // 2)
-    return [(r["piece"], r["traits"]) for r in chosen.orderBy(F.desc("found"), "rank").collect()]
+    pieces = stored(pieces, "secret-pieces")
+    first = lambda rows: rows.orderBy(F.xxhash64("piece"), "piece").limit(SAMPLE_PIECES // 2).collect()
+    return [(r["piece"], r["traits"]) for r in first(pieces.where("found")) + first(pieces.where("not found"))]
 
 
 def _made_up(rng: Random) -> tuple[str, str, str]:
