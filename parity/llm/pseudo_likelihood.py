@@ -2,9 +2,10 @@
 
 A small network reads two words before and two after a hidden word and gives a
 probability to every entry of the vocabulary: a frequent word, or a class of rarer
-ones.  A rarer word's probability is that of its class times the word's share of
-the class, taken from the counts of all words.  A document's score is the sum of
-the log-probabilities of its words, each hidden in turn.
+ones.  It does so in two steps, first for the entry's group, then within that
+group, so most entries are never looked at.  A rarer word's probability is that of
+its class times the word's share of the class, taken from the counts of all words.
+A document's score is the sum of the log-probabilities of its words, each hidden in turn.
 """
 
 from __future__ import annotations
@@ -12,28 +13,30 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.functions import pandas_udf
 
 from parity.llm.storage import stored
 from parity.llm.words import split_words
 
 # Vocabulary: the most frequent words, then classes that rarer words fall into.
-FREQUENT, RARE = 224, 32
-ENTRIES = FREQUENT + RARE
+GROUPS, MEMBERS = 16, 32
+ENTRIES = GROUPS * MEMBERS
+RARE = MEMBERS
+FREQUENT = ENTRIES - RARE
 # Workers hold the shares of words that make up one in LISTED of all words or more
 # (so at most LISTED words); the shares of all others are joined.
-LISTED = 50_000
+LISTED = 200_000
 # Stands for the words outside a document.
 OUTSIDE = ENTRIES
 REACH = 2
 WIDTH = 16
 # Passes over the corpus; each hides one word in ROUNDS, and together they hide every word.
 ROUNDS = 2
-BATCH = 1024
+BATCH = 8192
 # Tasks that add up the networks trained on the parts of the corpus.
 MERGERS = 64
 
@@ -44,21 +47,24 @@ def _rare_entry(word: bytes) -> int:
 
 @dataclass
 class Vocabulary:
-    """Word -> entry.  A word not listed falls into a class by its length and last letter.
+    """The entry of each listed word, and its log-probability within the entry.
 
-    ``shares`` has the log-probability of each listed word within its entry.
+    A word that isn't listed falls into a class by its length and last letter.
     """
 
-    entries: dict[bytes, int]
+    places: dict[bytes, int]
+    entries: np.ndarray
+    shares: np.ndarray
     counts: np.ndarray
-    shares: dict[bytes, float]
 
-    def numbers(self, text: str | None) -> list[int]:
-        return self.numbers_of(split_words(text))
-
-    def numbers_of(self, words: list[bytes]) -> list[int]:
-        known = self.entries.get
-        return [n if (n := known(w, -1)) >= 0 else _rare_entry(w) for w in words]
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Entry and share of each word, and the words that aren't listed, whose shares are 0."""
+        place = np.fromiter(map(self.places.get, words, repeat(len(self.places))), dtype=np.int64, count=len(words))
+        entries, shares = self.entries[place], self.shares[place]
+        rare = np.flatnonzero(place == len(self.places))
+        unlisted = [words[i] for i in rare]
+        entries[rare] = [_rare_entry(w) for w in unlisted]
+        return entries, shares, unlisted
 
 
 def count_all_words(docs: DataFrame) -> DataFrame:
@@ -94,23 +100,45 @@ def build_vocabulary(docs: DataFrame, words: DataFrame | None = None) -> Vocabul
         counts[r["entry"]] -= r["n"]
     entries = {bytes(r["word"]): r["entry"] for r in listed} | {bytes(r["word"]): i for i, r in enumerate(top)}
     seen = {bytes(r["word"]): r["n"] for r in [*listed, *top]}
+    # The last place stands for all words that aren't listed.
+    entry = np.array([*entries.values(), 0], dtype=np.uint16)
+    shares = np.log(np.array([*(seen[w] for w in entries), 1.0]) / [*counts[entry[:-1]], 1.0])
     # One more than was seen, so that no entry is impossible.
-    counts += 1
-    return Vocabulary(entries, counts, {w: float(np.log(n / (counts[entries[w]] - 1))) for w, n in seen.items()})
+    return Vocabulary({w: i for i, w in enumerate(entries)}, entry, shares, counts + 1)
+
+
+def _by_group(words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order in which words of one group follow each other, and each group's place in it."""
+    groups = words // MEMBERS
+    order = np.argsort(groups, kind="stable")
+    ends = np.searchsorted(groups, np.arange(GROUPS + 1), sorter=order).tolist()
+    return order, [(group, slice(*ends[group:group + 2])) for group in range(GROUPS) if ends[group] < ends[group + 1]]
+
+
+def _surprise(hidden: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The softmax of each row, less one at the chosen column: the gradient of the outputs' logits."""
+    wrong = hidden @ outputs
+    np.exp(wrong, out=wrong)
+    wrong /= wrong.sum(axis=1, keepdims=True)
+    wrong[np.arange(len(chosen)), chosen] -= 1
+    return wrong
 
 
 class WindowNetwork:
-    """One hidden layer over the words around a place, and a softmax over the vocabulary."""
+    """One hidden layer over the words around a place, a softmax over groups of entries and one over each group."""
 
     def __init__(self, counts: np.ndarray):
         start = np.random.default_rng(11)
         self.inputs = (start.normal(size=(2 * REACH, ENTRIES + 1, WIDTH)) * 0.1).astype(np.float32)
-        # The last row is the bias: how frequent each entry is.
-        self.outputs = np.vstack([np.zeros((WIDTH, ENTRIES)), np.log(counts / counts.sum())]).astype(np.float32)
+        # The last row of outputs is the bias: how frequent each group, and each entry of its group, is.
+        shares = counts.reshape(GROUPS, MEMBERS)
+        self.groups = np.vstack([np.zeros((WIDTH, GROUPS)), np.log(shares.sum(axis=1) / counts.sum())]).astype(np.float32)
+        self.members = np.zeros((GROUPS, WIDTH + 1, MEMBERS), dtype=np.float32)
+        self.members[:, WIDTH] = np.log(shares / shares.sum(axis=1, keepdims=True))
 
     @property
     def parameters(self) -> tuple[np.ndarray, ...]:
-        return self.inputs, self.outputs
+        return self.inputs, self.groups, self.members
 
     def load(self, flat: np.ndarray) -> None:
         """Take all parameters from one flat array."""
@@ -126,32 +154,49 @@ class WindowNetwork:
 
     def log_chances(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Log-probability of each word given the ones around it."""
+        def chosen(hidden: np.ndarray, outputs: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            logits = hidden @ outputs
+            own = logits[np.arange(len(logits)), columns]
+            return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+
         found = np.empty(len(words))
-        for start in range(0, len(words), 2048):
-            part = slice(start, start + 2048)
-            logits = self._hidden(around[part]) @ self.outputs
-            own = logits[np.arange(len(logits)), words[part]]
-            found[part] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        for start in range(0, len(words), 8192):
+            part = slice(start, start + 8192)
+            order, groups = _by_group(words[part])
+            own = words[part][order]
+            hidden = self._hidden(around[part][order])
+            chances = chosen(hidden, self.groups, own // MEMBERS)
+            for group, at in groups:
+                chances[at] += chosen(hidden[at], self.members[group], own[at] % MEMBERS)
+            found[order + start] = chances
         return found
 
     def train(self, around: np.ndarray, words: np.ndarray, sums: list[np.ndarray], rate: float = 0.08) -> None:
         """One adaptive gradient step on a batch; ``sums`` keeps the squared gradients."""
+        def step(weights: np.ndarray, total: np.ndarray, gradient: np.ndarray, at) -> None:
+            total[at] += gradient ** 2
+            weights[at] -= rate * gradient / np.sqrt(total[at])
+
+        input_sums, group_sums, member_sums = sums
+        order, groups = _by_group(words)
+        around, words = around[order], words[order]
         hidden = self._hidden(around)
-        wrong = hidden @ self.outputs
-        np.exp(wrong, out=wrong)
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(len(words)), words] -= 1
-        back = (wrong @ self.outputs[:WIDTH].T) * (1 - hidden[:, :WIDTH] ** 2)
-        inputs = np.zeros_like(self.inputs)
-        for table, near in zip(inputs, around.T):
+        wrong = _surprise(hidden, self.groups, words // MEMBERS)
+        back = wrong @ self.groups[:WIDTH].T
+        step(self.groups, group_sums, hidden.T @ wrong, ...)
+        for group, at in groups:
+            wrong = _surprise(hidden[at], self.members[group], words[at] % MEMBERS)
+            back[at] += wrong @ self.members[group, :WIDTH].T
+            step(self.members, member_sums, hidden[at].T @ wrong, group)
+        back *= 1 - hidden[:, :WIDTH] ** 2
+        for table, total, near in zip(self.inputs, input_sums, around.T):
             order = np.argsort(near, kind="stable")
-            entries, starts = np.unique(near[order], return_index=True)
-            table[entries] = np.add.reduceat(back[order], starts)
-        for part, gradient, total in zip(self.parameters, (inputs, hidden.T @ wrong), sums):
-            total += gradient ** 2
-            part -= rate * gradient / np.sqrt(total)
+            near = near[order]
+            starts = np.flatnonzero(np.diff(near, prepend=-1))
+            step(table, total, np.add.reduceat(back[order], starts), near[starts])
         # Keeps every exponential within single precision.
-        np.clip(self.outputs[:WIDTH], -4, 4, out=self.outputs[:WIDTH])
+        for outputs in (self.groups[:WIDTH], self.members[:, :WIDTH]):
+            np.clip(outputs, -4, 4, out=outputs)
 
 
 def _windows(texts: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,13 +207,34 @@ def _windows(texts: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([line[places + k] for k in range(-REACH, REACH + 1) if k], axis=1), line[places]
 
 
+def _entries(stored_entries: pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(e, dtype=np.uint16) for e in stored_entries]
+
+
 def hidden_places(texts: Sequence[Sequence[int]], turn: int) -> np.ndarray:
     """Which words of several texts, counted through, a pass hides: every ``ROUNDS``-th of each text."""
     places = [np.arange(len(text)) + len(text) for text in texts]
     return np.flatnonzero(np.concatenate([np.zeros(0, dtype=int), *places]) % ROUNDS == turn)
 
 
-def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``row, doc_id, n_words, entries, share, unlisted``, stored: all that training and scoring read of ``docs``.
+
+    ``entries`` are the words' entries, two bytes each; ``share`` sums the listed
+    words' log-probabilities within them; ``unlisted`` are the other words.
+    """
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        found = [(len(words), *vocabulary.look_up(words)) for words in map(split_words, texts)]
+        return pd.DataFrame({"n_words": [n for n, *_ in found], "entries": [e.tobytes() for _, e, _, _ in found],
+                             "share": [float(s.sum()) for _, _, s, _ in found],
+                             "unlisted": pd.Series([u for *_, u in found], dtype=object)})
+
+    encoder = F.pandas_udf(encode, "n_words long, entries binary, share double, unlisted array<binary>")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", encoder("text").alias("words"))
+    return stored(rows.select("row", "doc_id", "words.*"), "word-entries")
+
+
+def train_network(encoded: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
     """Train on all documents: each part of the corpus trains a copy, and the copies are averaged.
 
     Copies count by how many words they saw.  They are added up on the executors,
@@ -176,18 +242,12 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
     """
     network = WindowNetwork(vocabulary.counts)
 
-    @pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([bytes(vocabulary.numbers(t)) for t in texts], dtype=object)
-
-    encoded = stored(docs.select(encode("text").alias("numbers")), "word-numbers")
-
     def train(batches: Iterator[pd.DataFrame], turn: int) -> Iterator[pd.DataFrame]:
         choose, seen = np.random.default_rng(turn), 0
         sums = [np.full_like(p, 1e-3) for p in network.parameters]
         for batch in batches:
             for start in range(0, len(batch), 200):
-                texts = [np.frombuffer(n, dtype=np.uint8) for n in batch["numbers"].iloc[start:start + 200]]
+                texts = _entries(batch["entries"].iloc[start:start + 200])
                 around, words = _windows(texts)
                 hidden = hidden_places(texts, turn)
                 choose.shuffle(hidden)
@@ -209,52 +269,37 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary) -> WindowNetwork:
 
     kind = "seen long, weights binary"
     for turn in range(ROUNDS):
-        trained = encoded.mapInPandas(lambda batches, turn=turn: train(batches, turn), kind)
+        trained = encoded.select("entries").mapInPandas(lambda batches, turn=turn: train(batches, turn), kind)
         sums = (trained.repartition(MERGERS, F.xxhash64("weights")).sortWithinPartitions("seen", "weights").mapInPandas(add, kind).collect())
         if sums:
             network.load(sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["seen"] for r in sums))
     return network
 
 
-def likelihood_scorer(docs: DataFrame, vocabulary: Vocabulary | None = None):
-    """Train on ``docs``; return a column function ``text -> n_words, log_chance, unlisted``.
+def score_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_words, log_chance`` for every row of ``docs`` (``doc_id, text``), learned from the same rows.
 
     ``log_chance`` sums the log-probabilities of all words of the whole text; it is
-    0 for null texts and texts without words.  Words in ``unlisted`` count with the
-    probability of their class only; ``score_documents`` adds their shares of it.
+    0 for null texts and texts without words.  Rows that repeat an id or a text are
+    each learned from and scored; other columns are left out.  An empty table gives no rows.
     """
-    vocabulary = build_vocabulary(docs) if vocabulary is None else vocabulary
-    network = train_network(docs, vocabulary)
-
-    @pandas_udf("n_words long, log_chance double, unlisted array<binary>")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        share = vocabulary.shares.get
-        for texts in batches:
-            lengths, sums, unlisted = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts)), []
-            for start in range(0, len(texts), 200):
-                split = [split_words(t) for t in texts.iloc[start:start + 200]]
-                sizes = np.array([len(words) for words in split])
-                owner = np.repeat(np.arange(len(split)), sizes)
-                chances = network.log_chances(*_windows([vocabulary.numbers_of(words) for words in split]))
-                chances += np.fromiter((share(w, 0.0) for words in split for w in words), dtype=float, count=len(chances))
-                lengths[start:start + 200] = sizes
-                sums[start:start + 200] = np.bincount(owner, chances, len(split))
-                unlisted += [[w for w in words if w not in vocabulary.shares] for words in split]
-            yield pd.DataFrame({"n_words": lengths, "log_chance": sums, "unlisted": pd.Series(unlisted, dtype=object)})
-
-    return score
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, log_chance`` for every row of ``docs`` (``doc_id, text``), learned from the same rows."""
     words = count_all_words(docs)
     vocabulary = build_vocabulary(docs, words)
-    score = likelihood_scorer(docs, vocabulary)
-    scored = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), score("text").alias("s"))
-                    .select("doc_id", "row", "s.*"), "likelihoods")
+    encoded = encode_documents(docs, vocabulary)
+    network = train_network(encoded, vocabulary)
+
+    def score(stored_entries: pd.Series) -> pd.Series:
+        sums = []
+        for start in range(0, len(stored_entries), 200):
+            texts = _entries(stored_entries.iloc[start:start + 200])
+            owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            sums.append(np.bincount(owner, network.log_chances(*_windows(texts)), len(texts)))
+        return pd.Series(np.concatenate(sums) if sums else [], dtype=float)
+
     totals = F.array(*[F.lit(float(n - 1)) for n in vocabulary.counts])
     shares = words.select("word", F.log(F.try_divide("n", totals[F.col("entry")])).alias("share"))
-    added = (scored.select("row", F.explode("unlisted").alias("word")).join(shares, "word")
+    added = (encoded.select("row", F.explode("unlisted").alias("word")).join(shares, "word")
              .groupBy("row").agg(F.sum("share").alias("added")))
+    scored = encoded.select("row", "doc_id", "n_words", (F.pandas_udf(score, "double")("entries") + F.col("share")).alias("log_chance"))
     return (scored.join(added, "row", "left")
             .select("doc_id", "n_words", (F.col("log_chance") + F.coalesce("added", F.lit(0.0))).alias("log_chance")))

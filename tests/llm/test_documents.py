@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parity.llm import chat, crf, decontamination, language, licenses, pseudo_likelihood, secrets, toxicity
+from parity.llm.words import split_words
 from tests.llm.corpora import corpus, documents, prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -247,17 +248,17 @@ def test_chain_matches_enumeration():
 def test_neighbours_make_words_likelier_than_frequency_alone(spark):
     docs = documents(spark)
     vocabulary = pseudo_likelihood.build_vocabulary(docs)
-    network = pseudo_likelihood.train_network(docs, vocabulary)
-    around, words = pseudo_likelihood._windows([vocabulary.numbers(prose(i, 50, "yy")) for i in range(900, 940)])
+    network = pseudo_likelihood.train_network(pseudo_likelihood.encode_documents(docs, vocabulary), vocabulary)
+    around, words = pseudo_likelihood._windows([vocabulary.look_up(split_words(prose(i, 50, "yy")))[0] for i in range(900, 940)])
     frequency = np.log(vocabulary.counts / vocabulary.counts.sum())[words]
     assert network.log_chances(around, words).mean() > frequency.mean()
     every = np.arange(pseudo_likelihood.ENTRIES)
     assert np.isclose(np.exp(network.log_chances(np.repeat(around[:1], len(every), 0), every)).sum(), 1, atol=1e-4)
-    score = pseudo_likelihood.likelihood_scorer(docs)
-    for r in docs.select("text", score("text").alias("s")).collect():
-        assert r.s.n_words == len(WORD.findall(ascii_lower(r.text)))
-        assert r.s.log_chance < 0 if r.s.n_words else r.s.log_chance == 0
-    assert documents(spark, []).select(pseudo_likelihood.likelihood_scorer(documents(spark, []))("text")).count() == 0
+    texts = {(r.doc_id, len(WORD.findall(ascii_lower(r.text)))) for r in docs.collect()}
+    scored = pseudo_likelihood.score_documents(docs).collect()
+    assert len(scored) == docs.count() and {(r.doc_id, r.n_words) for r in scored} == texts
+    assert all(r.log_chance < 0 if r.n_words else r.log_chance == 0 for r in scored)
+    assert pseudo_likelihood.score_documents(documents(spark, [])).count() == 0
 
 
 def test_rare_words_count_with_their_own_probability(spark, monkeypatch):
