@@ -175,20 +175,22 @@ def digest_turns(turns: DataFrame) -> DataFrame:
     depends on order; the task keeps only the digest.
     """
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = lambda done: pd.DataFrame(done, columns=["conv_id", "sha256"]).astype({"conv_id": "Int64"})
         current, running = None, None
-        row = lambda: pd.DataFrame({"conv_id": [current[0]], "sha256": [running.hexdigest()]}).astype({"conv_id": "Int64"})
         for batch in batches:
+            done = []
             for conv, line in zip(batch["conv_id"], batch["line"]):
                 conv = (None if pd.isna(conv) else int(conv),)
                 if conv == current:
                     running.update(b"\n")
                 else:
                     if current is not None:
-                        yield row()
+                        done.append((*current, running.hexdigest()))
                     current, running = conv, sha256()
                 running.update(line.encode("utf-8"))
+            yield rows(done)
         if current is not None:
-            yield row()
+            yield rows([(*current, running.hexdigest())])
 
     lines = turns.select("conv_id", "turn", F.concat_ws(":", "role", "text").alias("line"))
     return lines.repartition("conv_id").sortWithinPartitions("conv_id", "turn").mapInPandas(digest, "conv_id long, sha256 string")
