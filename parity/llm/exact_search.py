@@ -20,8 +20,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from parity.llm.vector_blocks import (LOWEST, QUERY_ROWS, common_width, first_of_each, leading, meet, packed, products,
-                                      stored_blocks, whole_vectors)
+from parity.llm.vector_blocks import (LOWEST, QUERY_ROWS, common_width, first_of_each, leading, meet, products, stored_blocks,
+                                      whole_vectors)
 
 SLICES = 2
 
@@ -66,16 +66,16 @@ def greatest_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale
     """
     rows = whole_vectors(vectors, scale)
     width = common_width(rows)
-    blocks, n_blocks = stored_blocks(rows.where(F.size("vector") == width))
-    if not n_blocks:
+    blocks = stored_blocks(rows.where(F.size("vector") == width))
+    if not blocks.count:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     asked = whole_vectors(queries, scale).where(F.size("vector") == width).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    n = ceil(2 * k / n_blocks)
-    named = meet(blocks, n_blocks, packed(asked, QUERY_ROWS), lambda q, v: _first_entries(q, v, n), "query_id long, score long")
+    n = ceil(2 * k / blocks.count)
+    named = meet(blocks, stored_blocks(asked, QUERY_ROWS), lambda q, v: _first_entries(q, v, n), "query_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"))
     cutoffs = named.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
     with_cutoff = asked.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(LOWEST)))
-    found = meet(blocks, n_blocks, packed(with_cutoff, QUERY_ROWS), lambda q, v: _entries_above(q, v, k), "query_id long, vec_id long, score long")
+    found = meet(blocks, stored_blocks(with_cutoff, QUERY_ROWS), lambda q, v: _entries_above(q, v, k), "query_id long, vec_id long, score long")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

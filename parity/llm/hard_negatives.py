@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from parity.llm.storage import stored
-from parity.llm.vector_blocks import LOWEST, QUERY_ROWS, common_width, leading, meet, packed, products, stored_blocks, whole_vectors
+from parity.llm.vector_blocks import LOWEST, QUERY_ROWS, common_width, leading, meet, products, stored_blocks, whole_vectors
 
 ANCHORS_PER_TASK = 2000
 RESULT_TYPE = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
@@ -104,17 +104,17 @@ def mine_hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int =
     clean = lambda df: whole_vectors(df.where("label is not null"), scale, "label")
     rows = clean(vectors)
     width = common_width(rows)
-    blocks, n_blocks = stored_blocks(rows.where(F.size("vector") == width))
-    if not n_blocks:
+    blocks = stored_blocks(rows.where(F.size("vector") == width))
+    if not blocks.count:
         return spark.createDataFrame([], RESULT_TYPE)
     asked = clean(anchors).where(F.size("vector") == width).groupBy("vec_id").agg(F.min(F.struct("vector", "label")).alias("row")).select("vec_id", "row.*")
 
     scored = "anchor_id long, vec_id long, score long"
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
-    alike = meet(blocks, n_blocks, packed(asked, QUERY_ROWS), lambda a, v: _positives(a, v, positives), scored)
+    alike = meet(blocks, stored_blocks(asked, QUERY_ROWS), lambda a, v: _positives(a, v, positives), scored)
     alike = stored(alike.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= positives).drop("rank"), "positives")
     windows = alike.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set("score").alias("windows"))
-    unlike = meet(blocks, n_blocks, packed(asked.join(windows, "vec_id"), QUERY_ROWS), lambda a, v: _negatives(a, v, negatives, low, high), scored)
+    unlike = meet(blocks, stored_blocks(asked.join(windows, "vec_id"), QUERY_ROWS), lambda a, v: _negatives(a, v, negatives, low, high), scored)
     pairs = stored(alike.withColumn("positive", F.lit(True)).unionByName(unlike.withColumn("positive", F.lit(False))), "scored-pairs")
 
     tasks = max(spark.sparkContext.defaultParallelism, ceil(windows.count() / ANCHORS_PER_TASK))

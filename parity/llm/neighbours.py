@@ -11,20 +11,19 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from parity.llm.storage import stored
+from parity.llm.vector_blocks import QUERY_ROWS, Blocks, meet, stored_blocks
 
 SHARD_ROWS = 8192
 LEAF_ROWS = 128
-# Bytes of query vectors that are sent to all tasks at once.
-QUERY_BYTES = 32_000_000
-# How much a leaf's bound is stretched before the comparison; 1 never skips a neighbour.
-RELAXATION = 1.6
+# How much a leaf's bound is stretched before the comparison.  1 never skips a neighbour; more is
+# faster, but may miss some where vectors lie in clusters.
+RELAXATION = 1.0
 
 
 @dataclass
@@ -130,8 +129,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, rela
     in double precision; ranks count from 1 and ties go to the smaller id.  A
     vector is never its own neighbour.  Null ids and vectors that are null, zero,
     incomplete, not finite or not of the most common length take no part.
-    Queries with the same id count once.  Every vector is indexed; queries go to
-    the shards in blocks of bounded size, so no vector is ever shuffled.
+    Queries with the same id count once.  Every vector is indexed, and blocks of
+    queries meet the trees on the executors.
     """
     number = F.transform("embedding", lambda x: x.cast("double"))
     clean = lambda df: df.select(F.col("vec_id").cast("long"), number.alias("embedding")).where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
@@ -143,7 +142,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, rela
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
-        tree = lambda rows: pd.DataFrame({"tree": [pickle.dumps(VantageTree.build(
+        tree = lambda rows: pd.DataFrame({"block": [pickle.dumps(VantageTree.build(
             rows["vec_id"].to_numpy(), np.array(rows["embedding"].tolist()), radius))]})
         for batch in batches:
             held.append(batch)
@@ -156,29 +155,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, rela
         if sum(map(len, held)):
             yield tree(pd.concat(held, ignore_index=True))
 
-    trees = stored(rows.where(size == width).mapInPandas(build, "tree binary"), "vector-trees")
-    asked = stored(clean(queries).where(size == width).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vector-queries")
-    blocks = max(1, ceil(asked.count() * width * 8 / QUERY_BYTES))
-    found = [_search_block(trees, asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block), k, relaxation) for block in range(blocks)]
-    best = found[0]
-    for more in found[1:]:
-        best = best.unionByName(more)
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    trees = stored(rows.where(size == width).mapInPandas(build, "block binary"), "vector-trees")
+    asked = clean(queries).where(size == width).groupBy("vec_id").agg(F.min("embedding").alias("vector"))
 
+    def search(block: dict, tree: VantageTree) -> pd.DataFrame:
+        ids, vectors = block["vec_id"], block["vector"]
+        row, vector, score = tree.search(ids, vectors, k, relaxation)
+        return pd.DataFrame({"query_id": ids[row], "vec_id": vector, "score": score})
 
-def _search_block(trees: DataFrame, block: DataFrame, k: int, relaxation: float) -> DataFrame:
-    """Each shard's best ``k`` for a bounded block of queries."""
-    rows = block.orderBy("vec_id").toPandas()
-    ids = rows["vec_id"].to_numpy(dtype=np.int64)
-    queries = np.array(rows["embedding"].tolist(), dtype=float).reshape(len(ids), -1 if len(ids) else 0)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for stored_tree in batch["tree"]:
-                tree = pickle.loads(stored_tree)
-                for start in range(0, len(ids), 512):
-                    row, vector, score = tree.search(ids[start:start + 512], queries[start:start + 512], k, relaxation)
-                    yield pd.DataFrame({"query_id": ids[start:start + 512][row], "vec_id": vector, "score": score})
-
-    return trees.mapInPandas(search, "query_id long, vec_id long, score double")
+    best = meet(Blocks(trees, trees.count()), stored_blocks(asked, QUERY_ROWS), search, "query_id long, vec_id long, score double")
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

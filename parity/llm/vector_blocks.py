@@ -1,21 +1,22 @@
-"""Integer vectors packed in blocks, so that queries meet all vectors without a row for each pair."""
+"""Vectors packed in blocks, so that queries meet all vectors without a row for each pair."""
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
-from math import ceil
+from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from parity.llm.storage import stored
 
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
-# Blocks of vectors that share one copy of the queries.
-LANE_BLOCKS = 16
+# Cells of the grid per core, so that cores that finish early find more work.
+CELLS_PER_CORE = 2
 # Stands for "no score"; all real scores are greater.
 LOWEST = -(1 << 63) + 1
 
@@ -46,7 +47,8 @@ def packed(rows: DataFrame, block_rows: int) -> DataFrame:
         def block(part: pd.DataFrame) -> pd.DataFrame:
             part = part.sort_values("vec_id", kind="stable")
             arrays = {c: part[c].to_numpy() for c in part.columns if c != "vector"}
-            arrays["vector"] = np.array(part["vector"].tolist(), dtype=np.int32)
+            vectors = np.array(part["vector"].tolist())
+            arrays["vector"] = vectors.astype(np.int32) if vectors.dtype == np.int64 else vectors
             return pd.DataFrame({"block": [pickle.dumps(arrays)]})
 
         held = None
@@ -61,22 +63,44 @@ def packed(rows: DataFrame, block_rows: int) -> DataFrame:
     return rows.mapInPandas(pack, "block binary")
 
 
-def meet(vectors: DataFrame, n_blocks: int, queries: DataFrame, compare: Callable[[dict, dict], pd.DataFrame], schema: str) -> DataFrame:
+@dataclass(frozen=True)
+class Blocks:
+    """Packed rows in the shared folder (column ``block``) and the number of blocks."""
+
+    table: DataFrame
+    count: int
+
+
+def stored_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> Blocks:
+    """``rows``, packed and written once."""
+    table = stored(packed(rows, block_rows), "vector-blocks")
+    return Blocks(table, table.count())
+
+
+def _lanes(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+
+def meet(vectors: Blocks, queries: Blocks, compare: Callable[[dict, dict], pd.DataFrame], schema: str) -> DataFrame:
     """What ``compare(queries, vectors)`` gives for every pair of a query block and a vector block.
 
-    ``vectors`` holds ``n_blocks`` blocks.  They are dealt to lanes, and each lane gets
-    a copy of the query blocks; a task holds one pair at a time.
+    The pairs form a grid.  Vector blocks are dealt to its rows and copied along
+    them, query blocks to its columns; so the copies grow with the square root of
+    the number of cells.  A task holds one pair at a time.
     """
-    lanes = ceil(n_blocks / LANE_BLOCKS)
+    cells = CELLS_PER_CORE * vectors.table.sparkSession.sparkContext.defaultParallelism
+    rows = max(1, min(vectors.count, ceil(sqrt(cells * vectors.count / max(1, queries.count)))))
+    columns = max(1, min(queries.count, ceil(cells / rows)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for vector_block, query_block in zip(batch["block"], batch["asked"]):
                 yield compare(pickle.loads(query_block), pickle.loads(vector_block))
 
-    dealt = vectors.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)))
-    copies = queries.select(F.col("block").alias("asked"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("lane"))
-    return dealt.join(copies, "lane").select("block", "asked").mapInPandas(run, schema)
+    deal = lambda n: F.pmod(F.xxhash64("block"), F.lit(n)).cast("int")
+    left = vectors.table.select("block", deal(rows).alias("row"), _lanes(columns).alias("column"))
+    right = queries.table.select(F.col("block").alias("asked"), _lanes(rows).alias("row"), deal(columns).alias("column"))
+    return left.join(right, ["row", "column"]).select("block", "asked").mapInPandas(run, schema)
 
 
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -101,9 +125,3 @@ def first_of_each(row: np.ndarray, column: np.ndarray, score: np.ndarray, k: int
     row = row[order]
     best = np.arange(len(row)) - np.searchsorted(row, row) < k
     return row[best], column[order][best]
-
-
-def stored_blocks(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, int]:
-    """Blocks written to the shared folder, and how many there are."""
-    blocks = stored(packed(rows, block_rows), "vector-blocks")
-    return blocks, blocks.count()

@@ -148,3 +148,15 @@ def test_neighbours_match_sorting_all_products(spark):
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
     few = df.where("vec_id < 3")
     assert nearest_neighbours(few, few.where("vec_id = 0")).count() == 2
+
+
+def test_default_search_misses_little_among_clusters(spark):
+    random = np.random.default_rng(4)
+    centres = random.normal(size=(40, 8))
+    vectors = centres[random.integers(0, 40, 6000)] + 0.1 * random.normal(size=(6000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, df.where("vec_id % 20 = 0")).collect()}
+    products = vectors[::20] @ vectors.T
+    products[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    expected = {(20 * q, int(v)) for q, best in enumerate(np.argsort(-products, axis=1)[:, :20]) for v in best}
+    assert len(found & expected) >= 0.9 * len(expected)

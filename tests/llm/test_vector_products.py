@@ -40,10 +40,9 @@ def ranked(query, candidates):
 @pytest.fixture()
 def small_blocks(monkeypatch):
     """Many blocks, so that thresholds and windows cross them."""
-    monkeypatch.setattr(vector_blocks, "LANE_BLOCKS", 2)
     for module in (exact_search, hard_negatives):
         monkeypatch.setattr(module, "QUERY_ROWS", 7)
-        monkeypatch.setattr(module, "stored_blocks", lambda rows: vector_blocks.stored_blocks(rows, 16))
+        monkeypatch.setattr(module, "stored_blocks", lambda rows, most=16: vector_blocks.stored_blocks(rows, most))
 
 
 @pytest.mark.parametrize("n, k", [(200, 5), (200, 1), (12, 20)])
