@@ -24,10 +24,10 @@ from parity.session import get_session
 
 
 def _jobs():
-    from parity.plans import catalog, exports, integrity, keyed, lines, sampling, streams, verify
+    from parity.plans import all_tables, catalog, deliveries, exports, integrity, keyed, lines, sampling, streams, verify
 
     jobs = {}
-    for module in (catalog, exports, integrity, keyed, lines, sampling, streams):
+    for module in (all_tables, catalog, deliveries, exports, integrity, keyed, lines, sampling, streams):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
