@@ -10,6 +10,7 @@ from parity.operators import compare as cmp
 from parity.operators.recovery import recover_keys
 from parity.operators.schema import table_gates
 from parity.plans.workspace import TableId
+from parity.sinks.deliveries import merge_deliveries
 from parity.sources.tables import read_table
 from parity.streaming.deliveries import delivery_figures, verify_deliveries
 
@@ -39,6 +40,11 @@ def recover_damaged_keys(spark: SparkSession, folder: str) -> DataFrame:
     return recover_keys(read_table(spark, folder, SOURCE), read_table(spark, folder, COPY), KEYS)
 
 
+def merge_ledger_deliveries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The current ledger: the newest delivered row of each key, merged into what ``store`` holds."""
+    return merge_deliveries(read_table(spark, folder, COPY), KEYS, DELIVERY, store or workdir.new_run_folder(spark, "current-ledger"))
+
+
 def streaming_verify_deliveries(spark: SparkSession, folder: str, deliveries_at_once: int = 4) -> DataFrame:
     """Figures of each delivery of the ledger, read as a stream with one file per delivery."""
     out = workdir.new_run_folder(spark, "deliveries")

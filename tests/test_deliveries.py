@@ -8,6 +8,7 @@ import pytest
 
 from parity.operators.recovery import recover_keys
 from parity.plans import deliveries
+from parity.sinks.deliveries import merge_deliveries
 from parity.streaming.deliveries import delivery_figures, verify_deliveries
 from tests.conftest import scale_folder
 from tests.oracle import assert_same_rows, rows_of
@@ -118,3 +119,23 @@ def test_restarts_between_deliveries_and_late_ones(spark, scratch):
                         if os.path.exists(f"{commits}/{file}"):
                             os.remove(f"{commits}/{file}")
     assert_same_rows(rows_of(delivery_figures(spark, f"{scratch}/out", "delivery_no")), list(figures_of(src, dst)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merged_deliveries(spark, scratch, folder):
+    folder = scale_folder(folder)
+    rows = spark.read.parquet(f"{folder}/ledger_dst.parquet")
+    newest = {}
+    rejected = 0
+    for key, content, number in ledger(folder, "ledger_dst"):
+        if None in key:
+            rejected += 1
+        elif key not in newest or order((number, *content)) > order(newest[key]):
+            newest[key] = number, *content
+    expected = [(k[0], c[1], k[1], k[2], *c[2:], c[0]) for k, c in newest.items()]
+    assert_same_rows(rows_of(deliveries.merge_ledger_deliveries(spark, folder, f"{scratch}/once")), expected)
+    assert spark.read.parquet(f"{scratch}/once/rejected-1").count() == rejected
+    for part in ("delivery_no % 3 = 1", "delivery_no % 3 = 0", "delivery_no % 3 = 1", "delivery_no % 3 = 2"):
+        merged = merge_deliveries(rows.where(part), deliveries.KEYS, "delivery_no", f"{scratch}/parts")
+    assert merged.columns == rows.columns
+    assert_same_rows(rows_of(merged), expected)
