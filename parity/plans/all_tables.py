@@ -22,6 +22,7 @@ from parity.operators.alignment import EXTRA, MISSING, SHARED, align_columns
 from parity.operators.audit import AUDIT_SCHEMA, COUNT, DIFFERENT, EQUAL, FULL, SAMPLE, SCHEMA_MISMATCH
 from parity.operators.metrics import fraction_exprs
 from parity.operators.schema import gate_with_keys, table_gates
+from parity.operators.typed_text import type_losses
 from parity.plans import workspace as ws
 from parity.plans.verify import DEFAULT_END, DEFAULT_START
 from parity.sinks.audit import AUDIT_COLUMNS, AuditLog
@@ -245,3 +246,9 @@ def verify_drifted_tables(spark: SparkSession, folder: str, work: str | None = N
     names = F.struct(*TABLE_COLUMNS)
     typed = [F.struct(*[F.lit(v) for v in (t.instance, t.schema, t.table)]) for t in tables.typed]
     return verify_shared_columns(tables.catalog.where(~names.isin(*typed)), tables.lines, work)
+
+
+def find_type_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of all copies with text that their declared type can't represent."""
+    of_copy = F.col("side") == 2
+    return type_losses(read_table(spark, folder, TABLE_LINES).where(of_copy), ws.catalog(spark, folder).where(of_copy))

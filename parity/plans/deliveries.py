@@ -9,6 +9,7 @@ from parity.functions.render import KEY_ESCAPES, KEY_SEP, NULL_TOKEN, escape_rep
 from parity.operators import compare as cmp
 from parity.operators.recovery import recover_keys
 from parity.operators.schema import table_gates
+from parity.operators.slices import defect_slices
 from parity.plans.workspace import TableId
 from parity.sinks.deliveries import merge_deliveries
 from parity.sources.tables import read_table
@@ -45,6 +46,20 @@ def merge_ledger_deliveries(spark: SparkSession, folder: str, store: str | None
     return merge_deliveries(read_table(spark, folder, COPY), KEYS, DELIVERY, store or workdir.new_run_folder(spark, "current-ledger"))
 
 
+def explain_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, branches, currencies, states and months, or pairs of them, where the ledger's copy is far worse than elsewhere.
+
+    A copy row is bad if the source has no equal row.
+    """
+    src, dst = read_table(spark, folder, SOURCE), read_table(spark, folder, COPY)
+    row = F.struct(*src.columns)
+    known = src.select(row.alias("row")).distinct().withColumn("known", F.lit(True))
+    month = F.date_format("booked_at", "yyyy-MM").alias("month")
+    copied = dst.select(row.alias("row"), DELIVERY, "branch", "currency", "status", month)
+    judged = copied.join(known, "row", "left").withColumn("bad", F.col("known").isNull())
+    return defect_slices(judged, [DELIVERY, "branch", "currency", "status", "month"], "bad")
+
+
 def streaming_verify_deliveries(spark: SparkSession, folder: str, deliveries_at_once: int = 4) -> DataFrame:
     """Figures of each delivery of the ledger, read as a stream with one file per delivery."""
     out = workdir.new_run_folder(spark, "deliveries")

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parity import workdir
-from parity.operators import lines as ops
+from parity.operators import line_changes, lines as ops
 from parity.sinks import lines as sink
 from parity.sources.lines import lines_of, read_lines as read_text_lines, strip_trailing_cr
 from parity.plans import workspace as ws
@@ -41,6 +41,11 @@ def diff_lines_pair(spark: SparkSession, folder: str) -> DataFrame:
     return ops.diff_lines(_counts(spark, folder), ops.PAIR)
 
 
+def pair_changed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Source lines of the line diff with the copy line they became and the fields that changed."""
+    return line_changes.pair_changed_lines(line_diff(*_sides(spark, folder)))
+
+
 def line_diff_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the line diff."""
     return ops.line_diff_summary(_counts(spark, folder))

@@ -7,7 +7,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["replica_src", "replica_dst", "lines_src", "lines_dst", "column_catalog", "sample_check", "verify_data"]
+TABLES = ["replica_src", "replica_dst", "lines_src", "lines_dst", "column_catalog", "sample_check", "verify_data",
+          "table_lines", "ledger_src", "ledger_dst"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
