@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from parity.functions.joins import small_side
@@ -24,9 +24,12 @@ SIMILARITY = 0.8
 # How far below the wanted similarity an estimate may lie and still be confirmed
 # exactly: so far that estimates lose fewer pairs than the bands do.
 MARGIN = 0.18
-# Most members of a bucket that are compared in one place; larger buckets are cut
-# into blocks, and every pair of blocks meets somewhere.
+# Most members of a bucket, and shingles of all of them, that are held in one place; larger
+# buckets are cut into blocks.
 BLOCK = 1000
+BLOCK_SHINGLES = 4_000_000
+# Representatives that each member of a large bucket is compared with first.
+FIRST_TRIES = 3
 
 SIGNATURE_TYPE = "n_shingles long, node long, bands array<long>, sketch array<long>"
 
@@ -53,14 +56,37 @@ def signatures(size: int):
     return compute
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """``node, band, low, high``: members of shared bands, with the blocks that meet there."""
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").count().where("count > 1").select("band", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+
+
+def _blocks(counted: Column) -> Column:
+    """Blocks that the ``counted`` members of a bucket fill."""
+    shingles = F.sum(F.when(counted, F.col("n_shingles")).otherwise(0))
+    return F.ceil(F.greatest(F.count_if(counted) / BLOCK, shingles / BLOCK_SHINGLES))
+
+
+def _buckets(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``node, band, low, high, own``: members of shared bands, with the blocks that meet there.
+
+    ``known`` holds components found so far.  Members of a bucket's largest component have
+    blocks of their own, which meet those of all other members but not each other.
+    """
+    members = _members(nodes).withColumn("joined", F.lit(False))
+    if known is not None:
+        named = _members(nodes).join(known, "node", "left")
+        largest = (named.where("component is not null").groupBy("band", "component").count()
+                   .groupBy("band").agg(F.max_by("component", "count").alias("largest")))
+        members = named.join(largest, "band", "left").withColumn("joined", F.coalesce(F.col("component") == F.col("largest"), F.lit(False)))
+    joined = F.col("joined")
+    shared = (members.groupBy("band").agg(F.count("*").alias("n"), _blocks(~joined).alias("others"), _blocks(joined).alias("alike"))
+              .where("n > 1 and others > 0").drop("n"))
+    place = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1)))
+    own = F.when(joined, F.col("others") + place("alike")).otherwise(place("others"))
+    met = F.when(joined, F.col("others")).otherwise(F.col("others") + F.col("alike"))
     return (members.join(shared, "band")
-            .select("node", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .select("node", "band", F.least("own", other).alias("low"), F.greatest("own", other).alias("high"), "own"))
+            .select("node", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+            .select("node", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own"))
 
 
 def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,10 +138,65 @@ def _in_groups(rows: DataFrame, work, schema: str) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(work, schema)
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node, shingles``: the whole sets of the nodes in ``wanted``, from their texts."""
+    @pandas_udf("node long, shingles binary")
+    def whole_sets(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_hashes(t, size) for t in texts]
+        return pd.DataFrame({"node": [set_key(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+
+    named = nodes.join(wanted.select("node").distinct(), "node").select("doc_id", F.col("node").alias("wanted"))
+    sets = (docs.join(small_side(named), "doc_id").select("wanted", whole_sets("text").alias("s"))
+            .where("s.node = wanted").select("s.*").groupBy("node").agg(F.first("shingles").alias("shingles")))
+    return stored(sets, "shingle-sets")
+
+
+def _links_to_representatives(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """``a, b``: members of large buckets that are similar to a representative; None without large buckets.
+
+    Each bucket is represented by its least member, which is sent to every block.  A task
+    holds one representative's set and lets the members pass by.
+    """
+    large = stored(_members(nodes).groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("first"), _blocks(F.lit(True)).alias("blocks"))
+                   .where("n > 1 and blocks > 1"), "large-buckets")
+    if large.isEmpty():
+        return None
+    tries = F.slice(F.sort_array(F.collect_set(F.struct("n", "first", "blocks")), asc=False), 1, FIRST_TRIES)
+    asked = _members(nodes).join(large, "band").groupBy("node").agg(tries.alias("tries")).select("node", F.explode("tries").alias("t"))
+    members = asked.where("node <> t.first").select("node", "t.first", F.pmod(F.xxhash64("node"), "t.blocks").alias("block"), F.lit(True).alias("member"))
+    members = stored(members.distinct(), "first-tries")
+    firsts = members.select(F.col("first").alias("node"), "first", "block", F.lit(False).alias("member")).distinct()
+    rows = members.unionByName(firsts)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            links = []
+            for node, first, member, shingles in zip(batch["node"], batch["first"], batch["member"], batch["shingles"]):
+                own = np.frombuffer(shingles, dtype=np.uint64)
+                if not member:
+                    held = own
+                elif _similar(held, own, percent):
+                    links.append((first, node))
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
+
+    ready = rows.join(_shingle_sets(rows, nodes, docs, size), "node").select("node", "first", "block", "member", "shingles")
+    return stored(ready.repartition("first", "block").sortWithinPartitions("first", "block", "member").mapInPandas(compare, "a long, b long"), "first-links")
+
+
 def similar_sets(nodes: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """``a, b``: links that connect all nodes whose shingle sets are similar enough.
 
-    A link is left out only where other confirmed links already join its ends.
+    A link is left out only where other confirmed links already join its ends.  So in a large
+    bucket, members that are similar to its representative aren't compared with each other.
     """
     least = similarity - MARGIN
     percent = round(similarity * 100)
@@ -131,25 +212,18 @@ def similar_sets(nodes: DataFrame, docs: DataFrame, size: int, similarity: float
             names, sets = rows["node"].to_numpy(), [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
             group, links = np.arange(len(rows)), []
             for i, j in zip(*_likely_pairs(rows, least)):
-                if group[i] != group[j]:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                        links.append((names[i], names[j]))
-                        group[group == group[j]] = group[i]
+                if group[i] != group[j] and _similar(sets[i], sets[j], percent):
+                    links.append((names[i], names[j]))
+                    group[group == group[j]] = group[i]
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
-    @pandas_udf("node long, shingles binary")
-    def whole_sets(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(t, size) for t in texts]
-        return pd.DataFrame({"node": [set_key(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
-
     traits = nodes.select("node", "n_shingles", "bands", "sketch")
-    likely = stored(_in_groups(_buckets(nodes).join(traits, "node"), screen, "node long, band long, low long, high long, own long"), "likely")
-    wanted = nodes.join(likely.select("node").distinct(), "node").select("doc_id", F.col("node").alias("wanted"))
-    sets = (docs.join(small_side(wanted), "doc_id").select("wanted", whole_sets("text").alias("s"))
-            .where("s.node = wanted").select("s.*").groupBy("node").agg(F.first("shingles").alias("shingles")))
-    return _in_groups(likely.join(traits, "node").join(stored(sets, "shingle-sets"), "node"), confirm, "a long, b long")
+    first_links = _links_to_representatives(nodes, docs, size, percent)
+    known = None if first_links is None else stored(connected_components(first_links), "known")
+    likely = stored(_in_groups(_buckets(nodes, known).join(traits, "node"), screen, "node long, band long, low long, high long, own long"), "likely")
+    links = _in_groups(likely.join(traits, "node").join(_shingle_sets(likely, nodes, docs, size), "node"), confirm, "a long, b long")
+    return links if first_links is None else links.unionByName(first_links)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:

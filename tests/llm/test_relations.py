@@ -77,6 +77,28 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     check_groups(spark, near_copies(40), 5)
 
 
+def test_long_texts_are_compared_in_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 500)
+    check_groups(spark, near_copies(40), 5)
+
+
+def test_a_large_bucket_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    """Copies of one made-up text, each with one other word: all are linked, but few members meet in blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    base = prose("hot", 150).split()
+    docs = documents(spark, [(i, " ".join(base[:i % 150] + [f"new{i}"] + base[i % 150 + 1:]), None, None, 0) for i in range(1500)])
+    met, buckets = [], near_duplicates._buckets
+
+    def counted(nodes, known):
+        met.append([buckets(nodes, k).count() for k in (None, known)])
+        return buckets(nodes, known)
+
+    monkeypatch.setattr(near_duplicates, "_buckets", counted)
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
+    before, after = met[0]
+    assert after < before / 20
+
+
 def test_estimates_lose_fewer_pairs_than_bands():
     samples, bits, wanted = near_duplicates.SAMPLES, near_duplicates.SKETCH_BITS, near_duplicates.SIMILARITY
     set_bits, chances = np.arange(bits + 1), [np.eye(1, bits + 1)[0]]
