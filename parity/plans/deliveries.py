@@ -19,6 +19,8 @@ SOURCE, COPY, CATALOG = "ledger_src", "ledger_dst", "ledger_catalog"
 TABLE = TableId("198.51.100.23", "core", "ledger_entry")
 KEYS = ["account_id", "currency", "entry_no"]
 DELIVERY = "delivery_no"
+# Micro-batches that deliveries already there are taken in; each one reads the source once.
+MOST_BATCHES = 12
 
 
 def compare_composite_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,11 +63,16 @@ def explain_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_verify_deliveries(spark: SparkSession, folder: str, deliveries_at_once: int = 4) -> DataFrame:
-    """Figures of each delivery of the ledger, read as a stream with one file per delivery."""
+    """Figures of each delivery of the ledger, read as a stream with one file per delivery.
+
+    A micro-batch takes ``deliveries_at_once``, or more where very many wait.
+    """
     out = workdir.new_run_folder(spark, "deliveries")
     copy = read_table(spark, folder, COPY)
     copy.repartition(DELIVERY).write.partitionBy(DELIVERY).parquet(f"{out}/arrived")
-    arriving = spark.readStream.schema(copy.schema).option("maxFilesPerTrigger", deliveries_at_once).parquet(f"{out}/arrived")
+    waiting = len(workdir.list_subfolders(spark, f"{out}/arrived"))
+    at_once = max(deliveries_at_once, -(-waiting // MOST_BATCHES))
+    arriving = spark.readStream.schema(copy.schema).option("maxFilesPerTrigger", at_once).parquet(f"{out}/arrived")
     for query in verify_deliveries(read_table(spark, folder, SOURCE), arriving, KEYS, DELIVERY, out):
         query.awaitTermination()
     return delivery_figures(spark, out, DELIVERY)

@@ -8,12 +8,10 @@ its own, which a replay overwrites; the figures are sums over these folders.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parity.functions.joins import restrict_to_keys, small_side
 
@@ -33,21 +31,19 @@ def check_rows(src: DataFrame, rows: DataFrame, keys: Sequence[str], number: str
         F.count_if(~unknown & ~equal).alias("changed_rows"), F.count_if(unknown).alias("unknown_rows"))
 
 
-def _count_resent(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new deliveries of one key add to the counts of resent keys.
+def newly_resent(arriving: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """``number``, one row for each key and delivery that a micro-batch shows to resend the key.
 
-    All deliveries of a key but the least one resend it.  So each new delivery
-    adds one: to itself, or to the least one so far if it comes before that.
+    All deliveries of a key but the least one resend it.  The state store keeps the deliveries of
+    each key with the time of the micro-batch that brought them, which a replay keeps;
+    so those of earlier micro-batches are told from new ones.
     """
-    known = list(state.get[0]) if state.exists else []
-    resent = []
-    for frame in frames:
-        for new in map(int, frame.iloc[:, -1].unique()):
-            if new not in known:
-                resent += [max(new, min(known))] if known else []
-                known.append(new)
-    state.update((known,))
-    yield pd.DataFrame({"number": resent, "resent_keys": [1] * len(resent)}, dtype="int64")
+    sent = arriving.select(*keys, F.struct(F.col(number).cast("long").alias("number"), F.current_timestamp().alias("at")).alias("sent"))
+    seen = sent.groupBy(*keys).agg(F.collect_set("sent").alias("seen")).withColumn("now", F.current_timestamp())
+    numbers = lambda held: F.sort_array(F.array_distinct(F.transform(held, lambda s: s["number"])))
+    resending = lambda held: F.slice(numbers(held), 2, F.size(held))
+    earlier = F.filter("seen", lambda s: s["at"] != F.col("now"))
+    return seen.select(F.explode(F.array_except(resending(F.col("seen")), resending(earlier))).alias(number))
 
 
 def verify_deliveries(src: DataFrame, arriving: DataFrame, keys: Sequence[str], number: str, out: str) -> list[StreamingQuery]:
@@ -63,10 +59,8 @@ def verify_deliveries(src: DataFrame, arriving: DataFrame, keys: Sequence[str],
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out}/{name}-checkpoint")
         return writer.foreachBatch(write).trigger(availableNow=True).start()
 
-    sent = arriving.select(*keys, F.col(number).cast("long")).groupBy(*keys).applyInPandasWithState(
-        _count_resent, "number long, resent_keys long", "deliveries array<long>", "update", GroupStateTimeout.NoTimeout)
     return [start(arriving, "rows", lambda batch: check_rows(src, batch, keys, number)),
-            start(sent, "keys", lambda batch: batch.groupBy(F.col("number").alias(number)).agg(F.sum("resent_keys").alias("resent_keys")))]
+            start(newly_resent(arriving, keys, number), "keys", lambda batch: batch.groupBy(number).agg(F.count("*").alias("resent_keys")))]
 
 
 def delivery_figures(spark: SparkSession, out: str, number: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from parity import workdir
 from parity.operators.recovery import recover_keys
 from parity.plans import deliveries
 from parity.sinks.deliveries import merge_deliveries
@@ -97,6 +98,20 @@ def test_figures_of_deliveries(spark, at_once):
     assert sum(row[-1] for row in expected)
 
 
+def test_many_waiting_deliveries_take_few_batches(spark, scratch):
+    """Each micro-batch reads the source, so their number must not grow with the deliveries."""
+    rows = spark.range(30).selectExpr("id % 7 as account_id", "'EUR' as currency", "1L as entry_no", "'fee' as remark", "id as delivery_no")
+    rows.drop("delivery_no").distinct().write.parquet(f"{scratch}/ledger_src.parquet")
+    rows.write.parquet(f"{scratch}/ledger_dst.parquet")
+    runs = lambda: {n for n in workdir.list_subfolders(spark, workdir.work_root(spark)) if n.startswith("deliveries-")}
+    before = runs()
+    figures = rows_of(deliveries.streaming_verify_deliveries(spark, scratch, 1))
+    assert_same_rows(figures, [(n, 1, 1, 0, 0, int(n >= 7)) for n in range(30)])
+    (run,) = runs() - before
+    batches = [n for n in workdir.list_subfolders(spark, f"{workdir.work_root(spark)}/{run}/rows") if n.startswith("batch=")]
+    assert 1 < len(batches) <= deliveries.MOST_BATCHES
+
+
 def test_restarts_between_deliveries_and_late_ones(spark, scratch):
     """The last batch runs twice, as after a crash between its output and its commit."""
     src = [((1, "EUR", 1), ("a",), None), ((2, "EUR", 1), (None,), None)]
