@@ -24,6 +24,8 @@ DEFAULT_BUCKETS = 32
 # Rows per bucket aimed at when the bucket count is derived from the data.
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 10_000
+# Parts of a bucket whose keys meet in one task of an upsert.
+PARTS_PER_BUCKET = 4
 
 
 def buckets_for_rows(rows: int) -> int:
@@ -108,8 +110,10 @@ class BucketedTable:
             return
         base = self.spark.read.parquet(self.root).where(F.col("_bucket").isin(touched) & F.col("_live"))
         cols = [c for c in base.columns if c not in ("_live", "_bucket")]
-        changed = updates.select(F.struct(*self.keys).alias("_k")).distinct()
-        unchanged = base.withColumn("_k", F.struct(*self.keys)).join(changed, "_k", "left_anti").drop("_k")
+        # Keys are narrow and compress well, so parts sized by their bytes would hold too many rows.
+        parts = PARTS_PER_BUCKET * len(touched)
+        changed = updates.select(F.struct(*self.keys).alias("_k")).repartition(parts, "_k").distinct()
+        unchanged = base.withColumn("_k", F.struct(*self.keys)).repartition(parts, "_k").join(changed, "_k", "left_anti").drop("_k")
         fresh = updates.where(F.col("_keep")).select(*cols, F.lit(True).alias("_live"), "_bucket")
         marks = self._placeholders(self.spark.createDataFrame([(b,) for b in touched], "_bucket int"), cols, base.schema)
         new = workdir.cut_lineage(unchanged.select(*cols, "_live", "_bucket").unionByName(fresh).unionByName(marks))

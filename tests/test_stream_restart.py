@@ -2,9 +2,12 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from parity import workdir
 from parity.operators import compare as cmp, lines as line_ops
 from parity.plans import exports, workspace as ws
+from parity.sinks.bucketed import BucketedTable
 from parity.sources import delimited as raw
 from parity.sources.lines import lines_of
 from parity.streaming import keyed, validation
@@ -88,3 +91,20 @@ def test_export_validation_restart(spark, scratch):
     got = rows_of(validation.read_valid(spark, f"{scratch}/out", exports.EXPORT_SCHEMA))
     expected = raw.valid_rows(raw.parse_lines(lines, exports.EXPORT_SCHEMA, tokens), exports.EXPORT_SCHEMA)
     assert_same_rows(got, rows_of(expected), "validation restart")
+
+
+def test_upsert_deals_narrow_keys_to_several_tasks(spark, scratch, monkeypatch):
+    """Keys take few bytes, so tasks sized by bytes alone would each sort very many of them."""
+    largest, cut = [], workdir.cut_lineage
+
+    def measured(df):
+        done = cut(df)
+        largest.append(done.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return done
+
+    monkeypatch.setattr(workdir, "cut_lineage", measured)
+    table = BucketedTable(spark, f"{scratch}/table", ["id"], buckets=4)
+    table.initialise(spark.range(20_000).withColumn("n", F.lit(0)))
+    table.upsert(spark.range(0, 20_000, 2, numPartitions=16).withColumn("n", F.lit(1)).withColumn("_keep", F.lit(True)))
+    assert table.current().groupBy("n").count().orderBy("n").collect() == [(0, 10_000), (1, 10_000)]
+    assert largest[0] < 2_000
