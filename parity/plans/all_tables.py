@@ -87,14 +87,25 @@ def _label(*more: Column) -> Column:
     return F.concat_ws("_", *[F.regexp_replace(c, "[^A-Za-z0-9.-]", "_") for c in TABLE_COLUMNS], *more)
 
 
+# Reports, and lines of one report, that a task writes.
+REPORTS_PER_TASK = 100
+LINES_PER_TASK = 1_000_000
+
+
 def _write_reports(outcomes: DataFrame, tables: DataFrame, root: str) -> None:
-    """One folder ``report=<report>`` per row of ``tables``, header and body as in any diff report."""
-    reported = small_side(tables.select(*TABLE_COLUMNS, "report", "columns", "key_columns"))
+    """One folder ``report=<report>`` per row of ``tables``, header and body as in any diff report.
+
+    Creating files takes longest where reports are many and short, so tasks are dealt reports, not bytes.
+    """
+    parts = F.ceil(F.col("diff") / LINES_PER_TASK).alias("parts")
+    reports, total = tables.agg(F.count("*"), F.sum(parts)).first()
+    reported = small_side(tables.select(*TABLE_COLUMNS, "report", "columns", "key_columns", parts))
     header = F.concat_ws(";", F.lit("0"), F.array_join("key_columns", KEY_SEP), F.array_join("columns", FIELD_SEP))
     lines = outcomes.where("report is not null").withColumnRenamed("report", "line").join(reported, TABLE_COLUMNS)
-    both = (reported.select("report", F.lit(HEADER_SECTION).alias("section"), header.alias("line"))
-            .unionByName(lines.select("report", F.lit(BODY_SECTION).alias("section"), "line")))
-    both.hint("rebalance", "report").write.mode("overwrite").partitionBy("report", "section").text(root)
+    both = (reported.select("report", F.lit(HEADER_SECTION).alias("section"), header.alias("line"), F.lit(0).cast("long").alias("part"))
+            .unionByName(lines.select("report", F.lit(BODY_SECTION).alias("section"), "line", F.pmod(F.xxhash64("line"), "parts").alias("part"))))
+    tasks = -(-reports // REPORTS_PER_TASK) + total - reports
+    both.repartition(tasks, "report", "part").drop("part").write.mode("overwrite").partitionBy("report", "section").text(root)
 
 
 def verify_all_tables(tables: Tables, audit: AuditLog, work: str, mode: int = FULL, start_time: dt.datetime = DEFAULT_START,
@@ -135,7 +146,7 @@ def verify_all_tables(tables: Tables, audit: AuditLog, work: str, mode: int = FU
         figure(F.col("match")).alias("match_record_count"), figure(fractions[0]).alias("source_match_fraction"),
         figure(fractions[1]).alias("dest_match_fraction"), ntz(start_time).alias("compare_start_time"),
         figure(ntz(end_time)).alias("compare_end_time"),
-        F.concat(F.lit(f"{reports}/report="), report).alias("diff_file_path"), "comment", report.alias("report"), "columns", "key_columns")
+        F.concat(F.lit(f"{reports}/report="), report).alias("diff_file_path"), "comment", report.alias("report"), "columns", "key_columns", "diff")
     records = write_snapshot(records, f"{state}-records")
     differing = records.where("report is not null")
     if not differing.isEmpty():
@@ -192,7 +203,7 @@ def verify_shared_columns(catalog: DataFrame, lines: DataFrame, work: str) -> Da
     figures = write_snapshot(figures, f"{work}/figures")
     shared = F.array_sort(F.filter("columns", lambda c: c["kind"].isin(*SHARED)))
     named = lambda columns: F.transform(columns, lambda c: c["source_name"])
-    differing = figures.where("diff > 0").select(*TABLE_COLUMNS, _label().alias("report"), named(shared).alias("columns"),
+    differing = figures.where("diff > 0").select(*TABLE_COLUMNS, "diff", _label().alias("report"), named(shared).alias("columns"),
                                                  named(F.filter(shared, lambda c: c["is_key"])).alias("key_columns"))
     if not differing.isEmpty():
         _write_reports(outcomes, differing, f"{work}/reports")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parity.plans import all_tables, verify, workspace as ws
+from parity.plans.all_tables import _write_reports
 from parity.sinks.audit import AuditLog
 from parity.sinks.reports import read_diff_report
 from tests.conftest import scale_folder
@@ -149,3 +150,13 @@ def test_samples_of_every_table(spark, scratch, folder):
     failed = {name_of(r) for r in rows(folder, "sample_check") if not gates_of(folder).get(name_of(r), [False])[0]}
     log = AuditLog(spark, f"{scratch}/audit").read().collect()
     assert {name_of(r) for r in log} == failed and all((r["compare_type"], r["compare_result"]) == (2, 2) for r in log)
+
+
+def test_many_short_reports_are_written_by_several_tasks(spark, scratch):
+    names = ["'i' as instance_name", "'s' as schema_name", "concat('t', id) as table_name"]
+    tables = spark.range(250).selectExpr(*names, "concat('r', id) as report", "array('a') as columns", "array('a') as key_columns", "1L as diff")
+    _write_reports(spark.range(250).selectExpr(*names, "concat('1;', id) as report"), tables, f"{scratch}/reports")
+    written = spark.read.text(f"{scratch}/reports")
+    assert written.where("section = 1").count() == written.where("section = 0").count() == 250
+    tasks = written.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert tasks == 3
