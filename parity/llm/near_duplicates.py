@@ -56,8 +56,8 @@ def signatures(size: int):
     return compute
 
 
-def _members(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+def _members(nodes: DataFrame, *more: str) -> DataFrame:
+    return nodes.select("node", "n_shingles", *more, F.explode("bands").alias("band"))
 
 
 def _blocks(counted: Column) -> Column:
@@ -74,7 +74,7 @@ def _buckets(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     """
     members = _members(nodes).withColumn("joined", F.lit(False))
     if known is not None:
-        named = _members(nodes).join(known, "node", "left")
+        named = _members(nodes.join(known, "node", "left"), "component")
         largest = (named.where("component is not null").groupBy("band", "component").count()
                    .groupBy("band").agg(F.max_by("component", "count").alias("largest")))
         members = named.join(largest, "band", "left").withColumn("joined", F.coalesce(F.col("component") == F.col("largest"), F.lit(False)))
