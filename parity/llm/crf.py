@@ -8,14 +8,24 @@ position at a time, longest first.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 
 BUCKETS = 1 << 15
 # Distinct tokens whose scores a worker keeps; tokens that one pass scores together.
-CACHED_TOKENS = 300_000
-PASS_TOKENS = 300_000
+CACHED_TOKENS = 100_000
+PASS_TOKENS = 150_000
+
+
+class _Numbers(dict):
+    """Token -> its number, in the order in which tokens are first asked for."""
+
+    def __missing__(self, token: object) -> int:
+        self[token] = number = len(self)
+        return number
 
 
 class _Steps:
@@ -95,11 +105,11 @@ class ChainTagger:
         self._forget()
 
     def _forget(self) -> None:
-        self.rows: dict = {}
+        self.rows = _Numbers()
         self.scored = np.zeros((0, 3, self.transitions.shape[0]), dtype=np.float32)
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "rows": {}, "scored": self.scored[:0]}
+        return {**self.__dict__, "rows": _Numbers(), "scored": self.scored[:0]}
 
     def _scores(self, tables: np.ndarray, ids: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Score of each state per token, from per-token tables ``(token, offset, state)``."""
@@ -153,16 +163,12 @@ class ChainTagger:
                     weights -= rate * gradient / np.sqrt(total)
         return self
 
-    def _look_up(self, tokens: list) -> np.ndarray:
-        """Rows of the tokens in the worker's table of scores; unseen tokens are added."""
-        rows = self.rows
-        new = sorted(set(tokens) - rows.keys())
-        if new:
-            rows.update(zip(new, range(len(rows), len(rows) + len(new))))
+    def _score_new_tokens(self) -> None:
+        """Add the scores of tokens that were numbered since the last call."""
+        if new := list(islice(self.rows, len(self.scored), None)):
             features = np.array([self.describe(t) for t in new])
             added = self.weights[:, features].sum(axis=2).transpose(1, 0, 2).astype(np.float32)
             self.scored = np.concatenate([self.scored, added])
-        return np.array(list(map(rows.__getitem__, tokens)), dtype=np.int64)
 
     def passes(self, sequences: Iterable[Sequence], texts: Iterable[Sequence[float]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(scores, lengths)`` for groups of whole sequences with a bounded number of tokens each.
@@ -170,25 +176,26 @@ class ChainTagger:
         Every sequence gets its place, empty ones too; a sequence longer than the
         bound is a group of its own.
         """
-        tokens: list = []
+        ids = array("i")
         lengths: list[int] = []
         features: list[Sequence[float]] = []
 
         def flush() -> tuple[np.ndarray, np.ndarray]:
-            if len(self.rows) > CACHED_TOKENS:
-                self._forget()
             sizes, full = np.array(lengths), np.array(lengths) > 0
-            if not tokens:
+            if not ids:
                 return np.zeros((0, self.transitions.shape[0])), sizes
+            self._score_new_tokens()
             extra = np.array(features, dtype=float).reshape(len(lengths), -1)[full]
-            ids = self._look_up(tokens)
-            return self._scores(self.scored, ids, sizes[full], extra), sizes
+            scores = self._scores(self.scored, np.array(ids), sizes[full], extra)
+            if len(self.rows) > CACHED_TOKENS:
+                self._forget()
+            return scores, sizes
 
         for sequence, own in zip(sequences, texts):
-            if tokens and len(tokens) + len(sequence) > PASS_TOKENS:
+            if ids and len(ids) + len(sequence) > PASS_TOKENS:
                 yield flush()
-                tokens, lengths, features = [], [], []
-            tokens.extend(sequence)
+                ids, lengths, features = array("i"), [], []
+            ids.extend(map(self.rows.__getitem__, sequence))
             lengths.append(len(sequence))
             features.append(own)
         if lengths:

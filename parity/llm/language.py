@@ -98,9 +98,16 @@ class LanguageModel:
         return model
 
     def decide(self, presence: np.ndarray) -> np.ndarray:
-        """Regression values per text (row) and language, by two matrix products."""
+        """Regression values per text (row) and language, by two matrix products.
+
+        Only a few texts' bits at a time become numbers, which take four times the memory.
+        """
         own = np.sqrt(np.maximum(presence.sum(axis=1), 1))
-        return (presence[:, self.grams].astype(np.float32) @ self.landmarks / own[:, None]) @ self.weights
+        shared = np.empty((len(presence), self.landmarks.shape[1]), dtype=np.float32)
+        for start in range(0, len(presence), TEXTS_AT_ONCE):
+            part = slice(start, start + TEXTS_AT_ONCE)
+            shared[part] = presence[part, self.grams].astype(np.float32) @ self.landmarks
+        return (shared / own[:, None]) @ self.weights
 
 
 def training_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
@@ -125,8 +132,10 @@ def training_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) ->
     rows = (docs.where(F.col("lang").isNotNull() & (place < shares[F.col("lang")]))
             .select("lang", place.alias("place"), bits("text").alias("bits")).where("bits is not null")
             .orderBy("place", "lang", "bits").limit(per_language * len(share) * 2).collect())
-    presence = np.array([np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8)) for r in rows], dtype=bool)
-    return presence.reshape(len(rows), BITS), [r["lang"] for r in rows]
+    presence = np.empty((len(rows), BITS), dtype=bool)
+    for own, r in zip(presence, rows):
+        own[:] = np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8))
+    return presence, [r["lang"] for r in rows]
 
 
 def language_detector(docs: DataFrame):

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -323,3 +324,36 @@ def test_every_language_is_learned(spark):
     unseen = documents(spark, [(i, text(i, 7), None, None, 0) for i in range(250)])
     found = unseen.select("doc_id", detect("text")["lang"].alias("lang")).collect()
     assert sum(r.lang == f"l{r.doc_id}" for r in found) >= 240
+
+
+def _peak_mb(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_tagging_many_tokens_takes_bounded_memory():
+    tagger = crf.ChainTagger(3, lambda token: (int(token) % crf.BUCKETS,))
+    texts = ([str(i * 1000 + j) for j in range(1000)] for i in range(600))
+    sizes = []
+    assert _peak_mb(lambda: sizes.extend(n for _, own in tagger.passes(texts, iter(lambda: (), None)) for n in own)) < 80
+    assert sizes == [1000] * 600
+
+
+def test_scores_do_not_depend_on_how_texts_are_grouped(monkeypatch):
+    texts = [[f"{i * j % 17}" for j in range(i % 9)] for i in range(60)]
+    tagger = crf.ChainTagger(2, lambda token: (int(token),)).fit(texts, [[int(t) % 2 for t in own] for own in texts])
+    score = lambda: np.concatenate([scores for scores, _ in tagger.passes(texts, ((),) * len(texts))])
+    whole = score()
+    monkeypatch.setattr(crf, "PASS_TOKENS", 20)
+    monkeypatch.setattr(crf, "CACHED_TOKENS", 5)
+    assert (score() == whole).all() and (score() == whole).all()
+
+
+def test_learning_languages_takes_little_more_memory_than_the_sample():
+    presence = np.random.default_rng(1).random((1500, language.BITS), dtype=np.float32) < 0.02
+    labels = [f"l{i % 5}" for i in range(len(presence))]
+    assert _peak_mb(lambda: language.LanguageModel.fit(presence, labels)) < 150
