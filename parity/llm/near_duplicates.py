op9_near_duplicates: compute shingle sets only where needed

Symptom: Grouping near copies took 1142 CPU seconds per GB of input, 939 of them in Python on 0.51 GB.
Evidence: The plan used the shingle function as a join key, so it ran on every document a second time (113 task seconds). Near copies that agree in many bands met once per band (434,375 rows, 149 task seconds). np.unique took 73 of about 170 CPU seconds per GB of hashing.
Fix: Check a set's name inside the function, after the join. Keep only the first of buckets with equal members. Sort hashes instead of building a hash table, and take MinHash values in blocks that fit the processor's cache.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 846 -> 557 s, shuffle 1.88 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.09 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6716 -> 3869 s, shuffle 21.22 -> 20.48 GB, spill 0.29 -> 0.00 GB, read 28.72 -> 28.85 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 839 -> 1141 MB; with hot keys, at 0.6 GB of input CPU 1271 -> 1063 s, shuffle 2.03 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.37 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 309 -> 309 MB.

@@ -57,7 +57,7 @@ def signatures(size: int):
 
 
 def _members(nodes: DataFrame, *more: str) -> DataFrame:
-    return nodes.select("node", "n_shingles", *more, F.explode("bands").alias("band"))
+    return nodes.select("node", "n_shingles", *more, F.posexplode("bands").alias("place", "band"))
 
 
 def _blocks(counted: Column) -> Column:
@@ -66,6 +66,17 @@ def _blocks(counted: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(counted) / BLOCK, shingles / BLOCK_SHINGLES))
 
 
+def _first_of_equal_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` but those of buckets whose members all share an earlier band too.
+
+    A pair counts only in the first band that both share, so the later buckets add nothing.
+    """
+    # Members are distinct, so equal counts and 128 equal bits of their hashes mean equal members.
+    sets = members.groupBy("band", "place").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two"))
+    return members.join(sets.groupBy("n", "one", "two").agg(F.min_by("band", "place").alias("band")).select("band"), "band")
+
+
 def _buckets(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     """``node, band, low, high, own``: members of shared bands, with the blocks that meet there.
 
@@ -81,10 +92,10 @@ def _buckets(nodes: DataFrame, known: DataFrame | None) -> DataFrame:
     joined = F.col("joined")
     shared = (members.groupBy("band").agg(F.count("*").alias("n"), _blocks(~joined).alias("others"), _blocks(joined).alias("alike"))
               .where("n > 1 and others > 0").drop("n"))
-    place = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1)))
-    own = F.when(joined, F.col("others") + place("alike")).otherwise(place("others"))
+    block = lambda blocks: F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1)))
+    own = F.when(joined, F.col("others") + block("alike")).otherwise(block("others"))
     met = F.when(joined, F.col("others")).otherwise(F.col("others") + F.col("alike"))
-    return (members.join(shared, "band")
+    return (_first_of_equal_buckets(stored(members.join(shared, "band").select("node", "place", "band", "joined", "others", "alike"), "shared-bands"))
             .select("node", "band", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
             .select("node", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own"))
 
@@ -147,15 +158,16 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _shingle_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """``node, shingles``: the whole sets of the nodes in ``wanted``, from their texts."""
-    @pandas_udf("node long, shingles binary")
-    def whole_sets(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_hashes(t, size) for t in texts]
-        return pd.DataFrame({"node": [set_key(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
-
-    named = nodes.join(wanted.select("node").distinct(), "node").select("doc_id", F.col("node").alias("wanted"))
-    sets = (docs.join(small_side(named), "doc_id").select("wanted", whole_sets("text").alias("s"))
-            .where("s.node = wanted").select("s.*").groupBy("node").agg(F.first("shingles").alias("shingles")))
-    return stored(sets, "shingle-sets")
+    # Rows that repeat a doc_id may hold other texts, whose sets are left out here: as a filter on the
+    # function's result, Spark would move that below the join and compute the set of every document.
+    @pandas_udf("binary")
+    def whole_set(texts: pd.Series, names: pd.Series) -> pd.Series:
+        sets = (shingle_hashes(t, size) for t in texts)
+        return pd.Series([s.tobytes() if set_key(s) == name else None for s, name in zip(sets, names)], dtype=object)
+
+    named = nodes.join(wanted.select("node").distinct(), "node").select("doc_id", "node")
+    sets = docs.join(small_side(named), "doc_id").select("node", whole_set("text", "node").alias("shingles"))
+    return stored(sets.groupBy("node").agg(F.first("shingles", ignorenulls=True).alias("shingles")), "shingle-sets")
 
 
 def _links_to_representatives(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:

@@ -12,6 +12,8 @@ import numpy as np
 BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_BITS = 1024
+# Shingles hashed at once: few enough for their values to stay in a processor's cache.
+MINHASH_BLOCK = 256
 
 _random = np.random.default_rng(20_240_229)
 _BYTE = _random.integers(0, 2 ** 64, 256, dtype=np.uint64)
@@ -54,15 +56,17 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     joint = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for k in range(size):
         joint = joint * _STEP + words[k:len(words) - size + 1 + k]
-    return np.unique(_mix(joint + np.uint64(size)))
+    # Sorting beats np.unique, which builds a hash table first.
+    hashes = np.sort(_mix(joint + np.uint64(size)))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
     """The least value of each of ``SAMPLES`` hash functions over the shingles."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     least = np.full(SAMPLES, 0xFFFFFFFF, dtype=np.uint32)
-    for start in range(0, len(short), 2048):
-        np.minimum(least, ((short[start:start + 2048] ^ _XOR) * _TIMES).min(axis=0), out=least)
+    for start in range(0, len(short), MINHASH_BLOCK):
+        np.minimum(least, ((short[start:start + MINHASH_BLOCK] ^ _XOR) * _TIMES).min(axis=0), out=least)
     return least
 
 

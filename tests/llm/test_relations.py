@@ -99,6 +99,29 @@ def test_a_large_bucket_of_near_copies_needs_few_comparisons(spark, monkeypatch)
     assert after < before / 20
 
 
+def test_two_near_copies_meet_once_and_only_their_sets_are_read(spark, monkeypatch):
+    """They agree in many bands; a row that repeats an id with another text changes nothing."""
+    base = prose("pair", 200).split()
+    rows = [(i, prose(i, 80), None, None, 0) for i in range(10)]
+    rows += [(20, " ".join(base), None, None, 0), (21, " ".join(base[:90] + ["new"] + base[91:]), None, None, 0), (20, prose("other", 90), None, None, 0)]
+    met, plans, buckets, stored = [], {}, near_duplicates._buckets, near_duplicates.stored
+
+    def counted(nodes, known):
+        met.append(buckets(nodes, known).count())
+        return buckets(nodes, known)
+
+    def planned(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(near_duplicates, "_buckets", counted)
+    monkeypatch.setattr(near_duplicates, "stored", planned)
+    got = near_duplicates.near_duplicate_groups(documents(spark, rows)).collect()
+    assert {r.component_id for r in got if r.doc_id >= 20} == {20}
+    assert met == [2]
+    assert plans["shingle-sets"].count("ArrowEvalPython") == 1
+
+
 def test_estimates_lose_fewer_pairs_than_bands():
     samples, bits, wanted = near_duplicates.SAMPLES, near_duplicates.SKETCH_BITS, near_duplicates.SIMILARITY
     set_bits, chances = np.arange(bits + 1), [np.eye(1, bits + 1)[0]]
