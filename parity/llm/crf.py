op6_secrets: search tags only in texts that can hold a secret

Symptom: Finding secrets took 790 CPU seconds per GB on 0.10 GB of input, 688 of them in Python.
Evidence: A profile showed about half of the tagging time in the search for the best path of tags, though few texts get any tag. In a sample of 1,500 texts, only 43 could have one.
Fix: Compare each token's scores with the best transitions first. Where every token loses by leaving "outside", the whole text is outside and isn't searched.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 658 -> 432 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5133 -> 3299 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 116 -> 72 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 272 -> 248 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -67,6 +67,19 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray)
     return (forward * backward)[steps.place], pairs * moves
 
 
+def may_leave_outside(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each sequence, whether its most probable path can hold a state other than 0.
+
+    It can't where every token loses by another state, even with the best transitions
+    into and out of it.  Sequences aren't empty.
+    """
+    extra = transitions - transitions[0, 0]
+    best_moves = max(0.0, extra[:, 1:].max()) + max(0.0, extra[1:, 0].max())
+    gains = scores[:, 1:].max(axis=1) - scores[:, 0] + best_moves
+    # Far more than sums of scores are rounded by, so close calls are left to the search.
+    return np.maximum.reduceat(gains, np.cumsum(lengths) - lengths) > -1e-6
+
+
 def best_path(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Most probable state of each token's sequence (Viterbi); ties take the lower state."""
     steps = _Steps(lengths)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
-from parity.llm.crf import BUCKETS, ChainTagger, best_path
+from parity.llm.crf import BUCKETS, ChainTagger, best_path, may_leave_outside
 from parity.llm.storage import stored
 
 # The name of a credential, up to its value.
@@ -248,7 +248,12 @@ class SecretTagger:
         place = 0
         traits = (text_traits(t) for t in texts)
         for scores, lengths in self.tagger.passes((_token.findall(t) for t in texts), traits):
-            path = best_path(scores, lengths[lengths > 0], self.tagger.transitions) if len(scores) else np.zeros(0, dtype=int)
+            path = np.zeros(len(scores), dtype=int)
+            if len(scores):
+                full = lengths[lengths > 0]
+                searched = may_leave_outside(scores, full, self.tagger.transitions)
+                tokens = np.repeat(searched, full)
+                path[tokens] = best_path(scores[tokens], full[searched], self.tagger.transitions)
             for own in np.split(path, np.cumsum(lengths)[:-1]):
                 yield self._spans(texts[place], own) if own.any() else []
                 place += 1

@@ -246,6 +246,29 @@ def test_chain_matches_enumeration():
         start += n
 
 
+def test_texts_without_a_search_have_no_tags():
+    rng = np.random.default_rng(3)
+    lengths = rng.integers(1, 12, 400)
+    scores, transitions = rng.normal(size=(lengths.sum(), 3)), rng.normal(size=(3, 3))
+    scores[:, 0] += np.repeat(rng.uniform(0, 9, 400), lengths)
+    tagged = np.maximum.reduceat(crf.best_path(scores, lengths, transitions), np.cumsum(lengths) - lengths) > 0
+    searched = crf.may_leave_outside(scores, lengths, transitions)
+    assert not (tagged & ~searched).any() and tagged.any() and not searched.all()
+    assert crf.may_leave_outside(np.zeros((4, 3)), np.array([1, 3]), np.zeros((3, 3))).all()
+
+
+def test_texts_without_anything_like_a_secret_are_not_searched(monkeypatch):
+    """Pieces to learn from and texts are made up."""
+    model = secrets.SecretTagger([(prose(i, 40), [0.0, 0.0, 1.0]) for i in range(400)])
+    searched = []
+    monkeypatch.setattr(secrets, "best_path", lambda scores, lengths, moves: searched.extend(lengths) or crf.best_path(scores, lengths, moves))
+    texts = [prose(1000 + i, 60) for i in range(50)] + ["", f"ka lo {'aB3dE5gH' * 5} mi"]
+    found = list(model.find(texts))
+    assert len(searched) < 25
+    monkeypatch.setattr(secrets, "may_leave_outside", lambda scores, lengths, moves: lengths > 0)
+    assert found == list(model.find(texts)) and len(found) == len(texts)
+
+
 def test_neighbours_make_words_likelier_than_frequency_alone(spark):
     docs = documents(spark)
     vocabulary = pseudo_likelihood.build_vocabulary(docs)
