@@ -209,10 +209,10 @@ def _compile(words: str) -> re.Pattern:
 
 
 def _keyword(name: str) -> bytes:
-    """The longest word every match of ``name`` holds; empty if there is none."""
+    """The longest word, or else the copyright sign, that every match of ``name`` holds; empty if there is none."""
     plain = re.sub(r"\([^()]*(\([^()]*\)[^()]*)*\)\??|\[[^]]*\]|\S\?|\\d|\.\{\d+,\d+\}", "  ", name)
     fixed = [w for w in re.findall(r"(?<!\S)[a-z0-9]+(?!\S)", plain)]
-    return max(fixed, key=lambda w: (w not in _COMMON, len(w)), default="").encode()
+    return max(fixed, key=lambda w: (w not in _COMMON, len(w)), default="©" if "©" in plain else "").encode()
 
 
 def _spdx_rule(label: str, identifier: str) -> Rule:

@@ -269,6 +269,14 @@ def test_texts_without_anything_like_a_secret_are_not_searched(monkeypatch):
     assert found == list(model.find(texts)) and len(found) == len(texts)
 
 
+def test_every_license_rule_names_what_its_matches_hold():
+    rules = licenses.license_rules()
+    assert all(rule.keyword for rule in rules)
+    for text in ("© 2020 Ka Lo", "©1999 ka", "Available under the © 2021"):
+        assert [d.rule.label for d in licenses.detect(licenses.lower_ascii(text), rules)[1]] == ["copyright-notice"]
+    assert licenses.detect(licenses.lower_ascii("ka 2020 © lo"), rules) == ([], [])
+
+
 def test_neighbours_make_words_likelier_than_frequency_alone(spark):
     docs = documents(spark)
     vocabulary = pseudo_likelihood.build_vocabulary(docs)
